@@ -62,12 +62,13 @@ def attach_version_as_of(
     return df.join(h, cond, "left").drop("_v_customer", "_v_to")
 
 
-def fct_orders(staged_orders: DataFrame, history: DataFrame) -> DataFrame:
+def fct_orders(staged_orders: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order fact: calendar key, earliest customer version and per-line money.
 
     ``revenue = round(quantity * unit_price, 2)`` and
     ``cogs = round(quantity * unit_cost, 2)``; the price is already net of
     discount, so ``discount_amount`` is carried along and never subtracted.
+    Columns named in ``keep`` (such as a storage partition) ride along last.
     """
     with_keys = attach_earliest_version(attach_date_key(staged_orders, "order_date"), history)
     return with_keys.select(
@@ -83,6 +84,7 @@ def fct_orders(staged_orders: DataFrame, history: DataFrame) -> DataFrame:
         "discount_amount",
         line_amount("quantity", "unit_price").alias("revenue"),
         line_amount("quantity", "unit_cost").alias("cogs"),
+        *keep,
     )
 
 

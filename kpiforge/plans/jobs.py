@@ -224,3 +224,379 @@ def subscriber_roll_forward_check(spark: SparkSession, folder: str) -> DataFrame
     from kpiforge.operators.membership import roll_forward_violations
 
     return roll_forward_violations(marts.mart_subscription_metrics(spark, _events(spark, folder)))
+
+
+# --- margin and revenue slices -----------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.monthly_lines(_orders(spark, folder))
+
+
+def gross_margin_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Governed gross margin over the whole reporting period, one row."""
+    from kpiforge.operators.margin import gross_margin_by
+
+    return gross_margin_by(_lines(spark, folder))
+
+
+def gross_margin_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per shipping geography; untagged lines form the NULL group."""
+    from kpiforge.operators.margin import gross_margin_by
+
+    return gross_margin_by(
+        _lines(spark, folder), ["geo_id"], stage_geo(_src(spark, folder, "geo")), ["country", "region"]
+    )
+
+
+def gross_margin_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin and units per sales channel."""
+    from kpiforge.operators.margin import gross_margin_by
+
+    return gross_margin_by(
+        _lines(spark, folder), ["channel_id"], _src(spark, folder, "channels"), ["channel_name"], units=True
+    )
+
+
+def gross_margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin and units per product, from line cost, with catalogue labels."""
+    from kpiforge.operators.margin import gross_margin_by
+
+    return gross_margin_by(
+        _lines(spark, folder), ["product_id"], _src(spark, folder, "products"), ["ring_model", "color"], units=True
+    )
+
+
+def monthly_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, cost, units and revenue share per channel."""
+    from kpiforge.operators.margin import monthly_revenue_by_channel as by_channel
+
+    return by_channel(_lines(spark, folder))
+
+
+def monthly_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, margin and units per sales region of the shipping geography."""
+    from kpiforge.operators.margin import monthly_revenue_by_region as by_region
+
+    return by_region(_lines(spark, folder), _src(spark, folder, "geo"))
+
+
+def revenue_growth_calendar_true(spark: SparkSession, folder: str) -> DataFrame:
+    """MoM and YoY growth against true calendar months, empty months as zero."""
+    from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START
+    from kpiforge.operators.margin import revenue_growth_calendar_true as growth
+
+    return growth(spark, _lines(spark, folder), CALENDAR_START, CALENDAR_END)
+
+
+def revenue_growth_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-based MoM and YoY growth within each channel."""
+    from kpiforge.operators.margin import revenue_growth_by_channel as growth
+
+    return growth(_lines(spark, folder))
+
+
+def quarterly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fiscal-quarter revenue, cost, profit, margin, units and QoQ growth."""
+    from kpiforge.operators.margin import quarterly_revenue_summary as quarterly
+
+    return quarterly(_lines(spark, folder))
+
+
+def discount_depth_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly discount given away and its share of list-price revenue."""
+    from kpiforge.operators.margin import discount_depth_by_month as depth
+
+    return depth(_lines(spark, folder))
+
+
+def cogs_variance_vs_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly line cost against catalogue standard cost per product."""
+    from kpiforge.operators.margin import cogs_variance_vs_standard as variance
+
+    return variance(_lines(spark, folder), _src(spark, folder, "products"))
+
+
+def revenue_by_customer_geo_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the customer's home geography in force at the order date."""
+    from kpiforge.operators.facts import attach_version_as_of
+    from kpiforge.operators.periods import money_sum
+
+    lines = attach_version_as_of(_lines(spark, folder), _history(spark, folder), "order_date")
+    return lines.groupBy("month_start", "version_geo_id").agg(
+        money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def orders_with_customer_version_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged order with the customer version valid at its order date."""
+    from kpiforge.operators.facts import attach_version_as_of
+
+    joined = attach_version_as_of(_orders(spark, folder), _history(spark, folder), "order_date")
+    return joined.select("order_id", "customer_id", "order_date", "version_valid_from", "version_geo_id", "customer_sk")
+
+
+# --- claims ------------------------------------------------------------------
+
+
+def _claims(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_claims(_src(spark, folder, "claims"))
+
+
+def cohort_warranty_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Warranty claims per unit of the sales month of the claimed order."""
+    from kpiforge.operators.warranty import cohort_warranty_rate as cohort
+
+    return cohort(_lines(spark, folder), _claims(spark, folder))
+
+
+def warranty_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-period warranty and return claims per product against units sold."""
+    from kpiforge.operators.warranty import warranty_rate_by_product as by_product
+
+    return by_product(_lines(spark, folder), _claims(spark, folder), _src(spark, folder, "products"))
+
+
+def claims_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly claim counts and cost by claim type and resolution."""
+    from kpiforge.operators.warranty import claims_cost_summary as cost
+
+    return cost(_claims(spark, folder))
+
+
+def net_revenue_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mart revenue net of refunded returns."""
+    from kpiforge.operators.warranty import net_revenue_after_refunds as net
+
+    return net(marts.mart_revenue_summary(_orders(spark, folder)), _claims(spark, folder))
+
+
+# --- membership --------------------------------------------------------------
+
+
+def churn_hazard_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed churn per 30-day tenure period completed by 2025-12-31."""
+    from kpiforge.operators.membership import churn_hazard_by_tenure as hazard
+
+    return hazard(_events(spark, folder))
+
+
+def churn_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Piecewise-constant churn hazard per tenure band beside the assumed curve."""
+    from kpiforge.operators.membership import churn_curve_fit as fit
+    from kpiforge.operators.membership import churn_hazard_by_tenure as hazard
+
+    return fit(spark, hazard(_events(spark, folder)))
+
+
+def customers_from_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per buyer derived from the first staged order."""
+    from kpiforge.operators.quality import customers_from_orders as derive
+
+    return derive(_orders(spark, folder))
+
+
+def attach_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new buyers taking the membership within 30 days."""
+    from kpiforge.operators.membership import attach_rate_by_cohort as attach
+    from kpiforge.operators.quality import customers_from_orders as derive
+
+    return attach(derive(_orders(spark, folder)), _events(spark, folder))
+
+
+def membership_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention triangle of signup-month cohorts through 2025-12."""
+    from kpiforge.operators.membership import membership_retention_cohorts as retention
+
+    return retention(_events(spark, folder))
+
+
+def subscription_metrics_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly membership flows and balances per region of the earliest known geography."""
+    from kpiforge.operators.membership import subscription_metrics_by_region as by_region
+
+    first_geo = _history(spark, folder).groupBy("customer_id").agg(F.min_by("geo_id", "valid_from").alias("geo_id"))
+    return by_region(spark, _events(spark, folder), first_geo, _src(spark, folder, "geo"))
+
+
+# --- quality -----------------------------------------------------------------
+
+
+def defect_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and rate of each known defect class in the raw sources."""
+    from kpiforge.operators.quality import defect_profile as profile
+
+    raw_orders = _src(spark, folder, "order_lines")
+    raw_events = _src(spark, folder, "subscription_events")
+    extracts = _src(spark, folder, "customer_extracts")
+    return profile(
+        raw_orders,
+        stage_orders(raw_orders),
+        raw_events,
+        stage_subscription_events(raw_events),
+        extracts,
+        stage_customers(extracts),
+        _claims(spark, folder),
+    )
+
+
+def defect_injection(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with known defects planted at key-determined rates."""
+    from kpiforge.operators.quality import inject_defects
+
+    return inject_defects(_orders(spark, folder))
+
+
+def population_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row describing the data population."""
+    from kpiforge.operators.quality import population_summary as summary
+
+    return summary(_orders(spark, folder), _src(spark, folder, "customer_extracts"), _events(spark, folder),
+                   _claims(spark, folder))
+
+
+def late_parent_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count of lines whose customer reached the history after the order date."""
+    from kpiforge.operators.quality import late_parent_report as report
+
+    return report(_lines(spark, folder), _src(spark, folder, "customer_extracts"))
+
+
+# --- estimates ---------------------------------------------------------------
+
+
+def approx_monthly_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per month estimated with a bounded-error sketch."""
+    from kpiforge.operators.estimates import approx_monthly_distinct_buyers as buyers
+
+    return buyers(_lines(spark, folder))
+
+
+def approx_customer_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lifetime revenue per customer."""
+    from kpiforge.operators.estimates import approx_customer_revenue_quantiles as quantiles
+
+    return quantiles(_lines(spark, folder))
+
+
+def demand_growth_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted monthly growth and November-December lift of units sold."""
+    from kpiforge.operators.estimates import demand_growth_fit as fit
+
+    return fit(marts.mart_revenue_summary(_orders(spark, folder)))
+
+
+def units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units forecast for the three months after the calendar."""
+    from kpiforge.operators.estimates import units_forecast as forecast
+
+    return forecast(spark, marts.mart_revenue_summary(_orders(spark, folder)))
+
+
+# --- landing time ------------------------------------------------------------
+
+
+def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue known at month close against revenue known now, per month."""
+    from kpiforge.operators.landing import month_close_restatements as restatements
+
+    return restatements(_src(spark, folder, "order_lines"))
+
+
+def build_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Months where the revenue mart differs from a build taken at year end."""
+    from kpiforge.operators.landing import build_agreement
+
+    return build_agreement(_src(spark, folder, "order_lines"), dt.datetime(2026, 1, 1))
+
+
+def incremental_orders_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh an order fact built from lines landed before 2025-10-01 with every later line."""
+    from kpiforge.operators.landing import build_orders_fact, refresh_orders_fact
+
+    raw = _src(spark, folder, "order_lines")
+    history = _history(spark, folder)
+    path = new_work_dir(spark, "fct_orders_incremental")
+    cutoff = dt.datetime(2025, 10, 1)
+    build_orders_fact(raw, history, path, cutoff)
+    return refresh_orders_fact(spark, raw, history, path, cutoff, "refresh_20251001")
+
+
+# --- streaming ---------------------------------------------------------------
+
+
+def orders_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land order lines as a stream into a staged table, each distinct line once."""
+    from kpiforge.streaming.jobs import land_orders, landed_orders, source_stream
+
+    work = new_work_dir(spark, "orders_stream_landing")
+    q = land_orders(source_stream(spark, folder, "order_lines"), f"{work}/table", f"{work}/checkpoint")
+    q.awaitTermination()
+    return landed_orders(spark, f"{work}/table")
+
+
+def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, cogs and units kept current from streamed order lines."""
+    from kpiforge.streaming.jobs import monthly_revenue_stream, source_stream
+
+    work = new_work_dir(spark, "streaming_monthly_revenue")
+    q = monthly_revenue_stream(source_stream(spark, folder, "order_lines"), f"{work}/result", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/result").orderBy("month_start")
+
+
+def member_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's current subscription state from the streamed ledger."""
+    from kpiforge.streaming.jobs import member_state, source_stream
+    from kpiforge.streaming.jobs import member_state_stream as stream_state
+
+    work = new_work_dir(spark, "member_state_stream")
+    q = stream_state(source_stream(spark, folder, "subscription_events"), f"{work}/changes", f"{work}/checkpoint")
+    q.awaitTermination()
+    return member_state(spark, f"{work}/changes")
+
+
+def streaming_revenue_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the order days an event-time watermark has finalised."""
+    from kpiforge.streaming.jobs import finalised_monthly_revenue, revenue_with_watermark_stream, source_stream
+
+    work = new_work_dir(spark, "streaming_revenue_with_watermark")
+    q = revenue_with_watermark_stream(source_stream(spark, folder, "order_lines"), f"{work}/days", f"{work}/checkpoint")
+    q.awaitTermination()
+    return finalised_monthly_revenue(spark, f"{work}/days")
+
+
+# --- whole build -------------------------------------------------------------
+
+
+def raw_sources_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed load and staging of the seven raw sources, with row counts."""
+    from kpiforge.plans.build import raw_sources_load as load
+
+    return load(spark, folder, new_work_dir(spark, "staging"))
+
+
+def csv_seed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged tables exported as headered UTF-8 CSV, one folder each."""
+    from kpiforge.plans.build import csv_seed_export as export
+
+    return export(spark, folder, new_work_dir(spark, "csv_export"))
+
+
+def controls_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 64 declared controls over staging, dimensions, facts and marts."""
+    from kpiforge.operators.history import replay_extracts
+    from kpiforge.plans.build import build_tables, controls_report as report, load_raw
+
+    raw = load_raw(spark, folder)
+    work = new_work_dir(spark, "controls")
+    history = replay_extracts(spark, raw["customer_extracts"], f"{work}/history")
+    tables = build_tables(spark, raw, history, f"{work}/tables")
+    return report(spark, tables)
+
+
+def kpi_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole KPI build, published only when no error control fails."""
+    from kpiforge.plans.build import kpi_build as build
+
+    return build(spark, folder, new_work_dir(spark, "kpi_build"))
