@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import fiscal_period
 from kpiforge.functions.money import MONEY, growth_pct, pct
 from kpiforge.operators.dimensions import calendar_months
@@ -160,3 +161,129 @@ def cogs_variance_vs_standard(lines: DataFrame, products: DataFrame) -> DataFram
         "standard_cogs",
         (F.col("line_cogs") - F.col("standard_cogs")).cast(MONEY).alias("variance"),
     )
+
+
+# Reference queries restating the slices in plain SQL over the raw tables.
+_SUMS = "CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(cogs) AS DECIMAL(18,2)) AS cogs"
+_MARGIN = _q.money_pct("revenue - cogs", "revenue", 2)
+
+GROSS_MARGIN_OVERALL_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES}, t AS (SELECT {_SUMS} FROM lines)
+SELECT revenue, cogs, {_MARGIN} AS gross_margin_pct FROM t
+"""
+
+GROSS_MARGIN_BY_GEOGRAPHY_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES}, t AS (SELECT geo_id, {_SUMS} FROM lines GROUP BY geo_id)
+SELECT t.geo_id, g.country, g.region, revenue, cogs, {_MARGIN} AS gross_margin_pct
+FROM t LEFT JOIN geo g ON g.geo_id = t.geo_id
+"""
+
+GROSS_MARGIN_BY_CHANNEL_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (SELECT channel_id, {_SUMS}, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY channel_id)
+SELECT t.channel_id, c.channel_name, revenue, cogs, {_MARGIN} AS gross_margin_pct, units_sold
+FROM t LEFT JOIN channels c ON c.channel_id = t.channel_id
+"""
+
+GROSS_MARGIN_BY_PRODUCT_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (SELECT product_id, {_SUMS}, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY product_id)
+SELECT t.product_id, p.ring_model, p.color, revenue, cogs, {_MARGIN} AS gross_margin_pct, units_sold
+FROM t LEFT JOIN products p ON p.product_id = t.product_id
+"""
+
+MONTHLY_REVENUE_BY_CHANNEL_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (
+    SELECT month_start, channel_id, {_SUMS}, CAST(sum(quantity) AS BIGINT) AS units_sold
+    FROM lines GROUP BY month_start, channel_id
+),
+w AS (SELECT *, sum(revenue) OVER (PARTITION BY month_start) AS month_revenue FROM t)
+SELECT month_start, channel_id, revenue, cogs, units_sold,
+       {_q.money_pct("revenue", "month_revenue", 2)} AS revenue_share_pct
+FROM w
+"""
+
+MONTHLY_REVENUE_BY_REGION_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (
+    SELECT l.month_start, g.region, {_SUMS}, CAST(sum(l.quantity) AS BIGINT) AS units_sold
+    FROM lines l LEFT JOIN geo g ON g.geo_id = l.geo_id
+    GROUP BY l.month_start, g.region
+)
+SELECT month_start, region, revenue, cogs, {_MARGIN} AS gross_margin_pct, units_sold FROM t
+"""
+
+REVENUE_GROWTH_CALENDAR_TRUE_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES}, {_q.CAL_MONTHS},
+t AS (SELECT month_start, sum(revenue) AS revenue FROM lines GROUP BY 1),
+f AS (
+    SELECT months.month_start, CAST(coalesce(t.revenue, 0) AS DECIMAL(18,2)) AS revenue
+    FROM months LEFT JOIN t USING (month_start)
+),
+g AS (
+    SELECT *, lag(revenue, 1) OVER (ORDER BY month_start) AS r1, lag(revenue, 12) OVER (ORDER BY month_start) AS r12
+    FROM f
+)
+SELECT month_start, revenue,
+       {_q.money_pct("revenue - r1", "r1", 1)} AS revenue_mom_pct,
+       {_q.money_pct("revenue - r12", "r12", 1)} AS revenue_yoy_pct
+FROM g ORDER BY month_start
+"""
+
+REVENUE_GROWTH_BY_CHANNEL_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (SELECT channel_id, month_start, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue FROM lines GROUP BY 1, 2),
+g AS (
+    SELECT *, lag(revenue, 1) OVER (PARTITION BY channel_id ORDER BY month_start) AS r1,
+              lag(revenue, 12) OVER (PARTITION BY channel_id ORDER BY month_start) AS r12
+    FROM t
+)
+SELECT channel_id, month_start, revenue,
+       {_q.money_pct("revenue - r1", "r1", 1)} AS revenue_mom_pct,
+       {_q.money_pct("revenue - r12", "r12", 1)} AS revenue_yoy_pct
+FROM g
+"""
+
+QUARTERLY_REVENUE_SUMMARY_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (
+    SELECT 'FY' || CAST(year(order_date) AS VARCHAR) || '-Q' || CAST(quarter(order_date) AS VARCHAR) AS fiscal_period,
+           year(order_date) * 4 + quarter(order_date) - 1 AS qi,
+           {_SUMS}, CAST(sum(quantity) AS BIGINT) AS units_sold
+    FROM lines GROUP BY 1, 2
+),
+p AS (SELECT a.*, b.revenue AS prev FROM t a LEFT JOIN t b ON b.qi = a.qi - 1)
+SELECT fiscal_period, revenue, cogs, CAST(revenue - cogs AS DECIMAL(18,2)) AS gross_profit,
+       {_MARGIN} AS gross_margin_pct, units_sold,
+       {_q.money_pct("revenue - prev", "prev", 1)} AS revenue_qoq_pct
+FROM p ORDER BY fiscal_period
+"""
+
+DISCOUNT_DEPTH_BY_MONTH_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (
+    SELECT month_start, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
+           CAST(sum(quantity * discount_amount) AS DECIMAL(18,2)) AS discount_given,
+           count(*) FILTER (WHERE discount_amount > 0) AS discounted_lines
+    FROM lines GROUP BY 1
+)
+SELECT month_start, revenue, discount_given, CAST(revenue + discount_given AS DECIMAL(18,2)) AS gross_list,
+       {_q.money_pct("discount_given", "revenue + discount_given", 2)} AS discount_pct,
+       CAST(discounted_lines AS BIGINT) AS discounted_lines
+FROM t
+"""
+
+COGS_VARIANCE_VS_STANDARD_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+t AS (
+    SELECT l.month_start, l.product_id, CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+           CAST(sum(l.cogs) AS DECIMAL(18,2)) AS line_cogs,
+           CAST(sum(l.quantity * p.unit_cost) AS DECIMAL(18,2)) AS standard_cogs
+    FROM lines l JOIN products p ON p.product_id = l.product_id
+    GROUP BY 1, 2
+)
+SELECT month_start, product_id, units_sold, line_cogs, standard_cogs,
+       CAST(line_cogs - standard_cogs AS DECIMAL(18,2)) AS variance
+FROM t
+"""

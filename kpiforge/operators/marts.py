@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, fiscal_period, month_start
 from kpiforge.functions.money import MONEY, pct
 from kpiforge.operators.dimensions import calendar_months
@@ -193,3 +194,93 @@ def headline_kpis(revenue_mart: DataFrame, subscription_mart: DataFrame) -> Data
         "active_members",
         "churn_rate_pct",
     )
+
+
+# Reference queries restating the marts in plain SQL over the raw tables.
+
+REVENUE_SUMMARY_MART_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+m AS (
+    SELECT month_start,
+           CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
+           CAST(sum(cogs) AS DECIMAL(18,2)) AS cogs,
+           CAST(sum(quantity) AS BIGINT) AS units_sold
+    FROM lines GROUP BY month_start
+),
+g AS (
+    SELECT *, lag(revenue, 1) OVER (ORDER BY month_start) AS r1,
+              lag(revenue, 12) OVER (ORDER BY month_start) AS r12
+    FROM m
+)
+SELECT month_start,
+       'FY' || CAST(year(month_start) AS VARCHAR) || '-Q' || CAST(quarter(month_start) AS VARCHAR) AS fiscal_period,
+       revenue, cogs, CAST(revenue - cogs AS DECIMAL(18,2)) AS gross_profit,
+       {_q.money_pct('revenue - cogs', 'revenue', 2)} AS gross_margin_pct,
+       units_sold,
+       {_q.money_pct('revenue - r1', 'r1', 1)} AS revenue_mom_pct,
+       {_q.money_pct('revenue - r12', 'r12', 1)} AS revenue_yoy_pct
+FROM g ORDER BY month_start
+"""
+
+SUBSCRIPTION_METRICS_MART_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.CAL_MONTHS},
+m AS (
+    SELECT CAST(date_trunc('month', event_date) AS DATE) AS month_start,
+           count(*) FILTER (WHERE event_type = 'signup') AS n_new,
+           count(*) FILTER (WHERE event_type = 'cancel') AS n_churn,
+           sum(mrr_delta) AS delta
+    FROM events WHERE event_date BETWEEN {_q.CAL_START} AND {_q.CAL_END}
+    GROUP BY 1
+),
+f AS (
+    SELECT months.month_start, coalesce(n_new, 0) AS n_new, coalesce(n_churn, 0) AS n_churn,
+           coalesce(delta, 0) AS delta
+    FROM months LEFT JOIN m USING (month_start)
+),
+b AS (
+    SELECT *, sum(n_new - n_churn) OVER (ORDER BY month_start ROWS UNBOUNDED PRECEDING) AS eom,
+              sum(delta) OVER (ORDER BY month_start ROWS UNBOUNDED PRECEDING) AS run_mrr
+    FROM f
+),
+c AS (SELECT *, coalesce(lag(eom) OVER (ORDER BY month_start), 0) AS bom FROM b)
+SELECT month_start,
+       CAST(n_new AS BIGINT) AS new_subscribers,
+       CAST(n_churn AS BIGINT) AS churned_subscribers,
+       CAST(bom AS BIGINT) AS active_subscribers_bom,
+       CAST(eom AS BIGINT) AS active_subscribers_eom,
+       CAST(run_mrr AS DECIMAL(18,2)) AS mrr,
+       CAST(run_mrr * 12 AS DECIMAL(18,2)) AS arr,
+       {_q.pct('n_churn', 'bom', 2)} AS churn_rate_pct
+FROM c ORDER BY month_start
+"""
+
+WARRANTY_RATE_MART_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+u AS (SELECT month_start, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY 1),
+c AS (
+    SELECT CAST(date_trunc('month', claim_date) AS DATE) AS month_start,
+           count(*) FILTER (WHERE claim_type = 'warranty') AS w,
+           count(*) FILTER (WHERE claim_type = 'return') AS r
+    FROM claims GROUP BY 1
+)
+SELECT u.month_start, units_sold,
+       CAST(coalesce(w, 0) AS BIGINT) AS warranty_claims,
+       CAST(coalesce(r, 0) AS BIGINT) AS return_claims,
+       {_q.pct('coalesce(w, 0)', 'units_sold', 2)} AS warranty_rate_pct
+FROM u LEFT JOIN c USING (month_start) ORDER BY 1
+"""
+
+HEADLINE_KPIS_SQL = f"""
+WITH rev AS ({REVENUE_SUMMARY_MART_SQL}),
+subs AS ({SUBSCRIPTION_METRICS_MART_SQL}),
+t AS (
+    SELECT max(month_start) AS as_of_month,
+           CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue_to_date,
+           CAST(sum(cogs) AS DECIMAL(18,2)) AS cogs_to_date
+    FROM rev
+)
+SELECT t.as_of_month, revenue_to_date, cogs_to_date,
+       {_q.money_pct('revenue_to_date - cogs_to_date', 'revenue_to_date', 2)} AS gross_margin_pct_to_date,
+       subs.arr, subs.active_subscribers_eom AS active_members, subs.churn_rate_pct
+FROM t LEFT JOIN subs ON subs.month_start = t.as_of_month
+"""
