@@ -90,3 +90,33 @@ def months_between(first: str, last: str) -> str:
 
 
 CAL_MONTHS = months_between("2024-01-01", "2025-12-01")
+
+
+def ratio(n: str, d: str, places: int) -> str:
+    """``round(n / d, places)`` half away from zero for non-negative integers, as a double."""
+    unit = 10**places
+    nn, dd = f"CAST(({n}) AS HUGEINT)", f"CAST(({d}) AS HUGEINT)"
+    return f"CAST((2 * {nn} * {unit} + {dd}) // nullif(2 * {dd}, 0) AS DOUBLE) / {unit}"
+
+
+# Each member's first exact signup and first exact cancel on or after it.
+SPANS = """starts AS (
+    SELECT customer_id, min(event_date) FILTER (WHERE event_type = 'signup') AS start
+    FROM events GROUP BY customer_id
+),
+spans AS (
+    SELECT s.customer_id, s.start,
+           min(e.event_date) FILTER (WHERE e.event_type = 'cancel' AND e.event_date >= s.start) AS stop
+    FROM starts s JOIN events e ON e.customer_id = s.customer_id
+    WHERE s.start IS NOT NULL
+    GROUP BY s.customer_id, s.start
+)"""
+
+# Staged order lines with the earliest landing stamp of their copies.
+LANDED = """landed AS (
+    SELECT order_id, customer_id, product_id, order_date, geo_id, channel_id, quantity, unit_price,
+           unit_cost, discount_amount, min(ingested_at) AS first_ingested_at
+    FROM order_lines
+    GROUP BY order_id, customer_id, product_id, order_date, geo_id, channel_id, quantity, unit_price,
+             unit_cost, discount_amount
+)"""

@@ -113,11 +113,10 @@ def units_forecast(
 ) -> DataFrame:
     """Units forecast for ``horizon`` months from ``first_month`` using the fitted model."""
     fit = fit_log_linear_season(revenue_mart, origin)
-    months = spark.range(horizon).select(
-        F.add_months(F.lit(first_month), F.col("id").cast("int")).alias("month_start")
-    )
+    offsets = fit.select("a", "b", "c", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"))
+    months = offsets.withColumn("month_start", F.add_months(F.lit(first_month), F.col("_k")))
     m = ((F.year("month_start") - origin.year) * 12 + F.month("month_start") - origin.month).cast("double")
     s = F.when(F.month("month_start").isin(11, 12), F.lit(1.0)).otherwise(F.lit(0.0))
-    return months.crossJoin(fit).select(
+    return months.select(
         "month_start", F.exp(F.col("a") + F.col("b") * m + F.col("c") * s).alias("units_forecast")
     ).orderBy("month_start")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from kpiforge.functions.money import line_amount
 from kpiforge.operators.history import earliest_versions
@@ -111,3 +112,53 @@ def order_lines_in_calendar(
             "cogs": line_amount("quantity", "unit_cost"),
         }
     )
+
+
+# Reference queries restating the facts in plain SQL over the raw tables.
+_DATE_ID = (
+    "CASE WHEN {d} BETWEEN " + _q.CAL_START + " AND " + _q.CAL_END
+    + " THEN CAST(strftime({d}, '%Y%m%d') AS INTEGER) END"
+)
+_FIRST_VERSION = "first_version AS (SELECT customer_id, arg_min(customer_sk, valid_from) AS customer_sk FROM history GROUP BY 1)"
+
+ORDERS_FACT_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.HISTORY}, {_FIRST_VERSION}
+SELECT s.order_id, {_DATE_ID.format(d="s.order_date")} AS date_id, f.customer_sk, s.product_id, s.geo_id,
+       s.channel_id, s.quantity, s.unit_price, s.unit_cost, s.discount_amount,
+       CAST(round(s.quantity * s.unit_price, 2) AS DECIMAL(18,2)) AS revenue,
+       CAST(round(s.quantity * s.unit_cost, 2) AS DECIMAL(18,2)) AS cogs
+FROM staged s LEFT JOIN first_version f ON f.customer_id = s.customer_id
+"""
+
+SUBSCRIPTION_EVENTS_FACT_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.HISTORY}, {_FIRST_VERSION}
+SELECT e.event_id, {_DATE_ID.format(d="e.event_date")} AS date_id, f.customer_sk, e.event_type, e.plan_price,
+       e.mrr_delta
+FROM events e LEFT JOIN first_version f ON f.customer_id = e.customer_id
+"""
+
+CLAIMS_FACT_SQL = f"""
+SELECT claim_id, order_id, {_DATE_ID.format(d="claim_date")} AS date_id, claim_type, resolution, cost_to_company
+FROM claims
+"""
+
+ORDERS_WITH_CUSTOMER_VERSION_AS_OF_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.HISTORY}
+SELECT s.order_id, s.customer_id, s.order_date, h.valid_from AS version_valid_from,
+       h.geo_id AS version_geo_id, h.customer_sk
+FROM staged s LEFT JOIN history h
+  ON h.customer_id = s.customer_id
+ AND h.valid_from <= CAST(s.order_date AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR CAST(s.order_date AS TIMESTAMP) < h.valid_to)
+"""
+
+REVENUE_BY_CUSTOMER_GEO_AT_ORDER_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES}, {_q.HISTORY}
+SELECT l.month_start, h.geo_id AS version_geo_id, CAST(sum(l.revenue) AS DECIMAL(18,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines
+FROM lines l LEFT JOIN history h
+  ON h.customer_id = l.customer_id
+ AND h.valid_from <= CAST(l.order_date AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR CAST(l.order_date AS TIMESTAMP) < h.valid_to)
+GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.operators.staging import stage_customer_extracts
 
 TRACKED = ["geo_id", "acquisition_channel_id"]
@@ -273,7 +274,9 @@ def changes_by_extract(extracts: DataFrame) -> DataFrame:
     values of its previous extract row, so comparing each row with the one
     before it gives the history's verdict without replaying.
     """
-    rows = _checked_batch(stage_customer_extracts(extracts), "extracted_at")
+    staged = stage_customer_extracts(extracts)
+    distinct_rows = staged.groupBy("extracted_at").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    rows = _checked_batch(staged, "extracted_at")
     ordered = Window.partitionBy("customer_id").orderBy("extracted_at")
     has_prev = F.lag("extracted_at").over(ordered).isNotNull()
     changed = _changed(
@@ -287,12 +290,14 @@ def changes_by_extract(extracts: DataFrame) -> DataFrame:
         (~has_prev).alias("_new"),
         (has_prev & changed).alias("_changed"),
     )
-    return flagged.groupBy("extracted_at").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
+    counts = flagged.groupBy("extracted_at").agg(
         F.count_if("_new").alias("new_customers"),
         F.count_if("_changed").alias("changed_customers"),
         F.count_if(~F.col("_new") & ~F.col("_changed")).alias("unchanged_customers"),
     )
+    return distinct_rows.join(counts, "extracted_at").select(
+        "extracted_at", "distinct_rows", "new_customers", "changed_customers", "unchanged_customers"
+    )
 
 
 def history_violations(history: DataFrame) -> DataFrame:
@@ -334,3 +339,43 @@ def history_violations(history: DataFrame) -> DataFrame:
         .select("customer_id", F.lit("gap").alias("problem"))
     )
     return overlap.unionByName(inverted).unionByName(open_versions).unionByName(duplicate_sk).unionByName(gap).distinct()
+
+
+# Reference queries restating the history in plain SQL over the raw tables.
+CUSTOMER_HISTORY_SQL = f"""
+WITH {_q.HISTORY}
+SELECT customer_sk, customer_id, geo_id, acquisition_channel_id, valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM history
+"""
+
+CUSTOMERS_AS_OF_SQL = f"""
+WITH {_q.HISTORY}
+SELECT customer_id, customer_sk, geo_id, acquisition_channel_id, valid_from
+FROM history
+WHERE valid_from <= TIMESTAMP '2025-06-30 23:59:59'
+  AND (valid_to IS NULL OR TIMESTAMP '2025-06-30 23:59:59' < valid_to)
+"""
+
+CUSTOMER_CHANGES_BY_EXTRACT_SQL = """
+WITH full_rows AS (SELECT DISTINCT * FROM customer_extracts),
+dr AS (SELECT extracted_at, count(*) AS distinct_rows FROM full_rows GROUP BY 1),
+ext AS (SELECT DISTINCT customer_id, geo_id, acquisition_channel_id, extracted_at FROM customer_extracts),
+f AS (
+    SELECT *, lag(extracted_at) OVER w AS prev_at, lag(geo_id) OVER w AS pg,
+           lag(acquisition_channel_id) OVER w AS pc
+    FROM ext WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at)
+),
+c AS (
+    SELECT extracted_at,
+           count(*) FILTER (WHERE prev_at IS NULL) AS n_new,
+           count(*) FILTER (WHERE prev_at IS NOT NULL
+                            AND (geo_id IS DISTINCT FROM pg OR acquisition_channel_id IS DISTINCT FROM pc)) AS n_changed,
+           count(*) FILTER (WHERE prev_at IS NOT NULL
+                            AND geo_id IS NOT DISTINCT FROM pg AND acquisition_channel_id IS NOT DISTINCT FROM pc) AS n_same
+    FROM f GROUP BY 1
+)
+SELECT dr.extracted_at, CAST(distinct_rows AS BIGINT) AS distinct_rows, CAST(n_new AS BIGINT) AS new_customers,
+       CAST(n_changed AS BIGINT) AS changed_customers, CAST(n_same AS BIGINT) AS unchanged_customers
+FROM dr JOIN c USING (extracted_at)
+"""

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start
 from kpiforge.functions.money import MONEY, line_amount
 from kpiforge.operators.controls import reconcile_tables
 from kpiforge.operators.facts import fct_orders
-from kpiforge.operators.marts import mart_revenue_summary
+from kpiforge.operators.marts import REVENUE_SUMMARY_MART_SQL, mart_revenue_summary
 from kpiforge.operators.periods import money_sum
 from kpiforge.operators.staging import stage_orders, stage_orders_with_landing
-from kpiforge.sources.schemas import ORDER_BUSINESS_COLUMNS
 
 
 def month_close_restatements(
@@ -110,3 +110,48 @@ def refresh_orders_fact(
 def read_orders_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored order fact without its storage partition columns."""
     return spark.read.parquet(path).drop(*FACT_PARTITIONS)
+
+
+# Reference queries restating the landing-time reports in plain SQL over the raw tables.
+MONTH_CLOSE_RESTATEMENTS_SQL = f"""
+WITH {_q.LANDED},
+l AS (
+    SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+           CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2)) AS revenue
+    FROM landed WHERE order_date BETWEEN {_q.CAL_START} AND {_q.CAL_END}
+),
+t AS (
+    SELECT month_start,
+           coalesce(sum(revenue) FILTER (WHERE first_ingested_at < CAST(month_start + INTERVAL 1 MONTH + INTERVAL 4 DAY AS TIMESTAMP)), 0) AS at_close,
+           sum(revenue) AS final,
+           count(*) FILTER (WHERE first_ingested_at >= CAST(month_start + INTERVAL 1 MONTH + INTERVAL 4 DAY AS TIMESTAMP)) AS late
+    FROM l GROUP BY 1
+)
+SELECT month_start, CAST(at_close AS DECIMAL(18,2)) AS revenue_at_close, CAST(final AS DECIMAL(18,2)) AS revenue_final,
+       CAST(final - at_close AS DECIMAL(18,2)) AS restatement, CAST(late AS BIGINT) AS late_lines
+FROM t ORDER BY 1
+"""
+
+BUILD_AGREEMENT_CHECK_SQL = f"""
+WITH lft AS ({REVENUE_SUMMARY_MART_SQL}),
+rgt AS ({REVENUE_SUMMARY_MART_SQL.replace(
+    "FROM order_lines", "FROM (SELECT * FROM order_lines WHERE ingested_at < TIMESTAMP '2026-01-01') AS order_lines")}),
+j AS (
+    SELECT coalesce(lft.month_start, rgt.month_start) AS month_start,
+           CASE WHEN lft.month_start IS NULL THEN 'missing_left'
+                WHEN rgt.month_start IS NULL THEN 'missing_right'
+                WHEN lft.revenue IS DISTINCT FROM rgt.revenue OR lft.cogs IS DISTINCT FROM rgt.cogs
+                     OR lft.units_sold IS DISTINCT FROM rgt.units_sold THEN 'differs' END AS status,
+           lft.revenue AS left_revenue, rgt.revenue AS right_revenue
+    FROM lft FULL OUTER JOIN rgt ON lft.month_start = rgt.month_start
+)
+SELECT * FROM j WHERE status IS NOT NULL ORDER BY 1
+"""
+
+INCREMENTAL_ORDERS_FACT_REFRESH_SQL = f"""
+WITH {_q.LANDED}
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS new_lines,
+       CAST(sum(round(quantity * unit_price, 2)) AS DECIMAL(18,2)) AS new_revenue
+FROM landed WHERE first_ingested_at >= TIMESTAMP '2025-10-01'
+GROUP BY 1 ORDER BY 1
+"""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import fiscal_period
 from kpiforge.functions.money import MONEY, growth_pct, pct
-from kpiforge.operators.dimensions import calendar_months
 from kpiforge.operators.periods import fill_months, money_sum, period_growth
 
 
@@ -82,7 +81,7 @@ def monthly_revenue_by_region(lines: DataFrame, geo: DataFrame) -> DataFrame:
 def revenue_growth_calendar_true(spark: SparkSession, lines: DataFrame, start, end) -> DataFrame:
     """Growth against true calendar months; months without sales count as zero revenue."""
     monthly = lines.groupBy("month_start").agg(money_sum("revenue").alias("revenue"))
-    filled = fill_months(monthly, calendar_months(spark, start, end), {"revenue": "decimal(18,2)"})
+    filled = fill_months(monthly, start, end, {"revenue": "decimal(18,2)"})
     filled = period_growth(filled, "revenue", 1, "revenue_mom_pct")
     filled = period_growth(filled, "revenue", 12, "revenue_yoy_pct")
     return filled.select("month_start", "revenue", "revenue_mom_pct", "revenue_yoy_pct").orderBy("month_start")

@@ -108,7 +108,8 @@ def mart_subscription_metrics(
     )
     filled = fill_months(
         monthly,
-        calendar_months(spark, start, end),
+        start,
+        end,
         {"new_subscribers": "bigint", "churned_subscribers": "bigint", "mrr_delta": "decimal(18,2)"},
     )
     balances = running_balance(

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start
 from kpiforge.functions.money import MONEY, pct
-from kpiforge.operators.dimensions import calendar_months
+from kpiforge.operators.marts import SUBSCRIPTION_METRICS_MART_SQL
 from kpiforge.operators.periods import fill_months, monthly_counts, running_balance
 
 # Monthly churn hazard by tenure band that the business plan assumes, in percent.
@@ -201,7 +202,8 @@ def subscription_metrics_by_region(
     seen = monthly.select("region").distinct()
     filled = fill_months(
         monthly,
-        calendar_months(spark, start, end),
+        start,
+        end,
         {"new_subscribers": "bigint", "churned_subscribers": "bigint", "mrr_delta": "decimal(18,2)"},
         by_values=seen,
     )
@@ -244,3 +246,126 @@ def roll_forward_violations(mart: DataFrame) -> DataFrame:
         ).alias("_rules"),
     )
     return checked.select("month_start", F.explode("_rules").alias("rule")).filter(F.col("rule").isNotNull())
+
+
+# Reference queries restating the membership analytics in plain SQL over the raw tables.
+CHURN_HAZARD_BY_TENURE_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.SPANS},
+p AS (
+    SELECT start, stop, date_diff('day', start, stop) AS sd,
+           unnest(generate_series(1, date_diff('day', start, DATE '2025-12-31') // 30)) AS t
+    FROM spans WHERE date_diff('day', start, DATE '2025-12-31') >= 30
+),
+r AS (
+    SELECT t,
+           count(*) FILTER (WHERE stop IS NULL OR sd >= (t - 1) * 30 + 1) AS at_risk,
+           count(*) FILTER (WHERE stop IS NOT NULL AND sd BETWEEN (t - 1) * 30 + 1 AND t * 30) AS cancels
+    FROM p GROUP BY t
+)
+SELECT CAST(t AS INTEGER) AS tenure_period, CAST(at_risk AS BIGINT) AS at_risk, CAST(cancels AS BIGINT) AS cancels,
+       {_q.pct('cancels', 'at_risk', 2)} AS hazard_pct
+FROM r WHERE at_risk > 0 ORDER BY 1
+"""
+
+CHURN_CURVE_FIT_SQL = f"""
+WITH hz AS ({CHURN_HAZARD_BY_TENURE_SQL}),
+bands(band, lo, hi, assumed_pct) AS (
+    VALUES ('1', 1, 1, 12.0), ('2', 2, 2, 8.0), ('3', 3, 3, 6.0), ('4-6', 4, 6, 4.0), ('7+', 7, NULL, 2.0)
+),
+s AS (
+    SELECT b.band, b.lo, b.assumed_pct, coalesce(sum(h.at_risk), 0) AS at_risk, coalesce(sum(h.cancels), 0) AS cancels
+    FROM bands b LEFT JOIN hz h ON h.tenure_period >= b.lo AND (b.hi IS NULL OR h.tenure_period <= b.hi)
+    GROUP BY b.band, b.lo, b.assumed_pct
+)
+SELECT band, CAST(at_risk AS BIGINT) AS at_risk, CAST(cancels AS BIGINT) AS cancels,
+       {_q.pct('cancels', 'at_risk', 2)} AS fitted_pct, CAST(assumed_pct AS DOUBLE) AS assumed_pct
+FROM s ORDER BY lo
+"""
+
+CUSTOMERS_FROM_ORDERS_SQL = f"""
+WITH {_q.STAGED_ORDERS},
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY order_date, order_id, product_id, channel_id, geo_id NULLS FIRST) AS rn,
+           count(*) OVER (PARTITION BY customer_id) AS n
+    FROM staged
+)
+SELECT customer_id, order_date AS signup_date, geo_id, channel_id AS acquisition_channel_id,
+       order_id AS first_order_id, CAST(n AS BIGINT) AS order_count
+FROM r WHERE rn = 1
+"""
+
+ATTACH_RATE_BY_COHORT_SQL = f"""
+WITH f AS ({CUSTOMERS_FROM_ORDERS_SQL}),
+b AS (
+    SELECT f.customer_id, f.signup_date,
+           EXISTS (SELECT 1 FROM subscription_events e
+                   WHERE e.customer_id = f.customer_id AND e.event_type = 'signup'
+                     AND date_diff('day', f.signup_date, e.event_date) BETWEEN 0 AND 30) AS attached
+    FROM f WHERE f.customer_id <> 3000000000100
+),
+m AS (
+    SELECT CAST(date_trunc('month', signup_date) AS DATE) AS month_start, count(*) AS buyers,
+           count(*) FILTER (WHERE attached) AS n_attached
+    FROM b GROUP BY 1
+)
+SELECT month_start, CAST(buyers AS BIGINT) AS buyers, CAST(n_attached AS BIGINT) AS attached,
+       {_q.pct('n_attached', 'buyers', 2)} AS attach_rate_pct,
+       last_day(month_start) + 30 > DATE '2025-12-31' AS attach_window_open
+FROM m
+"""
+
+MEMBERSHIP_RETENTION_COHORTS_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.SPANS},
+c AS (SELECT CAST(date_trunc('month', start) AS DATE) AS cohort_month, stop FROM spans),
+grid AS (
+    SELECT DISTINCT cohort_month,
+           CAST(unnest(generate_series(CAST(cohort_month AS TIMESTAMP), TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS DATE)
+               AS month_start
+    FROM c WHERE cohort_month <= DATE '2025-12-01'
+),
+t AS (
+    SELECT g.cohort_month, g.month_start, count(*) AS size,
+           count(*) FILTER (WHERE c.stop IS NULL OR c.stop > last_day(g.month_start)) AS act
+    FROM grid g JOIN c ON c.cohort_month = g.cohort_month
+    GROUP BY 1, 2
+)
+SELECT cohort_month, month_start, CAST(date_diff('month', cohort_month, month_start) AS INTEGER) AS months_since,
+       CAST(size AS BIGINT) AS cohort_size, CAST(act AS BIGINT) AS active, {_q.pct('act', 'size', 2)} AS retention_pct
+FROM t
+"""
+
+SUBSCRIPTION_METRICS_BY_REGION_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.HISTORY}, {_q.CAL_MONTHS},
+fg AS (SELECT customer_id, arg_min(geo_id, valid_from) AS geo_id FROM history GROUP BY 1),
+t AS (
+    SELECT e.*, g.region, CAST(date_trunc('month', e.event_date) AS DATE) AS month_start
+    FROM events e LEFT JOIN fg ON fg.customer_id = e.customer_id LEFT JOIN geo g ON g.geo_id = fg.geo_id
+    WHERE e.event_date BETWEEN {_q.CAL_START} AND {_q.CAL_END}
+),
+m AS (
+    SELECT region, month_start, count(*) FILTER (WHERE event_type = 'signup') AS n_new,
+           count(*) FILTER (WHERE event_type = 'cancel') AS n_churn, sum(mrr_delta) AS delta
+    FROM t GROUP BY 1, 2
+),
+regions AS (SELECT DISTINCT region FROM m),
+f AS (
+    SELECT r.region, months.month_start, coalesce(m.n_new, 0) AS n_new, coalesce(m.n_churn, 0) AS n_churn,
+           coalesce(m.delta, 0) AS delta
+    FROM regions r CROSS JOIN months
+    LEFT JOIN m ON m.region IS NOT DISTINCT FROM r.region AND m.month_start = months.month_start
+)
+SELECT region, month_start, CAST(n_new AS BIGINT) AS new_subscribers, CAST(n_churn AS BIGINT) AS churned_subscribers,
+       CAST(sum(n_new - n_churn) OVER (PARTITION BY region ORDER BY month_start) AS BIGINT) AS active_subscribers_eom,
+       CAST(sum(delta) OVER (PARTITION BY region ORDER BY month_start) AS DECIMAL(18,2)) AS mrr
+FROM f
+"""
+
+SUBSCRIBER_ROLL_FORWARD_CHECK_SQL = f"""
+WITH mart AS ({SUBSCRIPTION_METRICS_MART_SQL}),
+p AS (SELECT *, coalesce(lag(active_subscribers_eom) OVER (ORDER BY month_start), 0) AS prev FROM mart)
+SELECT month_start, 'roll_forward' AS rule FROM p
+WHERE active_subscribers_bom + new_subscribers - churned_subscribers <> active_subscribers_eom
+UNION ALL SELECT month_start, 'carry' FROM p WHERE active_subscribers_bom <> prev
+UNION ALL SELECT month_start, 'negative' FROM p WHERE active_subscribers_eom < 0
+"""

@@ -7,6 +7,7 @@ number of months (times the ``by`` groups), never the number of facts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,25 +46,40 @@ def monthly_counts(
     return lines.groupBy(month_col, *by).agg(*aggs)
 
 
+def month_grid(base: DataFrame, start: dt.date, end: dt.date, month_col: str = "month_start") -> DataFrame:
+    """Each row of ``base`` repeated once per calendar month from ``start`` to ``end``."""
+    first = dt.date(start.year, start.month, 1)
+    months = F.explode(F.sequence(F.lit(first), F.lit(end), F.expr("interval 1 month")))
+    return base.select(*base.columns, months.alias(month_col))
+
+
 def fill_months(
     monthly: DataFrame,
-    months: DataFrame,
+    start: dt.date,
+    end: dt.date,
     zero_cols: dict[str, str],
     by_values: DataFrame | None = None,
     month_col: str = "month_start",
 ) -> DataFrame:
     """Give every month (per ``by`` group, when given) a row, zero where nothing happened.
 
-    ``zero_cols`` maps each filled column to the type of its zero. Both sides
-    are monthly, so the join is between small frames.
+    ``zero_cols`` maps each filled column to the type of its zero. The grid
+    is the groups seen times the calendar months, built by expanding each
+    group row, and the join is between two monthly-sized frames.
     """
-    grid = months if by_values is None else months.crossJoin(by_values)
-    keys = [c for c in grid.columns]
-    filled = grid.join(monthly, keys, "left")
+    base = by_values if by_values is not None else monthly.sparkSession.range(1).select()
+    grid = month_grid(base, start, end, month_col)
+    keys = list(grid.columns)
+    # The groups may come from ``monthly`` itself, so its columns are renamed
+    # before the join; group values may be NULL (an untagged group), so keys
+    # match null-safely.
+    right = monthly.select(*[F.col(c).alias(f"_r_{c}") for c in monthly.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    filled = grid.join(right, cond, "left")
     return filled.select(
         *keys,
-        *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in zero_cols.items()],
-        *[c for c in monthly.columns if c not in keys and c not in zero_cols],
+        *[F.coalesce(F.col(f"_r_{c}"), F.lit(0).cast(t)).alias(c) for c, t in zero_cols.items()],
+        *[F.col(f"_r_{c}").alias(c) for c in monthly.columns if c not in keys and c not in zero_cols],
     )
 
 

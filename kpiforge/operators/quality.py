@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.money import MONEY, pct
 
 
@@ -176,3 +177,94 @@ def late_parent_report(lines: DataFrame, extracts: DataFrame) -> DataFrame:
         F.count_if(F.col("_first_seen").isNull()).alias("unknown_customer_lines"),
     )
     return per.withColumn("late_parent_pct", pct(F.col("late_parent_lines"), F.col("lines"), 2))
+
+
+# Reference queries restating the population and quality reports in plain SQL over the raw tables.
+_STAGED_CUSTOMERS = """cust AS (
+    SELECT * FROM (
+        SELECT *, max(extracted_at) OVER (PARTITION BY customer_id) AS latest
+        FROM (SELECT DISTINCT * FROM customer_extracts)
+    ) WHERE extracted_at = latest
+)"""
+
+DEFECT_PROFILE_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.STAGED_EVENTS}, {_STAGED_CUSTOMERS},
+o AS (
+    SELECT count(*) AS staged,
+           count(*) FILTER (WHERE geo_id IS NULL) AS mg,
+           count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM customer_extracts c WHERE c.customer_id = s.customer_id)) AS uc,
+           count(*) FILTER (WHERE quantity = 0 OR unit_price = 0) AS zq
+    FROM staged s
+),
+k AS (
+    SELECT count(*) AS n_claims,
+           count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = c.order_id)) AS orphans
+    FROM claims c
+),
+d AS (
+    SELECT (SELECT count(*) FROM order_lines) - staged AS dup_orders, staged, mg, uc, zq, n_claims, orphans,
+           (SELECT count(*) FROM cust) AS n_cust,
+           (SELECT count(*) FROM cust WHERE acquisition_channel_id IS NULL) AS no_chan,
+           (SELECT count(*) FROM subscription_events) - (SELECT count(*) FROM events) AS dup_events,
+           (SELECT count(*) FROM events) AS n_events
+    FROM o, k
+),
+r(defect, defects, denominator) AS (
+    SELECT 'duplicate_order_rows', dup_orders, staged FROM d
+    UNION ALL SELECT 'orders_missing_geo', mg, staged FROM d
+    UNION ALL SELECT 'orders_unknown_customer', uc, staged FROM d
+    UNION ALL SELECT 'orders_zero_qty_or_price', zq, staged FROM d
+    UNION ALL SELECT 'orphan_claims', orphans, n_claims FROM d
+    UNION ALL SELECT 'customers_missing_channel', no_chan, n_cust FROM d
+    UNION ALL SELECT 'duplicate_event_rows', dup_events, n_events FROM d
+)
+SELECT defect, CAST(defects AS BIGINT) AS defects, CAST(denominator AS BIGINT) AS denominator,
+       {_q.ratio('defects', 'denominator', 6)} AS rate
+FROM r
+"""
+
+DEFECT_INJECTION_SQL = f"""
+WITH {_q.STAGED_ORDERS},
+c AS (
+    SELECT order_id,
+           CASE WHEN order_id % 331 = 0 THEN -1 - customer_id ELSE customer_id END AS customer_id,
+           product_id, order_date,
+           CASE WHEN order_id % 101 = 0 THEN NULL ELSE geo_id END AS geo_id,
+           channel_id,
+           CAST(CASE WHEN order_id % 998 = 0 THEN 0 ELSE quantity END AS INTEGER) AS quantity,
+           CAST(CASE WHEN order_id % 998 = 499 THEN 0 ELSE unit_price END AS DECIMAL(18,2)) AS unit_price,
+           unit_cost, discount_amount
+    FROM staged
+)
+SELECT * FROM c UNION ALL SELECT * FROM c WHERE order_id % 199 = 0
+"""
+
+POPULATION_SUMMARY_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.STAGED_EVENTS},
+t AS (
+    SELECT (SELECT count(*) FROM staged) AS orders,
+           (SELECT count(DISTINCT customer_id) FROM staged) AS buyers,
+           (SELECT count(DISTINCT customer_id) FROM customer_extracts) AS customers,
+           (SELECT count(*) FROM events) AS n_events,
+           (SELECT count(*) FROM claims) AS n_claims,
+           (SELECT count(DISTINCT customer_id) FROM events WHERE event_type = 'signup') AS subscribers
+)
+SELECT CAST(orders AS BIGINT) AS orders, CAST(customers AS BIGINT) AS customers, CAST(n_events AS BIGINT) AS events,
+       CAST(n_claims AS BIGINT) AS claims, {_q.ratio('orders', 'buyers', 4)} AS orders_per_customer,
+       CAST(subscribers AS BIGINT) AS subscribers, {_q.pct('subscribers', 'customers', 2)} AS attach_rate_pct
+FROM t
+"""
+
+LATE_PARENT_REPORT_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+fs AS (SELECT customer_id, min(extracted_at) AS first_seen FROM customer_extracts GROUP BY 1),
+t AS (
+    SELECT month_start, count(*) AS n,
+           count(*) FILTER (WHERE fs.first_seen > CAST(l.order_date AS TIMESTAMP)) AS late,
+           count(*) FILTER (WHERE fs.first_seen IS NULL) AS unknown
+    FROM lines l LEFT JOIN fs ON fs.customer_id = l.customer_id GROUP BY 1
+)
+SELECT month_start, CAST(n AS BIGINT) AS lines, CAST(late AS BIGINT) AS late_parent_lines,
+       CAST(unknown AS BIGINT) AS unknown_customer_lines, {_q.pct('late', 'n', 2)} AS late_parent_pct
+FROM t
+"""

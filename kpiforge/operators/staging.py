@@ -98,3 +98,26 @@ STAGERS = {
     "geo": stage_geo,
     "channels": stage_channels,
 }
+
+
+# Reference queries restating staging in plain SQL over the raw tables.
+STAGED_ORDERS_SQL = """
+SELECT DISTINCT order_id, customer_id, product_id, order_date, geo_id, channel_id,
+       quantity, unit_price, unit_cost, discount_amount
+FROM order_lines
+"""
+
+STAGED_SUBSCRIPTION_EVENTS_SQL = """
+SELECT DISTINCT event_id, customer_id, event_date, event_type, plan_price, mrr_delta
+FROM subscription_events
+"""
+
+STAGED_CUSTOMERS_SQL = """
+WITH ext AS (SELECT DISTINCT * FROM customer_extracts),
+l AS (SELECT *, max(extracted_at) OVER (PARTITION BY customer_id) AS latest FROM ext)
+SELECT customer_id, signup_date, geo_id, acquisition_channel_id FROM l WHERE extracted_at = latest
+"""
+
+STAGED_GEO_SQL = """
+SELECT geo_id, country, region, nullif(state, '') AS state FROM geo
+"""

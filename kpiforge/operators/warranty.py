@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, month_start
 from kpiforge.functions.money import MONEY, pct
+from kpiforge.operators.marts import REVENUE_SUMMARY_MART_SQL
 from kpiforge.operators.periods import money_sum
 
 
@@ -101,3 +103,52 @@ def net_revenue_after_refunds(revenue_mart: DataFrame, claims: DataFrame) -> Dat
     return out.select(
         "month_start", "revenue", "refunds", (F.col("revenue") - F.col("refunds")).cast(MONEY).alias("net_revenue")
     ).orderBy("month_start")
+
+
+# Reference queries restating the claims analytics in plain SQL over the raw tables.
+COHORT_WARRANTY_RATE_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+u AS (SELECT month_start, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY 1),
+sold AS (SELECT DISTINCT order_id, order_date FROM lines),
+cr AS (
+    SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS month_start, count(*) AS n
+    FROM claims c JOIN sold s ON s.order_id = c.order_id
+    WHERE c.claim_type = 'warranty' GROUP BY 1
+)
+SELECT u.month_start, units_sold, CAST(coalesce(n, 0) AS BIGINT) AS warranty_claims,
+       {_q.pct('coalesce(n, 0)', 'units_sold', 2)} AS warranty_rate_pct,
+       last_day(u.month_start) + 45 > DATE '2025-12-31' AS window_open
+FROM u LEFT JOIN cr USING (month_start)
+"""
+
+WARRANTY_RATE_BY_PRODUCT_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES},
+u AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY 1),
+sold AS (SELECT DISTINCT order_id, product_id FROM lines),
+c AS (
+    SELECT s.product_id, count(*) FILTER (WHERE claim_type = 'warranty') AS w,
+           count(*) FILTER (WHERE claim_type = 'return') AS r
+    FROM claims c JOIN sold s ON s.order_id = c.order_id GROUP BY 1
+)
+SELECT u.product_id, p.ring_model, units_sold, CAST(coalesce(w, 0) AS BIGINT) AS warranty_claims,
+       CAST(coalesce(r, 0) AS BIGINT) AS return_claims,
+       {_q.pct('coalesce(w, 0)', 'units_sold', 2)} AS warranty_rate_pct
+FROM u LEFT JOIN c ON c.product_id = u.product_id LEFT JOIN products p ON p.product_id = u.product_id
+"""
+
+CLAIMS_COST_SUMMARY_SQL = """
+SELECT CAST(date_trunc('month', claim_date) AS DATE) AS month_start, claim_type, resolution,
+       CAST(count(*) AS BIGINT) AS claims, CAST(sum(cost_to_company) AS DECIMAL(18,2)) AS cost
+FROM claims GROUP BY 1, 2, 3
+"""
+
+NET_REVENUE_AFTER_REFUNDS_SQL = f"""
+WITH rev AS ({REVENUE_SUMMARY_MART_SQL}),
+rf AS (
+    SELECT CAST(date_trunc('month', claim_date) AS DATE) AS month_start, sum(cost_to_company) AS refunds
+    FROM claims WHERE claim_type = 'return' AND resolution = 'refunded' GROUP BY 1
+)
+SELECT rev.month_start, rev.revenue, CAST(coalesce(refunds, 0) AS DECIMAL(18,2)) AS refunds,
+       CAST(rev.revenue - coalesce(refunds, 0) AS DECIMAL(18,2)) AS net_revenue
+FROM rev LEFT JOIN rf USING (month_start) ORDER BY 1
+"""

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions import sqltext as _q
 from kpiforge.functions.money import MONEY
 from kpiforge.operators import controls as ctl
 from kpiforge.operators import history as hist
 from kpiforge.operators import marts
-from kpiforge.operators.facts import fct_orders, fct_returns_warranty, fct_subscription_events
+from kpiforge.operators.facts import ORDERS_FACT_SQL, fct_orders, fct_returns_warranty, fct_subscription_events
 from kpiforge.operators.staging import (
     stage_claims,
     stage_customers,
@@ -600,3 +601,108 @@ def kpi_build(spark: SparkSession, folder: str) -> DataFrame:
     from kpiforge.plans.build import kpi_build as build
 
     return build(spark, folder, new_work_dir(spark, "kpi_build"))
+
+
+# --- reference SQL -------------------------------------------------------------
+# Plain-SQL restatements of the controls and stream results over the raw tables.
+
+ORDERS_UNIQUE_CHECK_SQL = f"""
+WITH {_q.STAGED_ORDERS}
+SELECT order_id, CAST(count(*) AS BIGINT) AS n_rows FROM staged
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+ORDERS_CUSTOMER_RELATIONSHIP_CHECK_SQL = f"""
+WITH {_q.STAGED_ORDERS}
+SELECT order_id, customer_id, order_date FROM staged s
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_extracts c WHERE c.customer_id = s.customer_id)
+"""
+
+ORDERS_GEO_NOT_NULL_CHECK_SQL = f"""
+WITH {_q.STAGED_ORDERS}
+SELECT order_id, order_date, channel_id FROM staged WHERE geo_id IS NULL
+"""
+
+ORDERS_POSITIVE_VALUES_CHECK_SQL = f"""
+WITH {_q.STAGED_ORDERS}
+SELECT order_id, quantity, unit_price FROM staged WHERE quantity <= 0 OR unit_price <= 0
+"""
+
+CLAIMS_ORDER_RELATIONSHIP_CHECK_SQL = """
+SELECT claim_id, order_id, claim_type FROM claims c
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = c.order_id)
+"""
+
+EVENT_TYPE_ACCEPTED_VALUES_CHECK_SQL = f"""
+WITH {_q.STAGED_EVENTS}
+SELECT event_type, CAST(count(*) AS BIGINT) AS n_rows FROM events
+WHERE event_type IS NOT NULL AND event_type NOT IN ('signup', 'cancel') GROUP BY event_type
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH m AS ({marts.REVENUE_SUMMARY_MART_SQL}),
+f AS ({ORDERS_FACT_SQL}),
+t AS (
+    SELECT (SELECT CAST(sum(revenue) AS DECIMAL(18,2)) FROM m) AS mart_total,
+           (SELECT CAST(sum(revenue) AS DECIMAL(18,2)) FROM f) AS fact_total
+)
+SELECT mart_total, fact_total, CAST(mart_total - fact_total AS DECIMAL(18,2)) AS difference FROM t
+WHERE abs(mart_total - fact_total) > 0.01 OR ((mart_total IS NULL) <> (fact_total IS NULL))
+"""
+
+MRR_TIE_OUT_SQL = f"""
+WITH m AS ({marts.SUBSCRIPTION_METRICS_MART_SQL})
+SELECT month_start, mrr, CAST(active_subscribers_eom * 5.99 AS DECIMAL(18,2)) AS expected_mrr FROM m
+WHERE abs(mrr - active_subscribers_eom * 5.99) > 0.01
+"""
+
+ORDERS_STREAM_LANDING_SQL = f"""
+WITH {_q.LANDED} SELECT * FROM landed
+"""
+
+STREAMING_MONTHLY_REVENUE_SQL = f"""
+WITH m AS ({marts.REVENUE_SUMMARY_MART_SQL})
+SELECT month_start, revenue, cogs, units_sold FROM m
+"""
+
+MEMBER_STATE_STREAM_SQL = f"""
+WITH {_q.STAGED_EVENTS},
+t AS (
+    SELECT customer_id,
+           count(*) FILTER (WHERE event_type = 'signup') AS signups,
+           count(*) FILTER (WHERE event_type = 'cancel') AS cancels,
+           min(event_date) FILTER (WHERE event_type = 'signup') AS first_signup_date,
+           max(event_date) FILTER (WHERE event_type = 'cancel') AS last_cancel_date,
+           sum(mrr_delta) AS net_mrr
+    FROM events GROUP BY customer_id
+)
+SELECT customer_id, CAST(signups AS BIGINT) AS signups, CAST(cancels AS BIGINT) AS cancels, first_signup_date,
+       last_cancel_date, CAST(net_mrr AS DECIMAL(18,2)) AS net_mrr, signups > cancels AS is_active
+FROM t
+"""
+
+_STAGED_COUNTS = """
+    SELECT 'order_lines' AS name, (SELECT count(*) FROM order_lines) AS n_raw,
+           (SELECT count(*) FROM (SELECT DISTINCT order_id, customer_id, product_id, order_date, geo_id, channel_id,
+                                         quantity, unit_price, unit_cost, discount_amount FROM order_lines)) AS n_staged
+    UNION ALL SELECT 'customer_extracts', (SELECT count(*) FROM customer_extracts),
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_extracts))
+    UNION ALL SELECT 'subscription_events', (SELECT count(*) FROM subscription_events),
+           (SELECT count(*) FROM (SELECT DISTINCT event_id, customer_id, event_date, event_type, plan_price, mrr_delta
+                                  FROM subscription_events))
+    UNION ALL SELECT 'claims', (SELECT count(*) FROM claims), (SELECT count(*) FROM claims)
+    UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM products)
+    UNION ALL SELECT 'geo', (SELECT count(*) FROM geo), (SELECT count(*) FROM geo)
+    UNION ALL SELECT 'channels', (SELECT count(*) FROM channels), (SELECT count(*) FROM channels)
+"""
+
+RAW_SOURCES_LOAD_SQL = f"""
+WITH c AS ({_STAGED_COUNTS})
+SELECT name AS source, CAST(n_raw AS BIGINT) AS rows_read, CAST(n_staged AS BIGINT) AS rows_staged FROM c
+"""
+
+CSV_SEED_EXPORT_SQL = f"""
+WITH c AS ({_STAGED_COUNTS})
+SELECT name AS table_name, CAST(n_staged AS BIGINT) AS rows_written FROM c
+"""
