@@ -13,17 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from kpiforge.sources.schemas import RAW_SCHEMAS
 
 # CSV options shared by seed export and reload, so a reload gives the same rows:
-# an empty field is NULL, an empty string is written quoted, stamps keep microseconds.
+# an unquoted empty field is NULL while an empty string is written as "", no
+# white space is trimmed, and stamps keep their microseconds.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -50,7 +52,7 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
     if to_cast:
         bad = df.select(
             *[
-                F.count_if(F.col(f.name).isNotNull() & F.try_cast(F.col(f.name), f.dataType).isNull()).alias(f.name)
+                F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
                 for f in to_cast
             ]
         ).first()
@@ -71,15 +73,32 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), schema, name)
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load headered UTF-8 CSV with a declared schema; malformed input raises."""
-    return (
+    """Load headered UTF-8 CSV with a declared schema; malformed input raises.
+
+    An unquoted empty field is NULL and a quoted one (``""``) an empty
+    string. The CSV reader would fold both into NULL, so quoted empties are
+    read as a NUL mark first and turned back into empty strings.
+    """
+    raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_seed(df: DataFrame, path: str) -> None:
