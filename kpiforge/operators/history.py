@@ -234,7 +234,9 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
         if applied_at is not None and stamp <= applied_at:
             continue
         batch = rows.filter(F.col("extracted_at") == F.lit(stamp))
-        merged = apply_extract(history, batch, stamp)
+        # Stamps are applied in ascending order after the last stored one, so
+        # each batch is later than every version start and merges directly.
+        merged = merge_extract(history, batch, stamp)
         step += 1
         (
             merged.withColumn("applied_at", F.lit(stamp).cast("timestamp_ntz"))
@@ -243,7 +245,7 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
             .partitionBy("step")
             .parquet(store_dir)
         )
-        history = spark.read.parquet(store_dir).filter(F.col("step") == step).select(*HISTORY_COLUMNS)
+        history = spark.read.parquet(f"{store_dir}/step={step}").select(*HISTORY_COLUMNS)
         applied_at = stamp
     if history is None:
         schema = "customer_sk string, customer_id bigint, geo_id bigint, acquisition_channel_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"

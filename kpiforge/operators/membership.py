@@ -28,20 +28,24 @@ MARKETPLACE_ACCOUNT = 3000000000100
 def member_spans(events: DataFrame) -> DataFrame:
     """Per member: ``start`` (first exact ``signup``) and ``stop`` (first exact ``cancel`` on or after it).
 
-    Members without a signup are left out. The window and the grouping share
-    the customer partitioning, so this costs one shuffle.
+    Members without a signup are left out. Everything is aggregated before it
+    is shuffled: starts are a per-member minimum, and cancels are first cut
+    down to distinct (member, day) pairs, so even a member holding a large
+    share of the ledger sends at most one row per calendar day to the join.
     """
-    per_member = Window.partitionBy("customer_id")
-    with_start = events.withColumn(
-        "_start", F.min(F.when(F.col("event_type") == "signup", F.col("event_date"))).over(per_member)
+    starts = (
+        events.filter(F.col("event_type") == "signup")
+        .groupBy("customer_id")
+        .agg(F.min("event_date").alias("start"))
     )
-    spans = with_start.groupBy("customer_id").agg(
-        F.first("_start").alias("start"),
-        F.min(
-            F.when((F.col("event_type") == "cancel") & (F.col("event_date") >= F.col("_start")), F.col("event_date"))
-        ).alias("stop"),
+    cancel_days = events.filter(F.col("event_type") == "cancel").select("customer_id", "event_date").distinct()
+    stops = (
+        cancel_days.join(starts, "customer_id")
+        .filter(F.col("event_date") >= F.col("start"))
+        .groupBy("customer_id")
+        .agg(F.min("event_date").alias("stop"))
     )
-    return spans.filter(F.col("start").isNotNull())
+    return starts.join(stops, "customer_id", "left").select("customer_id", "start", "stop")
 
 
 def churn_hazard_by_tenure(events: DataFrame, as_of: dt.date = CALENDAR_END, period_days: int = 30) -> DataFrame:

@@ -586,12 +586,13 @@ def csv_seed_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def controls_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 64 declared controls over staging, dimensions, facts and marts."""
-    from kpiforge.operators.history import replay_extracts
     from kpiforge.plans.build import build_tables, controls_report as report, load_raw
 
     raw = load_raw(spark, folder)
     work = new_work_dir(spark, "controls")
-    history = replay_extracts(spark, raw["customer_extracts"], f"{work}/history")
+    # The report needs the history's content, not its stored steps, so it is
+    # rebuilt in one pass here; the publishing build keeps the stored replay.
+    history = hist.history_from_extracts(raw["customer_extracts"])
     tables = build_tables(spark, raw, history, f"{work}/tables")
     return report(spark, tables)
 
