@@ -71,18 +71,26 @@ def _checked_batch(rows: DataFrame, stamp_col: str | None = None) -> DataFrame:
     """Distinct batch rows; two different rows for one customer and stamp fail the job."""
     keys = ["customer_id"] + ([stamp_col] if stamp_col else [])
     cols = keys + TRACKED
-    distinct = rows.select(*cols).distinct()
+    # Hash-partitioning by customer once serves the distinct, the conflict
+    # window and every later per-customer window or join: one shuffle in all.
+    # A customer has at most one row per extract, so no partition can be hot.
+    distinct = rows.select(*cols).repartition("customer_id").distinct()
     per_key = Window.partitionBy(*keys)
     conflict = F.raise_error(
         F.concat(F.lit("conflicting extract rows for customer "), F.col("customer_id").cast("string"))
     )
     null_key = F.raise_error(F.lit("extract row without customer_id"))
-    return distinct.withColumn("_n", F.count(F.lit(1)).over(per_key)).select(
+    # The checks ride on geo_id so that customer_id stays the very column the
+    # rows are partitioned by, and later windows and joins reuse that layout.
+    checked_geo = (
         F.when(F.col("customer_id").isNull(), null_key.cast("bigint"))
-        .otherwise(F.col("customer_id"))
-        .alias("customer_id"),
+        .when(F.col("_n") > 1, conflict.cast("bigint"))
+        .otherwise(F.col("geo_id"))
+    )
+    return distinct.withColumn("_n", F.count(F.lit(1)).over(per_key)).select(
+        "customer_id",
         *([stamp_col] if stamp_col else []),
-        F.when(F.col("_n") > 1, conflict.cast("bigint")).otherwise(F.col("geo_id")).alias("geo_id"),
+        checked_geo.alias("geo_id"),
         "acquisition_channel_id",
     )
 
@@ -95,7 +103,7 @@ def history_from_extracts(extracts: DataFrame) -> DataFrame:
     it, which is exactly the open version at that point. ``valid_to`` is the
     next opened version's start. Equal to applying the extracts one at a time.
     """
-    rows = _checked_batch(stage_customer_extracts(extracts), "extracted_at")
+    rows = _checked_batch(extracts, "extracted_at")
     ordered = Window.partitionBy("customer_id").orderBy("extracted_at")
     prev_geo = F.lag("geo_id").over(ordered)
     prev_chan = F.lag("acquisition_channel_id").over(ordered)
@@ -216,7 +224,7 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
     becomes visible when its write job commits. After a stop, the replay
     resumes after the last committed step. Returns the latest history.
     """
-    rows = stage_customer_extracts(extracts)
+    rows = extracts.select("customer_id", "extracted_at", *TRACKED)
     # Only the list of extract stamps reaches the driver; it grows with calendar time, not data.
     stamps = sorted(r[0] for r in rows.select("extracted_at").distinct().collect())
     stored = _committed_steps(spark, store_dir)

@@ -50,7 +50,7 @@ def stage_customers(raw_extracts: DataFrame) -> DataFrame:
     A NULL channel in that extract stays NULL. Two different rows for one
     customer in that extract make the job fail, since no rule can choose.
     """
-    rows = stage_customer_extracts(raw_extracts)
+    rows = raw_extracts.select(*CUSTOMER_COLUMNS).repartition("customer_id").distinct()
     by_customer = Window.partitionBy("customer_id")
     latest = rows.withColumn("_latest", F.max("extracted_at").over(by_customer)).filter(
         F.col("extracted_at") == F.col("_latest")
