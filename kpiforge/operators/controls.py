@@ -69,9 +69,14 @@ def reconcile_totals(
     A gap larger than ``tolerance`` fails, compared as exact decimals; so does
     a NULL total on exactly one side. Both sides are one-row aggregates.
     """
-    lt = left.agg(F.sum(measure).cast(MONEY).alias(left_name))
-    rt = right.agg(F.sum(measure).cast(MONEY).alias(right_name))
-    both = lt.crossJoin(rt).withColumn("difference", (F.col(left_name) - F.col(right_name)).cast(MONEY))
+    none = F.lit(None).cast(MONEY)
+    lt = left.agg(F.sum(measure).cast(MONEY).alias(left_name)).withColumn(right_name, none)
+    rt = right.agg(F.sum(measure).cast(MONEY).alias(right_name)).withColumn(left_name, none)
+    # Each side is one row holding its own total; stacking them and taking the
+    # maximum per column puts both totals on one row and keeps a NULL total NULL.
+    both = lt.unionByName(rt).agg(
+        F.max(left_name).alias(left_name), F.max(right_name).alias(right_name)
+    ).withColumn("difference", (F.col(left_name) - F.col(right_name)).cast(MONEY))
     tol = F.lit(tolerance).cast(MONEY)
     one_null = F.col(left_name).isNull() != F.col(right_name).isNull()
     return both.filter((F.abs(F.col("difference")) > tol) | one_null)

@@ -42,10 +42,22 @@ def attach_version_as_of(
 ) -> DataFrame:
     """Add the version whose half-open range covers ``time_col`` (a date or stamp).
 
-    A day counts from 00:00:00. The join is an equi-join on the customer with
-    a range condition on top, so it never compares versions of different
-    customers. Rows with no covering version keep NULL version columns.
+    A day counts from 00:00:00. The range join runs on the distinct
+    ``(key, time)`` pairs only: it is an equi-join on the customer with a
+    range condition on top, so it never compares versions of different
+    customers. Versions never overlap, so each pair matches at most one
+    version; the result is joined back to the rows on the pair, which spreads
+    a customer holding many rows over its distinct days. Rows with no
+    covering version keep NULL version columns.
     """
+    pairs = df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t")).distinct()
+    matched = _versions_at(pairs, history)
+    cond = [F.col(key).eqNullSafe(F.col("_k")), F.col(time_col).eqNullSafe(F.col("_t"))]
+    return df.join(matched, cond, "left").drop("_k", "_t")
+
+
+def _versions_at(pairs: DataFrame, history: DataFrame) -> DataFrame:
+    """For distinct ``(_k, _t)`` pairs, the version of customer ``_k`` covering time ``_t``."""
     h = history.select(
         F.col("customer_id").alias("_v_customer"),
         F.col("customer_sk").alias("customer_sk"),
@@ -54,13 +66,13 @@ def attach_version_as_of(
         F.col("valid_from").alias("version_valid_from"),
         F.col("valid_to").alias("_v_to"),
     )
-    at = F.col(time_col).cast("timestamp_ntz")
+    at = F.col("_t").cast("timestamp_ntz")
     cond = (
-        (F.col(key) == F.col("_v_customer"))
+        (F.col("_k") == F.col("_v_customer"))
         & (F.col("version_valid_from") <= at)
         & (F.col("_v_to").isNull() | (at < F.col("_v_to")))
     )
-    return df.join(h, cond, "left").drop("_v_customer", "_v_to")
+    return pairs.join(h, cond, "left").drop("_v_customer", "_v_to")
 
 
 def fct_orders(staged_orders: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

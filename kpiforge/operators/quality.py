@@ -47,6 +47,20 @@ def _rate(defects: Column, denominator: Column) -> Column:
     return F.round(ratio, 6).cast("double")
 
 
+def _stack(*parts: DataFrame) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _counts(df: DataFrame, **named: Column) -> DataFrame:
+    """One row per named count: ``(name, n)``, from a single aggregate pass over ``df``."""
+    agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in named.items()])
+    pairs = ", ".join(f"'{name}', `{name}`" for name in named)
+    return agg.selectExpr(f"stack({len(named)}, {pairs}) AS (name, n)")
+
+
 def defect_profile(
     raw_orders: DataFrame,
     staged_orders: DataFrame,
@@ -56,49 +70,63 @@ def defect_profile(
     staged_customers: DataFrame,
     claims: DataFrame,
 ) -> DataFrame:
-    """Count and rate of each known defect class, one row per defect."""
-    known = extracts.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    orders = staged_orders.join(known, "customer_id", "left").agg(
-        F.count(F.lit(1)).alias("staged"),
+    """Count and rate of each known defect class, one row per defect.
+
+    Each source is scanned once into named counts. Staged orders are first
+    reduced to one row per customer before they meet the extract customer
+    list, so a customer holding a large share of the lines adds one row to
+    that join. The counts are stacked and combined per defect; no row is
+    paired with any other.
+    """
+    per_customer = staged_orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("geo_id").isNull()).alias("missing_geo"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_customer"),
         F.count_if((F.col("quantity") == 0) | (F.col("unit_price") == 0)).alias("zero_qty_or_price"),
     )
-    raw_order_rows = raw_orders.agg(F.count(F.lit(1)).alias("raw_orders"))
-    order_ids = raw_orders.select(F.col("order_id").alias("_oid")).distinct()
-    claim_counts = claims.join(order_ids, F.col("order_id") == F.col("_oid"), "left").agg(
-        F.count(F.lit(1)).alias("claims"), F.count_if(F.col("_oid").isNull()).alias("orphan_claims")
+    known = extracts.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    orders = per_customer.join(known, "customer_id", "left").agg(
+        F.sum("lines").alias("staged"),
+        F.sum("missing_geo").alias("missing_geo"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("lines")).otherwise(0)).alias("unknown_customer"),
+        F.sum("zero_qty_or_price").alias("zero_qty_or_price"),
     )
-    customers = staged_customers.agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("acquisition_channel_id").isNull()).alias("missing_channel"),
+    order_counts = orders.selectExpr(
+        "stack(4, 'staged', staged, 'missing_geo', missing_geo, 'unknown_customer', unknown_customer, "
+        "'zero_qty_or_price', zero_qty_or_price) AS (name, n)"
     )
-    ev = raw_events.agg(F.count(F.lit(1)).alias("raw_events")).crossJoin(
-        staged_events.agg(F.count(F.lit(1)).alias("staged_events"))
+    order_ids = raw_orders.select(F.col("order_id").alias("_oid")).distinct()
+    claim_rows = claims.join(order_ids, F.col("order_id") == F.col("_oid"), "left")
+    counts = _stack(
+        order_counts,
+        _counts(raw_orders, raw_orders=F.lit(True)),
+        _counts(claim_rows, claims=F.lit(True), orphan_claims=F.col("_oid").isNull()),
+        _counts(staged_customers, customers=F.lit(True), missing_channel=F.col("acquisition_channel_id").isNull()),
+        _counts(raw_events, raw_events=F.lit(True)),
+        _counts(staged_events, staged_events=F.lit(True)),
     )
-    one = orders.crossJoin(raw_order_rows).crossJoin(claim_counts).crossJoin(customers).crossJoin(ev)
-    def row(defect: str, defects: Column, denominator: Column) -> Column:
-        return F.struct(
-            F.lit(defect).alias("defect"),
-            defects.cast("bigint").alias("defects"),
-            denominator.cast("bigint").alias("denominator"),
-        )
-
-    rows = F.array(
-        row("duplicate_order_rows", F.col("raw_orders") - F.col("staged"), F.col("staged")),
-        row("orders_missing_geo", F.col("missing_geo"), F.col("staged")),
-        row("orders_unknown_customer", F.col("unknown_customer"), F.col("staged")),
-        row("orders_zero_qty_or_price", F.col("zero_qty_or_price"), F.col("staged")),
-        row("orphan_claims", F.col("orphan_claims"), F.col("claims")),
-        row("customers_missing_channel", F.col("missing_channel"), F.col("customers")),
-        row("duplicate_event_rows", F.col("raw_events") - F.col("staged_events"), F.col("staged_events")),
+    # Each defect as (name, sign) terms for its count and its denominator.
+    rules = [
+        ("duplicate_order_rows", [("raw_orders", 1), ("staged", -1)], "staged"),
+        ("orders_missing_geo", [("missing_geo", 1)], "staged"),
+        ("orders_unknown_customer", [("unknown_customer", 1)], "staged"),
+        ("orders_zero_qty_or_price", [("zero_qty_or_price", 1)], "staged"),
+        ("orphan_claims", [("orphan_claims", 1)], "claims"),
+        ("customers_missing_channel", [("missing_channel", 1)], "customers"),
+        ("duplicate_event_rows", [("raw_events", 1), ("staged_events", -1)], "staged_events"),
+    ]
+    spark = counts.sparkSession
+    terms = spark.createDataFrame(
+        [(d, name, sign, 0) for d, parts, _ in rules for name, sign in parts]
+        + [(d, denom, 0, 1) for d, _, denom in rules],
+        "defect string, name string, sign int, is_denominator int",
     )
-    long = one.select(F.inline(rows))
-    return long.select(
-        "defect",
-        F.col("defects").cast("bigint").alias("defects"),
-        F.col("denominator").cast("bigint").alias("denominator"),
-        _rate(F.col("defects"), F.col("denominator")).alias("rate"),
+    joined = counts.join(F.broadcast(terms), "name")
+    per_defect = joined.groupBy("defect").agg(
+        F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("defects"),
+        F.sum(F.col("n") * F.col("is_denominator")).cast("bigint").alias("denominator"),
+    )
+    return per_defect.select(
+        "defect", "defects", "denominator", _rate(F.col("defects"), F.col("denominator")).alias("rate")
     )
 
 
@@ -137,19 +165,28 @@ def inject_defects(
 def population_summary(
     staged_orders: DataFrame, extracts: DataFrame, staged_events: DataFrame, claims: DataFrame
 ) -> DataFrame:
-    """One row: row counts, orders per customer, distinct members and attach rate."""
-    o = staged_orders.agg(
-        F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("_buyers")
-    )
-    c = extracts.agg(F.count_distinct("customer_id").alias("customers"))
-    e = staged_events.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(F.when(F.col("event_type") == "signup", F.col("customer_id"))).alias("subscribers"),
+    """One row: row counts, orders per customer, distinct members and attach rate.
+
+    Each table contributes its figures as named values from one aggregate
+    pass; the values are then folded into the single output row.
+    """
+    values = _stack(
+        staged_orders.agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("buyers"))
+        .selectExpr("stack(2, 'orders', orders, 'buyers', buyers) AS (name, n)"),
+        extracts.agg(F.count_distinct("customer_id").alias("n")).selectExpr("'customers' AS name", "n"),
+        staged_events.agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct(F.when(F.col("event_type") == "signup", F.col("customer_id"))).alias("subscribers"),
+        ).selectExpr("stack(2, 'events', events, 'subscribers', subscribers) AS (name, n)"),
+        claims.agg(F.count(F.lit(1)).alias("n")).selectExpr("'claims' AS name", "n"),
     )
-    cl = claims.agg(F.count(F.lit(1)).alias("claims"))
-    one = o.crossJoin(c).crossJoin(e).crossJoin(cl)
+
+    def value(name: str) -> Column:
+        return F.max(F.when(F.col("name") == name, F.col("n"))).cast("bigint").alias(name)
+
+    one = values.agg(*[value(n) for n in ["orders", "buyers", "customers", "events", "subscribers", "claims"]])
     per_customer = F.round(
-        F.try_divide(F.col("orders").cast("decimal(20,0)"), F.col("_buyers").cast("decimal(20,0)")), 4
+        F.try_divide(F.col("orders").cast("decimal(20,0)"), F.col("buyers").cast("decimal(20,0)")), 4
     ).cast("double")
     return one.select(
         "orders",
@@ -169,12 +206,15 @@ def late_parent_report(lines: DataFrame, extracts: DataFrame) -> DataFrame:
     customer before the join. Customers in no extract are counted apart.
     """
     first_seen = extracts.groupBy("customer_id").agg(F.min("extracted_at").alias("_first_seen"))
-    tagged = lines.join(first_seen, "customer_id", "left")
+    # Lines are first counted per customer and day, so a customer with many
+    # lines sends at most one row per day to the join.
+    per_day = lines.groupBy("customer_id", "order_date", "month_start").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = per_day.join(first_seen, "customer_id", "left")
     late = F.col("_first_seen") > F.col("order_date").cast("timestamp_ntz")
     per = tagged.groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(late).alias("late_parent_lines"),
-        F.count_if(F.col("_first_seen").isNull()).alias("unknown_customer_lines"),
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_parent_lines"),
+        F.sum(F.when(F.col("_first_seen").isNull(), F.col("_n")).otherwise(0)).alias("unknown_customer_lines"),
     )
     return per.withColumn("late_parent_pct", pct(F.col("late_parent_lines"), F.col("lines"), 2))
 

@@ -323,10 +323,15 @@ def revenue_by_customer_geo_at_order(spark: SparkSession, folder: str) -> DataFr
     from kpiforge.operators.facts import attach_version_as_of
     from kpiforge.operators.periods import money_sum
 
-    lines = attach_version_as_of(_lines(spark, folder), _history(spark, folder), "order_date")
-    return lines.groupBy("month_start", "version_geo_id").agg(
+    # Lines are summed per customer and day first; the as-of join then sees
+    # one row per customer and day instead of one per line.
+    per_day = _lines(spark, folder).groupBy("customer_id", "order_date", "month_start").agg(
         money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
+    tagged = attach_version_as_of(per_day, _history(spark, folder), "order_date")
+    return tagged.groupBy("month_start", "version_geo_id").agg(
+        money_sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    )
 
 
 def orders_with_customer_version_as_of(spark: SparkSession, folder: str) -> DataFrame:
