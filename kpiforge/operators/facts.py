@@ -174,3 +174,14 @@ FROM lines l LEFT JOIN history h
  AND (h.valid_to IS NULL OR CAST(l.order_date AS TIMESTAMP) < h.valid_to)
 GROUP BY 1, 2
 """
+
+REVENUE_BY_ACQUISITION_CHANNEL_AT_ORDER_SQL = f"""
+WITH {_q.STAGED_ORDERS}, {_q.LINES}, {_q.HISTORY}
+SELECT l.month_start, h.acquisition_channel_id AS version_channel_id,
+       CAST(sum(l.revenue) AS DECIMAL(18,2)) AS revenue, CAST(count(*) AS BIGINT) AS lines
+FROM lines l LEFT JOIN history h
+  ON h.customer_id = l.customer_id
+ AND h.valid_from <= CAST(l.order_date AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR CAST(l.order_date AS TIMESTAMP) < h.valid_to)
+GROUP BY 1, 2
+"""

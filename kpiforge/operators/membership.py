@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import sqltext as _q
@@ -373,3 +373,70 @@ WHERE active_subscribers_bom + new_subscribers - churned_subscribers <> active_s
 UNION ALL SELECT month_start, 'carry' FROM p WHERE active_subscribers_bom <> prev
 UNION ALL SELECT month_start, 'negative' FROM p WHERE active_subscribers_eom < 0
 """
+
+
+def arr_bridge(
+    staged_events: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Monthly ARR movement: opening, new, churned, other and closing ARR.
+
+    Every flow is twelve times the month's summed ``mrr_delta`` of exact
+    ``signup`` events (new), exact ``cancel`` events (churned, negative) and
+    any other type (other). Closing ARR is the running sum of all flows, so it
+    equals the subscription mart's ARR; opening ARR is the previous month's
+    closing, 0 in the first month. Every calendar month has a row.
+    """
+    events = staged_events.filter(F.col("event_date").between(F.lit(start), F.lit(end))).withColumn(
+        "month_start", month_start("event_date")
+    )
+    kind = F.col("event_type")
+    zero = F.lit(0).cast(MONEY)
+
+    def flow(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("mrr_delta")).otherwise(zero)).cast(MONEY)
+
+    monthly = events.groupBy("month_start").agg(
+        flow(kind == "signup").alias("new_mrr"),
+        flow(kind == "cancel").alias("churned_mrr"),
+        flow(~kind.isin("signup", "cancel") | kind.isNull()).alias("other_mrr"),
+    )
+    filled = fill_months(
+        monthly, start, end, {"new_mrr": "decimal(18,2)", "churned_mrr": "decimal(18,2)", "other_mrr": "decimal(18,2)"}
+    )
+    total = F.col("new_mrr") + F.col("churned_mrr") + F.col("other_mrr")
+    balances = running_balance(filled, {"_closing_mrr": total})
+    ordered = Window.orderBy("month_start")
+    twelve = F.lit(12)
+    return balances.select(
+        "month_start",
+        F.coalesce(F.lag(F.col("_closing_mrr") * twelve).over(ordered), zero).cast(MONEY).alias("opening_arr"),
+        (F.col("new_mrr") * twelve).cast(MONEY).alias("new_arr"),
+        (F.col("churned_mrr") * twelve).cast(MONEY).alias("churned_arr"),
+        (F.col("other_mrr") * twelve).cast(MONEY).alias("other_arr"),
+        (F.col("_closing_mrr") * twelve).cast(MONEY).alias("closing_arr"),
+    ).orderBy("month_start")
+
+
+ARR_BRIDGE_SQL = f"""
+WITH {_q.STAGED_EVENTS}, {_q.CAL_MONTHS},
+m AS (
+    SELECT CAST(date_trunc('month', event_date) AS DATE) AS month_start,
+           coalesce(sum(mrr_delta) FILTER (WHERE event_type = 'signup'), 0) AS n_mrr,
+           coalesce(sum(mrr_delta) FILTER (WHERE event_type = 'cancel'), 0) AS c_mrr,
+           coalesce(sum(mrr_delta) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('signup', 'cancel')), 0) AS o_mrr
+    FROM events WHERE event_date BETWEEN {_q.CAL_START} AND {_q.CAL_END}
+    GROUP BY 1
+),
+f AS (
+    SELECT months.month_start, coalesce(n_mrr, 0) AS n_mrr, coalesce(c_mrr, 0) AS c_mrr, coalesce(o_mrr, 0) AS o_mrr
+    FROM months LEFT JOIN m USING (month_start)
+),
+b AS (SELECT *, sum(n_mrr + c_mrr + o_mrr) OVER (ORDER BY month_start ROWS UNBOUNDED PRECEDING) AS closing FROM f)
+SELECT month_start,
+       CAST(coalesce(lag(closing) OVER (ORDER BY month_start), 0) * 12 AS DECIMAL(18,2)) AS opening_arr,
+       CAST(n_mrr * 12 AS DECIMAL(18,2)) AS new_arr,
+       CAST(c_mrr * 12 AS DECIMAL(18,2)) AS churned_arr,
+       CAST(o_mrr * 12 AS DECIMAL(18,2)) AS other_arr,
+       CAST(closing * 12 AS DECIMAL(18,2)) AS closing_arr
+FROM b ORDER BY month_start
+"""

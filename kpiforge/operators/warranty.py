@@ -152,3 +152,28 @@ SELECT rev.month_start, rev.revenue, CAST(coalesce(refunds, 0) AS DECIMAL(18,2))
        CAST(rev.revenue - coalesce(refunds, 0) AS DECIMAL(18,2)) AS net_revenue
 FROM rev LEFT JOIN rf USING (month_start) ORDER BY 1
 """
+
+
+def warranty_claim_lag(lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """Days from sale to claim, counted per claim type and lag.
+
+    The sale day of an order is the earliest order date among its staged
+    lines, reduced to one row per order before the join; claims whose order
+    has no staged line are left out. Shows whether claims fall inside the
+    window the cohort warranty rate assumes.
+    """
+    sold = lines.groupBy("order_id").agg(F.min("order_date").alias("_sold_on"))
+    lagged = claims.join(sold, "order_id").select(
+        "claim_type", F.datediff("claim_date", "_sold_on").cast("int").alias("lag_days")
+    )
+    return lagged.groupBy("claim_type", "lag_days").agg(F.count(F.lit(1)).alias("claims"))
+
+
+WARRANTY_CLAIM_LAG_SQL = f"""
+WITH {_q.STAGED_ORDERS},
+sold AS (SELECT order_id, min(order_date) AS sold_on FROM staged GROUP BY 1)
+SELECT c.claim_type, CAST(date_diff('day', s.sold_on, c.claim_date) AS INTEGER) AS lag_days,
+       CAST(count(*) AS BIGINT) AS claims
+FROM claims c JOIN sold s ON s.order_id = c.order_id
+GROUP BY 1, 2
+"""

@@ -334,6 +334,20 @@ def revenue_by_customer_geo_at_order(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def revenue_by_acquisition_channel_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the customer's acquisition channel in force at the order date."""
+    from kpiforge.operators.facts import attach_version_as_of
+    from kpiforge.operators.periods import money_sum
+
+    per_day = _lines(spark, folder).groupBy("customer_id", "order_date", "month_start").agg(
+        money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    tagged = attach_version_as_of(per_day, _history(spark, folder), "order_date")
+    return tagged.groupBy("month_start", "version_channel_id").agg(
+        money_sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    )
+
+
 def orders_with_customer_version_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged order with the customer version valid at its order date."""
     from kpiforge.operators.facts import attach_version_as_of
@@ -377,6 +391,13 @@ def net_revenue_after_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return net(marts.mart_revenue_summary(_orders(spark, folder)), _claims(spark, folder))
 
 
+def warranty_claim_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per claim type and number of days between sale and claim."""
+    from kpiforge.operators.warranty import warranty_claim_lag as lag
+
+    return lag(_orders(spark, folder), _claims(spark, folder))
+
+
 # --- membership --------------------------------------------------------------
 
 
@@ -425,6 +446,13 @@ def subscription_metrics_by_region(spark: SparkSession, folder: str) -> DataFram
     return by_region(spark, _events(spark, folder), first_geo, _src(spark, folder, "geo"))
 
 
+def arr_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ARR movement from opening to closing through new, churned and other flows."""
+    from kpiforge.operators.membership import arr_bridge as bridge
+
+    return bridge(_events(spark, folder))
+
+
 # --- quality -----------------------------------------------------------------
 
 

@@ -22,6 +22,7 @@ SQL = {
     "claims_fact_build": facts.CLAIMS_FACT_SQL,
     "orders_with_customer_version_as_of": facts.ORDERS_WITH_CUSTOMER_VERSION_AS_OF_SQL,
     "revenue_by_customer_geo_at_order": facts.REVENUE_BY_CUSTOMER_GEO_AT_ORDER_SQL,
+    "revenue_by_acquisition_channel_at_order": facts.REVENUE_BY_ACQUISITION_CHANNEL_AT_ORDER_SQL,
     "revenue_summary_mart": marts.REVENUE_SUMMARY_MART_SQL,
     "subscription_metrics_mart": marts.SUBSCRIPTION_METRICS_MART_SQL,
     "warranty_rate_mart": marts.WARRANTY_RATE_MART_SQL,
@@ -50,12 +51,14 @@ SQL = {
     "warranty_rate_by_product": warranty.WARRANTY_RATE_BY_PRODUCT_SQL,
     "claims_cost_summary": warranty.CLAIMS_COST_SUMMARY_SQL,
     "net_revenue_after_refunds": warranty.NET_REVENUE_AFTER_REFUNDS_SQL,
+    "warranty_claim_lag": warranty.WARRANTY_CLAIM_LAG_SQL,
     "churn_hazard_by_tenure": membership.CHURN_HAZARD_BY_TENURE_SQL,
     "churn_curve_fit": membership.CHURN_CURVE_FIT_SQL,
     "customers_from_orders": membership.CUSTOMERS_FROM_ORDERS_SQL,
     "attach_rate_by_cohort": membership.ATTACH_RATE_BY_COHORT_SQL,
     "membership_retention_cohorts": membership.MEMBERSHIP_RETENTION_COHORTS_SQL,
     "subscription_metrics_by_region": membership.SUBSCRIPTION_METRICS_BY_REGION_SQL,
+    "arr_bridge": membership.ARR_BRIDGE_SQL,
     "defect_profile": quality.DEFECT_PROFILE_SQL,
     "defect_injection": quality.DEFECT_INJECTION_SQL,
     "population_summary": quality.POPULATION_SUMMARY_SQL,
@@ -82,6 +85,7 @@ READS_HISTORY = {
     "subscription_events_fact_build",
     "orders_with_customer_version_as_of",
     "revenue_by_customer_geo_at_order",
+    "revenue_by_acquisition_channel_at_order",
     "subscription_metrics_by_region",
     "defect_profile",
     "incremental_orders_fact_refresh",
