@@ -35,15 +35,6 @@ def source_stream(spark: SparkSession, folder: str, name: str, files_per_trigger
     return reader.parquet(folder)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -62,34 +53,37 @@ def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
 # --- landing -------------------------------------------------------------------------
 
 
-def _land_batch(table_path: str) -> Callable[[DataFrame, int], None]:
-    def land(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = batch.groupBy(*ORDER_BUSINESS_COLUMNS).agg(F.min("ingested_at").alias("first_ingested_at"))
-        lines = lines.withColumn("order_month", month_start("order_date"))
-        landed = _read_or_none(spark, table_path)
-        if landed is not None:
-            prior = landed.filter(F.col(EPOCH) < epoch_id).select(*ORDER_BUSINESS_COLUMNS, "order_month")
-            months = lines.select("order_month").distinct()
-            prior = prior.join(months, "order_month", "left_semi")
-            cond = [lines["order_month"] == prior["order_month"]] + [
-                lines[c].eqNullSafe(prior[c]) for c in ORDER_BUSINESS_COLUMNS
-            ]
-            lines = lines.join(prior, cond, "left_anti")
-        _overwrite_partitions(lines.withColumn(EPOCH, F.lit(epoch_id)), table_path, ["order_month", EPOCH])
+def _append_first_arrivals(table_path: str) -> Callable[[DataFrame, int], None]:
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        # A line is new when this micro-batch is the first one that touched it:
+        # its first and last arrival are both this batch's timestamp.
+        new = batch.filter(F.col("_first_arrival") == F.col("_last_arrival")).select(
+            *ORDER_BUSINESS_COLUMNS, "first_ingested_at", month_start("order_date").alias("order_month")
+        )
+        _overwrite_partitions(new.withColumn(EPOCH, F.lit(epoch_id)), table_path, ["order_month", EPOCH])
 
-    return land
+    return append
 
 
 def land_orders(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land streamed order lines into a staged table, each distinct line once.
 
-    Each micro-batch collapses its own copies (keeping the earliest stamp)
-    and drops lines already landed by earlier batches; the lookup is limited
-    to the order months the batch touches, which are storage partitions of
-    the landed table. Copies arriving in order of landing keep the first stamp.
+    A streaming aggregation keyed by the ten business columns keeps, in the
+    query's state store, the earliest landing stamp of each line and the
+    first and last micro-batch that touched it. Each micro-batch appends only
+    the lines it saw first, with the earliest stamp among their copies in
+    that batch; copies arriving later change nothing. The state lookup costs
+    the size of the batch, never of the landed table, and a replayed batch
+    rewrites only its own epoch partition.
     """
-    return _run(stream.writeStream.foreachBatch(_land_batch(table_path)), checkpoint, available_now)
+    arrived = stream.withColumn("_arrival", F.current_timestamp())
+    lines = arrived.groupBy(*ORDER_BUSINESS_COLUMNS).agg(
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.min("_arrival").alias("_first_arrival"),
+        F.max("_arrival").alias("_last_arrival"),
+    )
+    writer = lines.writeStream.outputMode("update").foreachBatch(_append_first_arrivals(table_path))
+    return _run(writer, checkpoint, available_now)
 
 
 def landed_orders(spark: SparkSession, table_path: str) -> DataFrame:
