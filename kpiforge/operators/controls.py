@@ -190,15 +190,19 @@ def _failures(control: Control, tables: dict[str, DataFrame]) -> DataFrame:
         v = check_unique(df, control.column)
         return v.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failures"))
     if control.kind == "relationship":
-        v = check_relationship(df, control.column, tables[control.parent], control.parent_field)
-    elif control.kind == "accepted_values":
+        # Count child rows per key first, so the anti join sees one row per
+        # distinct key however many rows a hot key holds.
+        per_key = df.filter(F.col(control.column).isNotNull()).groupBy(control.column).agg(
+            F.count(F.lit(1)).alias("_rows")
+        )
+        orphans = check_relationship(per_key, control.column, tables[control.parent], control.parent_field)
+        return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures"))
+    if control.kind == "accepted_values":
         v = check_accepted_values(df, control.column, control.values)
         return v.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failures"))
-    elif control.kind == "custom":
-        v = control.violations
-    else:
-        raise ValueError(control.kind)
-    return v.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    if control.kind == "custom":
+        return control.violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    raise ValueError(control.kind)
 
 
 REPORT_SCHEMA = "control_name string, table_name string, column_name string, severity string, failures bigint, status string"
