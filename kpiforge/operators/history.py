@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import sqltext as _q
+from kpiforge.operators import scd2
 from kpiforge.operators.staging import stage_customer_extracts
 
 TRACKED = ["geo_id", "acquisition_channel_id"]
@@ -46,130 +47,33 @@ class HistoryError(ValueError):
 
 def surrogate_key(customer_id: Column, valid_from: Column) -> Column:
     """Stable version key: md5 of the natural key and the version start."""
-    return F.md5(
-        F.concat_ws("|", customer_id.cast("string"), F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    )
-
-
-def _finish(df: DataFrame) -> DataFrame:
-    return df.select(
-        surrogate_key(F.col("customer_id"), F.col("valid_from")).alias("customer_sk"),
-        "customer_id",
-        "geo_id",
-        "acquisition_channel_id",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    return scd2.version_key(customer_id, valid_from)
 
 
 def _changed(a_geo: Column, a_chan: Column, b_geo: Column, b_chan: Column) -> Column:
-    return ~(a_geo.eqNullSafe(b_geo) & a_chan.eqNullSafe(b_chan))
+    return scd2.changed([a_geo, a_chan], [b_geo, b_chan])
 
 
 def _checked_batch(rows: DataFrame, stamp_col: str | None = None) -> DataFrame:
-    """Distinct batch rows; two different rows for one customer and stamp fail the job."""
-    keys = ["customer_id"] + ([stamp_col] if stamp_col else [])
-    cols = keys + TRACKED
-    # Hash-partitioning by customer once serves the distinct, the conflict
-    # window and every later per-customer window or join: one shuffle in all.
-    # A customer has at most one row per extract, so no partition can be hot.
-    distinct = rows.select(*cols).repartition("customer_id").distinct()
-    per_key = Window.partitionBy(*keys)
-    conflict = F.raise_error(
-        F.concat(F.lit("conflicting extract rows for customer "), F.col("customer_id").cast("string"))
-    )
-    null_key = F.raise_error(F.lit("extract row without customer_id"))
-    # The checks ride on geo_id so that customer_id stays the very column the
-    # rows are partitioned by, and later windows and joins reuse that layout.
-    checked_geo = (
-        F.when(F.col("customer_id").isNull(), null_key.cast("bigint"))
-        .when(F.col("_n") > 1, conflict.cast("bigint"))
-        .otherwise(F.col("geo_id"))
-    )
-    return distinct.withColumn("_n", F.count(F.lit(1)).over(per_key)).select(
-        "customer_id",
-        *([stamp_col] if stamp_col else []),
-        checked_geo.alias("geo_id"),
-        "acquisition_channel_id",
-    )
+    """Distinct extract rows; two different rows for one customer and stamp fail the job."""
+    return scd2.checked_rows(rows, "customer_id", TRACKED, stamp_col)
 
 
 def history_from_extracts(extracts: DataFrame) -> DataFrame:
     """Whole type-2 history from all extracts, in one pass per customer.
 
-    Rows are partitioned by customer and ordered by stamp. A row opens a
-    version when it is the customer's first or differs from the row before
-    it, which is exactly the open version at that point. ``valid_to`` is the
-    next opened version's start. Equal to applying the extracts one at a time.
+    Equal to applying the extracts one at a time (see :mod:`kpiforge.operators.scd2`).
     """
-    rows = _checked_batch(extracts, "extracted_at")
-    ordered = Window.partitionBy("customer_id").orderBy("extracted_at")
-    prev_geo = F.lag("geo_id").over(ordered)
-    prev_chan = F.lag("acquisition_channel_id").over(ordered)
-    first = F.row_number().over(ordered) == 1
-    opens = rows.withColumn(
-        "_opens", first | _changed(F.col("geo_id"), F.col("acquisition_channel_id"), prev_geo, prev_chan)
-    ).filter("_opens")
-    versions = opens.select(
-        "customer_id",
-        "geo_id",
-        "acquisition_channel_id",
-        F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(ordered).alias("valid_to"),
-    )
-    return _finish(versions)
+    return scd2.history_from_snapshots(extracts, "customer_id", TRACKED, "extracted_at", "customer_sk")
 
 
 def merge_extract(history: DataFrame | None, batch: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Apply one extract, stamped ``as_of``, to a history; ``None`` is the first load.
 
-    Only open versions meet the batch, in one full outer join on the customer:
-    new customers open a version, changed ones close theirs at ``as_of`` and
-    open a new one, unchanged and absent customers keep theirs. Closed
-    versions pass through untouched. The caller guarantees ``as_of`` is later
-    than every version start (see :func:`apply_extract`).
+    The caller guarantees ``as_of`` is later than every version start (see
+    :func:`apply_extract`).
     """
-    b = _checked_batch(batch).select(
-        "customer_id", F.col("geo_id").alias("b_geo"), F.col("acquisition_channel_id").alias("b_chan")
-    )
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    opened = b.select(
-        "customer_id",
-        F.col("b_geo").alias("geo_id"),
-        F.col("b_chan").alias("acquisition_channel_id"),
-        stamp.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    if history is None:
-        return _finish(opened)
-
-    base = history.select("customer_id", "geo_id", "acquisition_channel_id", "valid_from", "valid_to")
-    closed = base.filter(F.col("valid_to").isNotNull())
-    open_now = base.filter(F.col("valid_to").isNull())
-    # A marker column tells a batch row apart from a batch row whose values are all NULL.
-    met = open_now.join(b.withColumn("_in_batch", F.lit(True)), "customer_id", "full_outer")
-    has_open = F.col("valid_from").isNotNull()
-    in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
-    change = in_batch & has_open & _changed(
-        F.col("geo_id"), F.col("acquisition_channel_id"), F.col("b_geo"), F.col("b_chan")
-    )
-    new = in_batch & ~has_open
-    kept_open = met.filter(has_open).select(
-        "customer_id",
-        "geo_id",
-        "acquisition_channel_id",
-        "valid_from",
-        F.when(change, stamp).otherwise(F.lit(None).cast("timestamp_ntz")).alias("valid_to"),
-    )
-    reopened = met.filter(change | new).select(
-        "customer_id",
-        F.col("b_geo").alias("geo_id"),
-        F.col("b_chan").alias("acquisition_channel_id"),
-        stamp.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    return _finish(closed.unionByName(kept_open).unionByName(reopened))
+    return scd2.merge_snapshot(history, batch, "customer_id", TRACKED, as_of, "customer_sk")
 
 
 def apply_extract(history: DataFrame | None, batch: DataFrame, as_of: dt.datetime) -> DataFrame:

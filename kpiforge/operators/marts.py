@@ -166,12 +166,17 @@ def mart_warranty_rate(
     return warranty_rate(monthly_lines(staged_orders, start, end), claims)
 
 
-def headline_kpis(revenue_mart: DataFrame, subscription_mart: DataFrame) -> DataFrame:
-    """One row of dashboard counters as of the latest month with sales.
+def headline_kpis(
+    revenue_mart: DataFrame, subscription_mart: DataFrame, as_of: dt.date | None = None
+) -> DataFrame:
+    """One row of dashboard counters as of a month: by default the latest month with sales.
 
+    With ``as_of``, the month is the latest month with sales on or before it.
     Revenue and margin to date sum the revenue mart up to that month; ARR,
     active members and churn are the subscription mart's values in it.
     """
+    if as_of is not None:
+        revenue_mart = revenue_mart.filter(F.col("month_start") <= F.trunc(F.lit(as_of), "month"))
     totals = revenue_mart.agg(
         F.max("month_start").alias("as_of_month"),
         F.sum("revenue").cast(MONEY).alias("revenue_to_date"),

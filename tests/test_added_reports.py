@@ -25,3 +25,19 @@ def test_claim_lags_cover_every_claim_with_a_known_order(spark, small):
     orphans = jobs.claims_order_relationship_check(spark, small).count()
     claims = jobs.claims_fact_build(spark, small).count()
     assert sum(r.claims for r in lag) == claims - orphans
+
+
+def test_headline_counters_as_of_an_earlier_month(spark, small):
+    import datetime as dt
+
+    from kpiforge.operators.marts import headline_kpis, mart_revenue_summary, mart_subscription_metrics
+
+    staged = jobs.staged_orders(spark, small)
+    rev = mart_revenue_summary(staged)
+    subs = mart_subscription_metrics(spark, jobs.staged_subscription_events(spark, small))
+    row = headline_kpis(rev, subs, dt.date(2024, 6, 15)).first()
+    months = [r for r in rev.collect() if r.month_start <= dt.date(2024, 6, 1)]
+    assert row.as_of_month == max(r.month_start for r in months)
+    assert row.revenue_to_date == sum(r.revenue for r in months)
+    sub = {r.month_start: r for r in subs.collect()}[row.as_of_month]
+    assert (row.arr, row.active_members) == (sub.arr, sub.active_subscribers_eom)
