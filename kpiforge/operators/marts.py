@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, fiscal_period, month_start
 from kpiforge.functions.money import MONEY, pct
-from kpiforge.operators.dimensions import calendar_months
 from kpiforge.operators.facts import order_lines_in_calendar
 from kpiforge.operators.periods import (
     churn_rate,
@@ -27,6 +26,7 @@ from kpiforge.operators.periods import (
     running_balance,
 )
 
+
 def revenue_measures() -> dict:
     """Revenue, COGS and units: sums of per-line cent-rounded money and of quantity."""
     return {
