@@ -48,3 +48,20 @@ def test_mart_window_runs_after_the_monthly_rollup(spark, small):
     window_at = live.index("Window")
     agg_at = live.index("HashAggregate")
     assert window_at < agg_at  # printed top-down: the window sits above the aggregate
+
+
+def test_history_rebuild_shuffles_extracts_once(spark, small):
+    from kpiforge.operators.history import history_from_extracts
+    from kpiforge.sources.tables import read_source
+
+    plan = plan_of(history_from_extracts(read_source(spark, small, "customer_extracts")))
+    assert plan.count("Exchange") == 1
+
+
+def test_member_spans_join_sees_aggregated_rows_only(spark, small):
+    from kpiforge.operators.membership import member_spans
+
+    plan = plan_of(member_spans(jobs.staged_subscription_events(spark, small)))
+    # Every join input is an aggregate (per member, or per member and day).
+    assert "Window" not in plan
+    assert plan.count("HashAggregate") >= 4
