@@ -16,6 +16,7 @@ from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from kpiforge.functions.money import line_amount
 from kpiforge.operators.history import earliest_versions
+from kpiforge.operators.joins import join_salting_hot_keys
 
 
 def attach_date_key(
@@ -25,16 +26,18 @@ def attach_date_key(
     return df.withColumn("date_id", date_key(F.col(date_col), start, end))
 
 
-def attach_earliest_version(df: DataFrame, history: DataFrame, key: str = "customer_id") -> DataFrame:
+def attach_earliest_version(
+    df: DataFrame, history: DataFrame, key: str = "customer_id", probe: DataFrame | None = None
+) -> DataFrame:
     """Add ``customer_sk`` of each customer's first version; unknown customers get NULL.
 
-    The history is reduced to one row per customer before the left join. A
-    customer holding a large share of the fact rows is a skewed join key;
-    adaptive execution splits such partitions, and broadcasts the reduced
-    side when it turns out small at run time.
+    The history is reduced to one row per customer before the left join, so
+    no fact row can be multiplied. Customers holding a large share of the
+    fact rows are found on ``probe`` (default: the fact) and their rows are
+    spread over many join tasks (:func:`join_salting_hot_keys`).
     """
     first = earliest_versions(history).withColumnRenamed("customer_id", key)
-    return df.join(first, key, "left")
+    return join_salting_hot_keys(df, first, key, "left", probe=probe)
 
 
 def attach_version_as_of(
@@ -75,15 +78,18 @@ def _versions_at(pairs: DataFrame, history: DataFrame) -> DataFrame:
     return pairs.join(h, cond, "left").drop("_v_customer", "_v_to")
 
 
-def fct_orders(staged_orders: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def fct_orders(
+    staged_orders: DataFrame, history: DataFrame, keep: tuple[str, ...] = (), probe: DataFrame | None = None
+) -> DataFrame:
     """Order fact: calendar key, earliest customer version and per-line money.
 
     ``revenue = round(quantity * unit_price, 2)`` and
     ``cogs = round(quantity * unit_cost, 2)``; the price is already net of
     discount, so ``discount_amount`` is carried along and never subtracted.
-    Columns named in ``keep`` (such as a storage partition) ride along last.
+    Columns named in ``keep`` (such as a storage partition) ride along last;
+    ``probe`` is where hot customers are counted (see :func:`attach_earliest_version`).
     """
-    with_keys = attach_earliest_version(attach_date_key(staged_orders, "order_date"), history)
+    with_keys = attach_earliest_version(attach_date_key(staged_orders, "order_date"), history, probe=probe)
     return with_keys.select(
         "order_id",
         "date_id",
@@ -101,9 +107,11 @@ def fct_orders(staged_orders: DataFrame, history: DataFrame, keep: tuple[str, ..
     )
 
 
-def fct_subscription_events(staged_events: DataFrame, history: DataFrame) -> DataFrame:
+def fct_subscription_events(
+    staged_events: DataFrame, history: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """Subscription fact: calendar key and the member's earliest version key."""
-    with_keys = attach_earliest_version(attach_date_key(staged_events, "event_date"), history)
+    with_keys = attach_earliest_version(attach_date_key(staged_events, "event_date"), history, probe=probe)
     return with_keys.select("event_id", "date_id", "customer_sk", "event_type", "plan_price", "mrr_delta")
 
 

@@ -61,7 +61,9 @@ def build_agreement(raw_orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
 FACT_PARTITIONS = ("order_month", "load_batch")
 
 
-def write_fact_batch(lines: DataFrame, history: DataFrame, path: str, batch: str) -> None:
+def write_fact_batch(
+    lines: DataFrame, history: DataFrame, path: str, batch: str, probe: DataFrame | None = None
+) -> None:
     """Write the order fact of staged ``lines`` as load batch ``batch`` of the table at ``path``.
 
     The table is partitioned by order month and load batch. Writing replaces
@@ -69,7 +71,7 @@ def write_fact_batch(lines: DataFrame, history: DataFrame, path: str, batch: str
     months are never rewritten and repeating a batch leaves the same table.
     """
     tagged = lines.withColumns({"order_month": month_start("order_date"), "load_batch": F.lit(batch)})
-    fact = fct_orders(tagged, history, keep=FACT_PARTITIONS)
+    fact = fct_orders(tagged, history, keep=FACT_PARTITIONS, probe=probe)
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,7 +84,7 @@ def build_orders_fact(raw_orders: DataFrame, history: DataFrame, path: str, land
                       batch: str = "initial") -> None:
     """Store the order fact over lines whose first copy landed before ``landed_before``."""
     lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") < F.lit(landed_before))
-    write_fact_batch(lines, history, path, batch)
+    write_fact_batch(lines, history, path, batch, probe=raw_orders)
 
 
 def refresh_orders_fact(
@@ -98,7 +100,7 @@ def refresh_orders_fact(
     was stored.
     """
     lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") >= F.lit(landed_since))
-    write_fact_batch(lines, history, path, batch)
+    write_fact_batch(lines, history, path, batch, probe=raw_orders)
     written = spark.read.parquet(path).filter(F.col("load_batch") == F.lit(batch))
     return (
         written.groupBy(F.col("order_month").alias("month_start"))
