@@ -1,6 +1,6 @@
-"""SQL text shared by the reference queries that restate each report in plain SQL.
+"""SQL text shared by the plain-SQL restatements of each report in plain SQL.
 
-The reference queries run in DuckDB over the raw tables registered as views
+The restatements run in DuckDB over the raw tables registered as views
 under their own names. Percentages there are rounded with integer arithmetic
 on cents, so that half-way cases round away from zero exactly as the
 decimal arithmetic of the Spark jobs does.

@@ -134,7 +134,7 @@ def order_lines_in_calendar(
     )
 
 
-# Reference queries restating the facts in plain SQL over the raw tables.
+# Plain-SQL restatements of the facts over the raw tables.
 _DATE_ID = (
     "CASE WHEN {d} BETWEEN " + _q.CAL_START + " AND " + _q.CAL_END
     + " THEN CAST(strftime({d}, '%Y%m%d') AS INTEGER) END"

@@ -255,7 +255,7 @@ def history_violations(history: DataFrame) -> DataFrame:
     return overlap.unionByName(inverted).unionByName(open_versions).unionByName(duplicate_sk).unionByName(gap).distinct()
 
 
-# Reference queries restating the history in plain SQL over the raw tables.
+# Plain-SQL restatements of the history over the raw tables.
 CUSTOMER_HISTORY_SQL = f"""
 WITH {_q.HISTORY}
 SELECT customer_sk, customer_id, geo_id, acquisition_channel_id, valid_from, valid_to,

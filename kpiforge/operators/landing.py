@@ -114,7 +114,7 @@ def read_orders_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(*FACT_PARTITIONS)
 
 
-# Reference queries restating the landing-time reports in plain SQL over the raw tables.
+# Plain-SQL restatements of the landing-time reports over the raw tables.
 MONTH_CLOSE_RESTATEMENTS_SQL = f"""
 WITH {_q.LANDED},
 l AS (

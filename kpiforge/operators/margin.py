@@ -162,7 +162,7 @@ def cogs_variance_vs_standard(lines: DataFrame, products: DataFrame) -> DataFram
     )
 
 
-# Reference queries restating the slices in plain SQL over the raw tables.
+# Plain-SQL restatements of the slices over the raw tables.
 _SUMS = "CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(cogs) AS DECIMAL(18,2)) AS cogs"
 _MARGIN = _q.money_pct("revenue - cogs", "revenue", 2)
 

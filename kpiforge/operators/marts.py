@@ -202,7 +202,7 @@ def headline_kpis(
     )
 
 
-# Reference queries restating the marts in plain SQL over the raw tables.
+# Plain-SQL restatements of the marts over the raw tables.
 
 REVENUE_SUMMARY_MART_SQL = f"""
 WITH {_q.STAGED_ORDERS}, {_q.LINES},

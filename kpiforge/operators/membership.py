@@ -252,7 +252,7 @@ def roll_forward_violations(mart: DataFrame) -> DataFrame:
     return checked.select("month_start", F.explode("_rules").alias("rule")).filter(F.col("rule").isNotNull())
 
 
-# Reference queries restating the membership analytics in plain SQL over the raw tables.
+# Plain-SQL restatements of the membership analytics over the raw tables.
 CHURN_HAZARD_BY_TENURE_SQL = f"""
 WITH {_q.STAGED_EVENTS}, {_q.SPANS},
 p AS (

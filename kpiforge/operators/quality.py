@@ -219,7 +219,7 @@ def late_parent_report(lines: DataFrame, extracts: DataFrame) -> DataFrame:
     return per.withColumn("late_parent_pct", pct(F.col("late_parent_lines"), F.col("lines"), 2))
 
 
-# Reference queries restating the population and quality reports in plain SQL over the raw tables.
+# Plain-SQL restatements of the population and quality reports over the raw tables.
 _STAGED_CUSTOMERS = """cust AS (
     SELECT * FROM (
         SELECT *, max(extracted_at) OVER (PARTITION BY customer_id) AS latest

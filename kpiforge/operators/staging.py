@@ -100,7 +100,7 @@ STAGERS = {
 }
 
 
-# Reference queries restating staging in plain SQL over the raw tables.
+# Plain-SQL restatements of staging over the raw tables.
 STAGED_ORDERS_SQL = """
 SELECT DISTINCT order_id, customer_id, product_id, order_date, geo_id, channel_id,
        quantity, unit_price, unit_cost, discount_amount

@@ -105,7 +105,7 @@ def net_revenue_after_refunds(revenue_mart: DataFrame, claims: DataFrame) -> Dat
     ).orderBy("month_start")
 
 
-# Reference queries restating the claims analytics in plain SQL over the raw tables.
+# Plain-SQL restatements of the claims analytics over the raw tables.
 COHORT_WARRANTY_RATE_SQL = f"""
 WITH {_q.STAGED_ORDERS}, {_q.LINES},
 u AS (SELECT month_start, CAST(sum(quantity) AS BIGINT) AS units_sold FROM lines GROUP BY 1),

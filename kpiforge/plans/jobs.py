@@ -644,7 +644,7 @@ def kpi_build(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder, new_work_dir(spark, "kpi_build"))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- SQL restatements -------------------------------------------------------------
 # Plain-SQL restatements of the controls and stream results over the raw tables.
 
 ORDERS_UNIQUE_CHECK_SQL = f"""
