@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans at every shuffle: it merges small partitions,
@@ -16,11 +18,28 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
+# Bytes of shuffled data per partition the partition count is sized for.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, floor: int = 8) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``.
+
+    Sized so that a shuffle of the whole input lands near ``target_bytes``
+    per partition; adaptive execution then merges partitions of the smaller
+    shuffles that follow aggregation.
+    """
+    return max(floor, math.ceil(input_bytes / target_bytes))
+
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a running session."""
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF`, and size shuffles when the input size is known."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+    if input_bytes is not None:
+        n = str(shuffle_partitions_for(input_bytes))
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     return spark
 
 
