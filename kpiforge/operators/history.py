@@ -121,48 +121,70 @@ def _committed_steps(spark: SparkSession, store_dir: str) -> DataFrame | None:
 def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) -> DataFrame:
     """Apply every extract in stamp order, storing each history version.
 
-    Each step appends the full new history as partition ``step=n`` of the
-    parquet table at ``store_dir``, with ``applied_at`` set to the extract's
-    stamp, and the next step reads that stored version back, so lineage never
-    grows and a lost executor recomputes at most one step. A partition only
-    becomes visible when its write job commits. After a stop, the replay
-    resumes after the last committed step. Returns the latest history.
+    The store at ``store_dir`` is one parquet table partitioned by ``step``
+    and ``state``. Step ``n`` holds the versions that applying extract ``n``
+    closed (``state=closed``) and every version open after it
+    (``state=open``); ``applied_at`` records the extract stamp. History
+    version ``n`` is therefore the closed rows of steps up to ``n`` plus the
+    open rows of step ``n``. Each step reads only the open rows of the step
+    before, so its work grows with the number of customers, not with the
+    length of their history, and lineage never grows across steps. A step
+    becomes visible only when its single write job commits; after a stop the
+    replay resumes after the last committed step. Returns the latest history.
     """
     rows = extracts.select("customer_id", "extracted_at", *TRACKED)
     # Only the list of extract stamps reaches the driver; it grows with calendar time, not data.
     stamps = sorted(r[0] for r in rows.select("extracted_at").distinct().collect())
     stored = _committed_steps(spark, store_dir)
-    history = None
+    open_now = None
     step = 0
     applied_at = None
     if stored is not None:
         last = stored.agg(F.max("step").alias("step")).first()["step"]
         if last is not None:
             step = last
-            history = stored.filter(F.col("step") == last)
-            applied_at = history.select(F.max("applied_at")).first()[0]
-            history = history.select(*HISTORY_COLUMNS)
+            applied_at = stored.filter(F.col("step") == last).agg(F.max("applied_at")).first()[0]
+            open_now = _open_versions(spark, store_dir, step)
     for stamp in stamps:
         if applied_at is not None and stamp <= applied_at:
             continue
         batch = rows.filter(F.col("extracted_at") == F.lit(stamp))
         # Stamps are applied in ascending order after the last stored one, so
         # each batch is later than every version start and merges directly.
-        merged = merge_extract(history, batch, stamp)
+        merged = merge_extract(open_now, batch, stamp)
         step += 1
         (
             merged.withColumn("applied_at", F.lit(stamp).cast("timestamp_ntz"))
             .withColumn("step", F.lit(step))
-            .write.mode("append")
-            .partitionBy("step")
+            .withColumn("state", F.when(F.col("is_current"), F.lit("open")).otherwise(F.lit("closed")))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("step", "state")
             .parquet(store_dir)
         )
-        history = spark.read.parquet(f"{store_dir}/step={step}").select(*HISTORY_COLUMNS)
+        open_now = _open_versions(spark, store_dir, step)
         applied_at = stamp
-    if history is None:
+    if step == 0:
         schema = "customer_sk string, customer_id bigint, geo_id bigint, acquisition_channel_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
         return spark.createDataFrame([], schema)
-    return history
+    return stored_history(spark, store_dir, step)
+
+
+def _open_versions(spark: SparkSession, store_dir: str, step: int) -> DataFrame:
+    """The versions open after ``step``, read from the store."""
+    return (
+        spark.read.parquet(store_dir)
+        .filter((F.col("step") == step) & (F.col("state") == "open"))
+        .select(*HISTORY_COLUMNS)
+    )
+
+
+def stored_history(spark: SparkSession, store_dir: str, step: int) -> DataFrame:
+    """History version ``step``: versions closed up to it plus those open after it."""
+    store = spark.read.parquet(store_dir)
+    closed = store.filter((F.col("step") <= step) & (F.col("state") == "closed"))
+    current = store.filter((F.col("step") == step) & (F.col("state") == "open"))
+    return closed.unionByName(current).select(*HISTORY_COLUMNS)
 
 
 def earliest_versions(history: DataFrame) -> DataFrame:
