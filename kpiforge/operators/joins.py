@@ -22,18 +22,19 @@ HOT_KEY_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Non-NULL keys holding at least ``share`` of the rows of ``df``.
+    """Keys that may hold at least ``share`` of the rows of ``df``: a bounded superset.
 
-    Counting is a partial aggregate over one column; only the hot keys, at
-    most ``1 / share`` values, reach the driver.
+    One pass of Spark's frequent-items sketch: every key at or above the
+    share is returned, plus possibly a few below it, and never more than
+    ``1 / share`` keys. Nothing is shuffled; each task keeps a bounded
+    counter map and only the merged sketch reaches the driver. A key below
+    the share that slips in is merely salted, which changes no result.
     """
     if not 0 < share <= 1:
         raise ValueError("share must lie in (0, 1]")
-    counts = df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(key).count()
-    threshold = max(1, int(total * share))
-    hot = counts.filter(F.col("_n") >= threshold).select(key).limit(int(1 / share) + 1).collect()
-    return [r[0] for r in hot]
+    support = max(share, 1e-4)
+    found = df.select(key).stat.freqItems([key], support).first()[0]
+    return [k for k in found if k is not None]
 
 
 def join_salting_hot_keys(

@@ -7,11 +7,13 @@ from oracle import normalised
 from kpiforge.operators.joins import hot_keys, join_salting_hot_keys
 
 
-def test_hot_keys_are_the_heavy_ones(spark):
-    # Made-up fact: key 1 holds half the rows, the rest are spread thin.
-    fact = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 502)] + [(None, 0)] * 5,
-                                 "k long, v long")
-    assert hot_keys(fact, "k", share=0.1) == [1]
+def test_hot_keys_find_every_heavy_key_and_stay_bounded(spark):
+    # Made-up fact: key 1 holds half the rows, key 2 a fifth, the rest are spread thin.
+    rows = [(1, i) for i in range(500)] + [(2, i) for i in range(200)] + [(k, k) for k in range(3, 303)]
+    fact = spark.createDataFrame(rows + [(None, 0)] * 5, "k long, v long")
+    hot = hot_keys(fact, "k", share=0.1)
+    assert {1, 2} <= set(hot)
+    assert len(hot) <= 10 and None not in hot
 
 
 def test_salted_join_equals_plain_join(spark):
