@@ -3,8 +3,9 @@
 Each check returns the violating rows; no rows is a pass. Severity ``error``
 blocks publishing, ``warn`` is reported only. :func:`run_controls` evaluates
 many controls together: the row rules of one table (not-null and predicate
-checks) are fused into a single aggregate pass over it, and only the small
-report comes back.
+checks) are fused into a single aggregate pass over it, the independent
+control jobs run side by side, and only one failure count per control comes
+back.
 """
 
 from __future__ import annotations
@@ -208,50 +209,49 @@ def _failures(control: Control, tables: dict[str, DataFrame]) -> DataFrame:
 REPORT_SCHEMA = "control_name string, table_name string, column_name string, severity string, failures bigint, status string"
 
 
-def run_controls(spark: SparkSession, tables: dict[str, DataFrame], controls: Sequence[Control]) -> DataFrame:
+def run_controls(
+    spark: SparkSession, tables: dict[str, DataFrame], controls: Sequence[Control], workers: int = 8
+) -> DataFrame:
     """Evaluate ``controls`` over named ``tables``; one report row per control.
 
-    ``status`` is ``pass`` with no failures, else the control's severity
-    (``warn`` or ``error``). A uniqueness control counts the rows that share a
-    repeated value.
+    The row rules of each table (not-null and predicate checks) are counted
+    in one aggregate pass over it; every other control is one small job that
+    returns its failure count. These jobs are independent, so they are
+    submitted together from ``workers`` threads and the scheduler runs them
+    side by side. Only the counts come back, one number per control, and the
+    report is built from them. ``status`` is ``pass`` with no failures, else
+    the control's severity (``warn`` or ``error``). A uniqueness control
+    counts the rows that share a repeated value.
     """
-    parts: list[DataFrame] = []
+    from concurrent.futures import ThreadPoolExecutor
+
     row_rules: dict[str, list[Control]] = {}
+    others: list[Control] = []
     for c in controls:
         if c.kind in ("not_null", "predicate"):
             row_rules.setdefault(c.table, []).append(c)
-    for table, rules in row_rules.items():
-        aggs = []
-        for i, c in enumerate(rules):
-            cond = F.col(c.column).isNull() if c.kind == "not_null" else F.coalesce(c.rule, F.lit(False))
-            aggs.append(F.count_if(cond).alias(f"c{i}"))
-        counts = tables[table].agg(*aggs)
-        stack = ", ".join(f"{i}, c{i}" for i in range(len(rules)))
-        meta = spark.createDataFrame(
-            [(i, c.name, c.table, c.column, c.severity) for i, c in enumerate(rules)],
-            "i int, control_name string, table_name string, column_name string, severity string",
-        )
-        long = counts.selectExpr(f"stack({len(rules)}, {stack}) as (i, failures)")
-        parts.append(long.join(F.broadcast(meta), "i").drop("i"))
-    for c in controls:
-        if c.kind in ("not_null", "predicate"):
-            continue
-        parts.append(
-            _failures(c, tables).select(
-                F.lit(c.name).alias("control_name"),
-                F.lit(c.table).alias("table_name"),
-                F.lit(c.column).cast("string").alias("column_name"),
-                F.lit(c.severity).alias("severity"),
-                "failures",
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return report.select(
-        "control_name", "table_name", "column_name", "severity",
-        F.col("failures").cast("bigint").alias("failures"), status.alias("status"),
-    )
+        else:
+            others.append(c)
+
+    def fused(table: str) -> list[tuple[Control, int]]:
+        rules = row_rules[table]
+        aggs = [
+            F.count_if(F.col(c.column).isNull() if c.kind == "not_null" else F.coalesce(c.rule, F.lit(False)))
+            for c in rules
+        ]
+        counts = tables[table].agg(*aggs).first()
+        return list(zip(rules, counts))
+
+    def single(c: Control) -> list[tuple[Control, int]]:
+        return [(c, _failures(c, tables).first()[0])]
+
+    tasks = [(fused, t) for t in row_rules] + [(single, c) for c in others]
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        results = list(pool.map(lambda task: task[0](task[1]), tasks))
+    by_name = {c.name: n for part in results for c, n in part}
+    rows = [
+        (c.name, c.table, c.column, c.severity, int(by_name[c.name]),
+         "pass" if by_name[c.name] == 0 else c.severity)
+        for c in controls
+    ]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
