@@ -145,13 +145,30 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
             step = last
             applied_at = stored.filter(F.col("step") == last).agg(F.max("applied_at")).first()[0]
             open_now = _open_versions(spark, store_dir, step)
-    for stamp in stamps:
-        if applied_at is not None and stamp <= applied_at:
-            continue
-        batch = rows.filter(F.col("extracted_at") == F.lit(stamp))
+    pending = [s for s in stamps if applied_at is None or s > applied_at]
+    if pending:
+        # Every pending extract is deduplicated and checked for conflicting
+        # rows in one shuffle, and stored by stamp before any step is written:
+        # an extract with conflicting rows fails the job before the history
+        # changes, and each step then reads just its own extract.
+        batches_dir = f"{store_dir}/_pending"
+        todo = rows.filter(F.col("extracted_at") >= F.lit(pending[0]))
+        (
+            _checked_batch(todo, "extracted_at")
+            .withColumn("_stamp", F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS")))
+            .write.mode("overwrite")
+            .partitionBy("_stamp")
+            .parquet(batches_dir)
+        )
+    for stamp in pending:
+        batch = (
+            spark.read.parquet(batches_dir)
+            .filter(F.col("_stamp") == f"s{stamp:%Y%m%d%H%M%S%f}")
+            .select("customer_id", *TRACKED)
+        )
         # Stamps are applied in ascending order after the last stored one, so
         # each batch is later than every version start and merges directly.
-        merged = merge_extract(open_now, batch, stamp)
+        merged = scd2.merge_snapshot(open_now, batch, "customer_id", TRACKED, stamp, "customer_sk", checked=True)
         step += 1
         (
             merged.withColumn("applied_at", F.lit(stamp).cast("timestamp_ntz"))

@@ -102,6 +102,7 @@ def merge_snapshot(
     check_cols: Sequence[str],
     as_of: dt.datetime,
     sk_name: str,
+    checked: bool = False,
 ) -> DataFrame:
     """Apply one snapshot stamped ``as_of`` to a history; ``None`` is the first load.
 
@@ -109,11 +110,13 @@ def merge_snapshot(
     new keys open a version, changed ones close theirs at ``as_of`` and open a
     new one, unchanged and absent keys keep theirs, closed versions pass
     through untouched. The caller guarantees ``as_of`` is later than every
-    version start.
+    version start. ``checked`` says the batch already went through
+    :func:`checked_rows`, so its rows are distinct and conflict-free.
     """
     stamp = F.lit(as_of).cast("timestamp_ntz")
     no_end = F.lit(None).cast("timestamp_ntz")
-    b = checked_rows(batch, key, check_cols).select(key, *[F.col(c).alias(f"_b_{c}") for c in check_cols])
+    rows = batch if checked else checked_rows(batch, key, check_cols)
+    b = rows.select(key, *[F.col(c).alias(f"_b_{c}") for c in check_cols])
     new_values = [F.col(f"_b_{c}").alias(c) for c in check_cols]
     if history is None:
         return finish(b.select(key, *new_values, stamp.alias("valid_from"), no_end.alias("valid_to")), key, check_cols, sk_name)
