@@ -101,9 +101,40 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+# Name of the empty file left in every folder this library writes; readers
+# skip names starting with an underscore.
+OUTPUT_MARK = "_KPIFORGE_OUTPUT"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder this library did not write.
+
+    Replacing a folder deletes what is in it, so only a missing folder or one
+    carrying :data:`OUTPUT_MARK` from an earlier write of this library may be
+    replaced.
+    """
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and not fs.exists(p.suffix("/" + OUTPUT_MARK)):
+        raise FileExistsError(f"{path} exists and was not written by this library; refusing to replace it")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.create(p.suffix("/" + OUTPUT_MARK), True).close()
+
+
 def write_seed(df: DataFrame, path: str) -> None:
-    """Write headered UTF-8 CSV, replacing earlier output in ``path``."""
+    """Write headered UTF-8 CSV, replacing earlier output of this library in ``path``."""
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _mark(spark, path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -113,11 +144,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Store a model as parquet, fully replacing what was there."""
+    """Store a model as parquet, fully replacing an earlier write of this library there."""
+    spark = df.sparkSession
+    _check_replaceable(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _mark(spark, path)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -20,6 +20,7 @@ from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_star
 from kpiforge.functions.money import MONEY, line_amount
 from kpiforge.operators.periods import money_sum
 from kpiforge.sources.schemas import EVENT_BUSINESS_COLUMNS, ORDER_BUSINESS_COLUMNS, RAW_SCHEMAS
+from kpiforge.sources.tables import publish_table
 
 EPOCH = "landing_epoch"
 
@@ -96,7 +97,7 @@ def landed_orders(spark: SparkSession, table_path: str) -> DataFrame:
 
 def _replace_result(path: str) -> Callable[[DataFrame, int], None]:
     def replace(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish_table(batch, path)
 
     return replace
 

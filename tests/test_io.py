@@ -62,3 +62,21 @@ def test_export_job_reloads_every_staged_table(spark, small, tmp_path):
         back = read_seed(spark, os.path.join(out, name), df.schema)
         assert counts[name] == df.count()
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_writers_replace_only_their_own_output(spark, tmp_path):
+    from kpiforge.sources.tables import publish_table
+
+    df = spark.createDataFrame([(1,)], "x int")
+    foreign = tmp_path / "foreign"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("kept")  # made-up file of someone else
+    with pytest.raises(FileExistsError):
+        write_seed(df, str(foreign))
+    with pytest.raises(FileExistsError):
+        publish_table(df, str(foreign))
+    assert (foreign / "notes.txt").read_text() == "kept"
+    own = str(tmp_path / "own")
+    publish_table(df, own)
+    publish_table(df.union(df), own)
+    assert spark.read.parquet(own).count() == 2
