@@ -54,13 +54,6 @@ def _stack(*parts: DataFrame) -> DataFrame:
     return out
 
 
-def _counts(df: DataFrame, **named: Column) -> DataFrame:
-    """One row per named count: ``(name, n)``, from a single aggregate pass over ``df``."""
-    agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in named.items()])
-    pairs = ", ".join(f"'{name}', `{name}`" for name in named)
-    return agg.selectExpr(f"stack({len(named)}, {pairs}) AS (name, n)")
-
-
 def defect_profile(
     raw_orders: DataFrame,
     staged_orders: DataFrame,
@@ -69,15 +62,19 @@ def defect_profile(
     extracts: DataFrame,
     staged_customers: DataFrame,
     claims: DataFrame,
+    workers: int = 6,
 ) -> DataFrame:
     """Count and rate of each known defect class, one row per defect.
 
     Each source is scanned once into named counts. Staged orders are first
     reduced to one row per customer before they meet the extract customer
     list, so a customer holding a large share of the lines adds one row to
-    that join. The counts are stacked and combined per defect; no row is
-    paired with any other.
+    that join. The counting jobs are independent and run side by side; only
+    their dozen counts come back, and the seven report rows are built from
+    them.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     per_customer = staged_orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("geo_id").isNull()).alias("missing_geo"),
@@ -90,44 +87,34 @@ def defect_profile(
         F.sum(F.when(F.col("_known").isNull(), F.col("lines")).otherwise(0)).alias("unknown_customer"),
         F.sum("zero_qty_or_price").alias("zero_qty_or_price"),
     )
-    order_counts = orders.selectExpr(
-        "stack(4, 'staged', staged, 'missing_geo', missing_geo, 'unknown_customer', unknown_customer, "
-        "'zero_qty_or_price', zero_qty_or_price) AS (name, n)"
-    )
     order_ids = raw_orders.select(F.col("order_id").alias("_oid")).distinct()
     claim_rows = claims.join(order_ids, F.col("order_id") == F.col("_oid"), "left")
-    counts = _stack(
-        order_counts,
-        _counts(raw_orders, raw_orders=F.lit(True)),
-        _counts(claim_rows, claims=F.lit(True), orphan_claims=F.col("_oid").isNull()),
-        _counts(staged_customers, customers=F.lit(True), missing_channel=F.col("acquisition_channel_id").isNull()),
-        _counts(raw_events, raw_events=F.lit(True)),
-        _counts(staged_events, staged_events=F.lit(True)),
-    )
-    # Each defect as (name, sign) terms for its count and its denominator.
-    rules = [
-        ("duplicate_order_rows", [("raw_orders", 1), ("staged", -1)], "staged"),
-        ("orders_missing_geo", [("missing_geo", 1)], "staged"),
-        ("orders_unknown_customer", [("unknown_customer", 1)], "staged"),
-        ("orders_zero_qty_or_price", [("zero_qty_or_price", 1)], "staged"),
-        ("orphan_claims", [("orphan_claims", 1)], "claims"),
-        ("customers_missing_channel", [("missing_channel", 1)], "customers"),
-        ("duplicate_event_rows", [("raw_events", 1), ("staged_events", -1)], "staged_events"),
+    jobs = [
+        orders,
+        raw_orders.agg(F.count(F.lit(1)).alias("raw_orders")),
+        claim_rows.agg(F.count(F.lit(1)).alias("claims"), F.count_if(F.col("_oid").isNull()).alias("orphan_claims")),
+        staged_customers.agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("acquisition_channel_id").isNull()).alias("missing_channel"),
+        ),
+        raw_events.agg(F.count(F.lit(1)).alias("raw_events")),
+        staged_events.agg(F.count(F.lit(1)).alias("staged_events")),
     ]
-    spark = counts.sparkSession
-    terms = spark.createDataFrame(
-        [(d, name, sign, 0) for d, parts, _ in rules for name, sign in parts]
-        + [(d, denom, 0, 1) for d, _, denom in rules],
-        "defect string, name string, sign int, is_denominator int",
-    )
-    joined = counts.join(F.broadcast(terms), "name")
-    per_defect = joined.groupBy("defect").agg(
-        F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("defects"),
-        F.sum(F.col("n") * F.col("is_denominator")).cast("bigint").alias("denominator"),
-    )
-    return per_defect.select(
-        "defect", "defects", "denominator", _rate(F.col("defects"), F.col("denominator")).alias("rate")
-    )
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        rows = list(pool.map(lambda df: df.first().asDict(), jobs))
+    n = {k: int(v or 0) for row in rows for k, v in row.items()}
+    report = [
+        ("duplicate_order_rows", n["raw_orders"] - n["staged"], n["staged"]),
+        ("orders_missing_geo", n["missing_geo"], n["staged"]),
+        ("orders_unknown_customer", n["unknown_customer"], n["staged"]),
+        ("orders_zero_qty_or_price", n["zero_qty_or_price"], n["staged"]),
+        ("orphan_claims", n["orphan_claims"], n["claims"]),
+        ("customers_missing_channel", n["missing_channel"], n["customers"]),
+        ("duplicate_event_rows", n["raw_events"] - n["staged_events"], n["staged_events"]),
+    ]
+    spark = staged_orders.sparkSession
+    counts = spark.createDataFrame(report, "defect string, defects bigint, denominator bigint")
+    return counts.withColumn("rate", _rate(F.col("defects"), F.col("denominator")))
 
 
 def inject_defects(
