@@ -97,3 +97,23 @@ def test_tie_out_and_reconcile_controls_fail_on_bad_marts(spark, built):
     off = mart.withColumn("mrr", mart.mrr + 1)
     expected = (off.active_subscribers_eom.cast("decimal(20,0)") * 5.99)
     assert ctl.check_tie_out(off, "mrr", expected.cast("decimal(18,2)")).count() == mart.count()
+
+
+def test_error_control_blocks_publishing_and_names_the_controls(spark, small, tmp_path):
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    for name in ["customer_extracts", "subscription_events", "claims", "products", "geo", "channels"]:
+        os.symlink(os.path.join(small, f"{name}.parquet"), folder / f"{name}.parquet")
+    orders = read_source(spark, small, "order_lines")
+    # Made-up second row for one order id with a different quantity: the two
+    # staged rows share the id, which the uniqueness controls must stop.
+    twin = orders.limit(1).withColumn("quantity", orders.quantity + 5)
+    orders.unionByName(twin).write.parquet(str(folder / "order_lines.parquet"))
+    target = str(tmp_path / "target")
+    build.kpi_build(spark, small, target, "good")
+    with pytest.raises(build.ControlFailure, match="unique_stg_orders_order_id") as failure:
+        build.kpi_build(spark, str(folder), target, "bad")
+    assert "unique_fct_orders_order_id" in str(failure.value)
+    assert build.published_build(spark, target) == "good"
+    report = spark.read.parquet(os.path.join(target, "builds", "bad", "_controls"))
+    assert report.filter("status = 'error'").count() == 2
