@@ -217,3 +217,13 @@ def finalised_monthly_revenue(spark: SparkSession, days_path: str) -> DataFrame:
         F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("closed_days"),
     ).orderBy("month_start")
+
+
+def compact_member_state(spark: SparkSession, changes_path: str, out_path: str) -> DataFrame:
+    """Write the current member state as one table and return it read back.
+
+    The change log grows by one partition per micro-batch; readers of the
+    compacted table see one row per member without scanning every change.
+    """
+    publish_table(member_state(spark, changes_path), out_path)
+    return spark.read.parquet(out_path)

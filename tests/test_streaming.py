@@ -68,6 +68,8 @@ def test_member_state_keeps_state_across_restarts(spark, small, tmp_path, watche
         _drop(part, watched, "subscription_events", i)
         stream.member_state_stream(stream.source_stream(spark, watched, "subscription_events"), changes, ckpt).awaitTermination()
     assert_same(stream.member_state(spark, changes), duck(small), jobs.MEMBER_STATE_STREAM_SQL)
+    compacted = stream.compact_member_state(spark, changes, str(tmp_path / "state"))
+    assert_same(compacted, duck(small), jobs.MEMBER_STATE_STREAM_SQL)
 
 
 def test_watermark_finalises_days_and_drops_lines_for_closed_days(spark, small, tmp_path, watched):
