@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import decontamination, fingerprints, language_id, ngram_scoring, secrets, simhash, source_mix, web_archive
+from kpiforge.llm import decontamination, fingerprints, language_id, ngram_scoring, repeated_spans, secrets, simhash, source_mix, web_archive
 from kpiforge.llm import token_counts as tokens
 
 
@@ -61,3 +61,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowing fingerprints of every document and of its edited copy."""
     return fingerprints.compare_edited(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that also stand elsewhere."""
+    return repeated_spans.remove_repeats(_table(spark, folder, "documents"), length=400)
