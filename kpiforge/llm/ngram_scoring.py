@@ -28,7 +28,7 @@ from kpiforge.llm.columns import stored
 END = b"\xff"
 SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 MULTIPLIER, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
-CHUNK_BYTES, GATHERED_TOKENS = 2 << 20, 3_000_000
+CHUNK_BYTES, GATHERED_TOKENS, ROWS = 1 << 20, 2_000_000, 1000
 LEVEL_BASE, PROBES, BITS_PER_ENTRY = 1.5, 3, 10
 WORD_PIECE = 12_000_000
 
@@ -234,74 +234,90 @@ def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair
     below = np.log10(total + 0.1 * (distinct + 1))
     spread = total + 0.1 * (distinct + 1)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def model_scores(texts: list[str | None]) -> tuple[list[int], list[float]]:
+        """Tokens and log probability of each text under the filter's model."""
         counts_of = counted.value.counts
-        for batch in batches:
-            texts, sizes, scores = batch.column("text").to_pylist(), [], []
-            for a, b in chunks(texts):
-                words = token_hashes(texts[a:b])
-                ends = np.flatnonzero(words == END_HASH) + 1
-                single, back = np.unique(words, return_inverse=True)
-                word_counts = counts_of(single, 1)
-                before = np.concatenate(([np.searchsorted(single, END_HASH)], back[:-1]))
-                pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
-                seen = counts_of(pairs, 2)[pair_back]
-                context = word_counts[before]
-                # A pair is at most as frequent as its first word; unseen first words say nothing.
-                share = np.where(context > 0, np.minimum(seen / np.maximum(context, 1), 1), 0)
-                weight = np.where(context > 0, pair_weight, 0)
-                chance = weight * share + (1 - weight) * (word_counts[back] + 0.1) / spread
-                scores += np.add.reduceat(np.log10(chance), np.concatenate(([0], ends[:-1]))).tolist()
-                sizes += np.diff(ends, prepend=0).tolist()
-            added = [pa.array(sizes, pa.int64()), pa.array(scores, pa.float64()), pa.array([0] * len(texts), pa.int64()), pa.array([0.0] * len(texts))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)
-
-    def based(piece):
+        words = token_hashes(texts)
+        ends = np.flatnonzero(words == END_HASH) + 1
+        single, back = np.unique(words, return_inverse=True)
+        word_counts = counts_of(single, 1)
+        before = np.concatenate(([np.searchsorted(single, END_HASH)], back[:-1]))
+        pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
+        seen = counts_of(pairs, 2)[pair_back]
+        context = word_counts[before]
+        # A pair is at most as frequent as its first word; unseen first words say nothing.
+        share = np.where(context > 0, np.minimum(seen / np.maximum(context, 1), 1), 0)
+        weight = np.where(context > 0, pair_weight, 0)
+        chance = weight * share + (1 - weight) * (word_counts[back] + 0.1) / spread
+        scores = np.add.reduceat(np.log10(chance), np.concatenate(([0], ends[:-1])))
+        return np.diff(ends, prepend=0).tolist(), scores.tolist()
+
+    def base_scores(texts: list[str | None], keys: np.ndarray, logs: np.ndarray) -> tuple[list[int], list[float]]:
+        """Tokens of each text that are among ``keys``, and the sum of their ``logs``."""
+        words = token_hashes(texts)
+        starts = np.concatenate(([0], (np.flatnonzero(words == END_HASH) + 1)[:-1]))
+        at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+        there = keys[at] == words
+        known = np.add.reduceat(there.astype(np.int64), starts)
+        return known.tolist(), np.add.reduceat(np.where(there, logs[at], 0.0), starts).tolist()
+
+    def one_pass(piece, first: bool):
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, logs = piece.value
-            for batch in batches:
-                texts, known, base = batch.column("text").to_pylist(), [], []
-                for a, b in chunks(texts):
-                    words = token_hashes(texts[a:b])
-                    starts = np.concatenate(([0], (np.flatnonzero(words == END_HASH) + 1)[:-1]))
-                    single, back = np.unique(words, return_inverse=True)
-                    at = np.minimum(np.searchsorted(keys, single), len(keys) - 1)
-                    there = keys[at] == single
-                    known += np.add.reduceat(there[back].astype(np.int64), starts).tolist()
-                    base += np.add.reduceat(np.where(there, logs[at], 0.0)[back], starts).tolist()
-                columns = dict(zip(names, batch.columns, strict=True))
-                columns["n_known"] = pa.array(np.array(known) + columns["n_known"].to_numpy())
-                columns["base"] = pa.array(np.array(base) + columns["base"].to_numpy())
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names)
+            for whole in batches:
+                for at in range(0, whole.num_rows, ROWS):
+                    batch = whole.slice(at, ROWS)
+                    texts = batch.column(2).to_pylist()
+                    sizes, scores, known, base = [], [], [], []
+                    for a, b in chunks(texts):
+                        if first:
+                            for column, more in zip((sizes, scores), model_scores(texts[a:b]), strict=True):
+                                column += more
+                        for column, more in zip((known, base), base_scores(texts[a:b], keys, logs), strict=True):
+                            column += more
+                    if first:
+                        columns = [*batch.columns, pa.array(sizes), pa.array(scores), pa.array(known), pa.array(base)]
+                    else:
+                        known = pa.array(np.array(known) + batch.column(5).to_numpy())
+                        columns = [*batch.columns[:5], known, pa.array(np.array(base) + batch.column(6).to_numpy())]
+                    yield pa.RecordBatch.from_arrays(columns, names)
 
         return add
 
     names = ["doc_id", "held_out", "text", "n_tokens", "score", "n_known", "base"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, held_out boolean, text string, n_tokens long, score double, n_known long, base double"
-    out = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text")).mapInArrow(scored, schema)
+    out = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
     for i, (keys, counts) in enumerate(_word_pieces(slices)):
         out = stored(out, "partly-scored") if i else out
-        out = out.mapInArrow(based(spark.sparkContext.broadcast((keys, np.log10(counts + 0.1) - below))), schema)
+        piece = spark.sparkContext.broadcast((keys, (np.log10(counts + 0.1) - below).astype(np.float64)))
+        out = out.mapInArrow(one_pass(piece, first=not i), schema)
     unknown = (F.col("n_tokens") - F.col("n_known")) * F.lit(float(np.log10(0.1) - below))
     return out.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + unknown).alias("base_score"), "score",
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + unknown).alias("base_score"),
+        "score",
     )
 
 
 def _word_pieces(slices: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all words, sorted, with their counts, in pieces of about ``WORD_PIECE``."""
-    keys, counts, size = [], [], 0
+    keys, counts, size, none = [], [], 0, True
     for row in slices.select("words", "counts").toLocalIterator():
         keys.append(np.frombuffer(row["words"], np.uint64))
         counts.append(np.frombuffer(row["counts"], np.int64))
         size += len(keys[-1])
         if size > WORD_PIECE:
             yield _sorted(keys, counts)
-            keys, counts, size = [], [], 0
+            keys, counts, size, none = [], [], 0, False
     if size:
         yield _sorted(keys, counts)
+    elif none:  # no training texts: a hash that no word has
+        yield np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
 
 def _sorted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
