@@ -47,3 +47,12 @@ def fiscal_period(day: Column | str) -> Column:
     """Label such as ``FY2024-Q1``; the fiscal year is the calendar year."""
     d = _col(day)
     return F.concat(F.lit("FY"), F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
+
+
+def wall_clock(stamp) -> Column:
+    """A naive stamp as ``timestamp_ntz``, built from its text.
+
+    A datetime literal would first be read in the machine's time zone and then
+    shifted to the session's.
+    """
+    return F.lit(str(stamp)).cast("timestamp_ntz")

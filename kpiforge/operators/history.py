@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions.calendar import wall_clock
 from kpiforge.functions import sqltext as _q
 from kpiforge.operators import scd2
 from kpiforge.operators.staging import stage_customer_extracts
@@ -92,7 +93,7 @@ def apply_extract(history: DataFrame | None, batch: DataFrame, as_of: dt.datetim
     if as_of == latest:
         b = _checked_batch(batch)
         covering = history.filter(
-            (F.col("valid_from") <= F.lit(as_of)) & (F.col("valid_to").isNull() | (F.lit(as_of) < F.col("valid_to")))
+            (F.col("valid_from") <= wall_clock(as_of)) & (F.col("valid_to").isNull() | (wall_clock(as_of) < F.col("valid_to")))
         )
         mismatched = (
             b.alias("b")
@@ -152,7 +153,7 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
         # an extract with conflicting rows fails the job before the history
         # changes, and each step then reads just its own extract.
         batches_dir = f"{store_dir}/_pending"
-        todo = rows.filter(F.col("extracted_at") >= F.lit(pending[0]))
+        todo = rows.filter(F.col("extracted_at") >= wall_clock(pending[0]))
         (
             _checked_batch(todo, "extracted_at")
             .withColumn("_stamp", F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS")))
@@ -171,7 +172,7 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
         merged = scd2.merge_snapshot(open_now, batch, "customer_id", TRACKED, stamp, "customer_sk", checked=True)
         step += 1
         (
-            merged.withColumn("applied_at", F.lit(stamp).cast("timestamp_ntz"))
+            merged.withColumn("applied_at", wall_clock(stamp))
             .withColumn("step", F.lit(step))
             .withColumn("state", F.when(F.col("is_current"), F.lit("open")).otherwise(F.lit("closed")))
             .write.mode("overwrite")
@@ -214,7 +215,7 @@ def earliest_versions(history: DataFrame) -> DataFrame:
 
 def customers_as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
     """Each customer's version valid at ``instant`` (half-open ranges)."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = wall_clock(instant)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))).select(
         "customer_id", "customer_sk", "geo_id", "acquisition_channel_id", "valid_from"
     )

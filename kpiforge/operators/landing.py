@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions import sqltext as _q
-from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start
+from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start, wall_clock
 from kpiforge.functions.money import MONEY, line_amount
 from kpiforge.operators.controls import reconcile_tables
 from kpiforge.operators.facts import fct_orders
@@ -53,7 +53,7 @@ def build_agreement(raw_orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
     units (tolerance 0, NULL equals NULL); identical builds give no rows.
     """
     left = mart_revenue_summary(stage_orders(raw_orders))
-    right = mart_revenue_summary(stage_orders(raw_orders.filter(F.col("ingested_at") < F.lit(cutoff))))
+    right = mart_revenue_summary(stage_orders(raw_orders.filter(F.col("ingested_at") < wall_clock(cutoff))))
     diff = reconcile_tables(left, right, ["month_start"], ["revenue", "cogs", "units_sold"])
     return diff.select("month_start", "status", "left_revenue", "right_revenue").orderBy("month_start")
 
@@ -83,7 +83,7 @@ def write_fact_batch(
 def build_orders_fact(raw_orders: DataFrame, history: DataFrame, path: str, landed_before: dt.datetime,
                       batch: str = "initial") -> None:
     """Store the order fact over lines whose first copy landed before ``landed_before``."""
-    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") < F.lit(landed_before))
+    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") < wall_clock(landed_before))
     write_fact_batch(lines, history, path, batch, probe=raw_orders)
 
 
@@ -99,7 +99,7 @@ def refresh_orders_fact(
     touched, the number of new lines and their revenue, read back from what
     was stored.
     """
-    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") >= F.lit(landed_since))
+    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") >= wall_clock(landed_since))
     write_fact_batch(lines, history, path, batch, probe=raw_orders)
     written = spark.read.parquet(path).filter(F.col("load_batch") == F.lit(batch))
     return (

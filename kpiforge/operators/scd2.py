@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions.calendar import wall_clock
+
 
 def version_key(key: Column, valid_from: Column) -> Column:
     """Stable surrogate key of a version: md5 of the natural key and the version start."""
@@ -113,7 +115,7 @@ def merge_snapshot(
     version start. ``checked`` says the batch already went through
     :func:`checked_rows`, so its rows are distinct and conflict-free.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = wall_clock(as_of)
     no_end = F.lit(None).cast("timestamp_ntz")
     rows = batch if checked else checked_rows(batch, key, check_cols)
     b = rows.select(key, *[F.col(c).alias(f"_b_{c}") for c in check_cols])
@@ -140,5 +142,5 @@ def merge_snapshot(
 
 def versions_covering(history: DataFrame, instant: dt.datetime) -> DataFrame:
     """Versions whose half-open range ``[valid_from, valid_to)`` holds ``instant``."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = wall_clock(instant)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.calendar import wall_clock
 from kpiforge.functions import sqltext as _q
 from kpiforge.functions.money import MONEY
 from kpiforge.operators import controls as ctl
@@ -91,10 +92,10 @@ def customer_history_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest extract into the stored history of all earlier extracts."""
     extracts = hist.stage_customer_extracts(_src(spark, folder, "customer_extracts"))
     latest = extracts.agg(F.max("extracted_at")).first()[0]
-    earlier = extracts.filter(F.col("extracted_at") < F.lit(latest))
+    earlier = extracts.filter(F.col("extracted_at") < wall_clock(latest))
     store = new_work_dir(spark, "customer_history")
     history = hist.replay_extracts(spark, earlier, store)
-    batch = extracts.filter(F.col("extracted_at") == F.lit(latest))
+    batch = extracts.filter(F.col("extracted_at") == wall_clock(latest))
     has_history = history.limit(1).count() > 0
     return hist.apply_extract(history if has_history else None, batch, latest)
 

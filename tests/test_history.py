@@ -83,3 +83,18 @@ def test_integrity_check_names_each_broken_invariant(spark):
         (3, "gap"),
         (4, "duplicate_sk"), (5, "duplicate_sk"),
     }
+
+
+def test_stamps_do_not_depend_on_the_machine_time_zone(spark, monkeypatch):
+    import datetime
+    import time
+
+    from kpiforge.functions.calendar import wall_clock
+
+    stamp = datetime.datetime(2024, 7, 1, 2, 0, 0, 5)
+    for zone in ("Europe/Berlin", "America/New_York"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert spark.range(1).select(wall_clock(stamp).cast("string")).first()[0] == "2024-07-01 02:00:00.000005"
+    monkeypatch.undo()
+    time.tzset()
