@@ -57,7 +57,9 @@ def _changed(a_geo: Column, a_chan: Column, b_geo: Column, b_chan: Column) -> Co
 
 def _checked_batch(rows: DataFrame, stamp_col: str | None = None) -> DataFrame:
     """Distinct extract rows; two different rows for one customer and stamp fail the job."""
-    return scd2.checked_rows(rows, "customer_id", TRACKED, stamp_col)
+    # The signup date isn't tracked, but rows that differ in it contradict each other, too.
+    more = [c for c in ("signup_date",) if c in rows.columns]
+    return scd2.checked_rows(rows, "customer_id", [*TRACKED, *more], stamp_col).drop(*more)
 
 
 def history_from_extracts(extracts: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) ->
     becomes visible only when its single write job commits; after a stop the
     replay resumes after the last committed step. Returns the latest history.
     """
-    rows = extracts.select("customer_id", "extracted_at", *TRACKED)
+    rows = extracts.select("customer_id", "extracted_at", *TRACKED, *(c for c in ("signup_date",) if c in extracts.columns))
     # Only the list of extract stamps reaches the driver; it grows with calendar time, not data.
     stamps = sorted(r[0] for r in rows.select("extracted_at").distinct().collect())
     stored = _committed_steps(spark, store_dir)
