@@ -1,6 +1,9 @@
 """Run one report from the command line and store its result as parquet.
 
-    python -m kpiforge REPORT SOURCE_FOLDER OUTPUT_FOLDER
+    python -m kpiforge REPORT SOURCE_FOLDER OUTPUT_FOLDER [--state-folder FOLDER]
+
+OUTPUT_FOLDER must not exist yet. Builds and streams keep their history, progress and earlier
+results in the state folder and go on from there the next time; without it they start anew.
 
 REPORT is the name of a function in :mod:`kpiforge.plans.jobs`, such as
 ``revenue_summary_mart``; SOURCE_FOLDER holds the raw parquet sources. The
@@ -16,16 +19,15 @@ import inspect
 from pyspark.sql import SparkSession
 
 from kpiforge.plans import jobs
-from kpiforge.sources.tables import publish_table
 
 
 def report_names() -> list[str]:
-    """Names of the reports that take ``(spark, folder)``."""
+    """Names of the reports, which all take ``(spark, folder)`` first."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     )
 
 
@@ -34,9 +36,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("report", choices=report_names())
     parser.add_argument("source_folder")
     parser.add_argument("output_folder")
+    parser.add_argument("--state-folder")
     args = parser.parse_args(argv)
+    report = getattr(jobs, args.report)
+    options = {}
+    if args.state_folder:
+        if "target" not in inspect.signature(report).parameters:
+            parser.error(f"{args.report} keeps no state")
+        options["target"] = args.state_folder
     spark = SparkSession.builder.appName(f"kpiforge-{args.report}").getOrCreate()
-    publish_table(getattr(jobs, args.report)(spark, args.source_folder), args.output_folder)
+    report(spark, args.source_folder, **options).write.parquet(args.output_folder)
 
 
 if __name__ == "__main__":

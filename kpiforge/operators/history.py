@@ -9,10 +9,10 @@ open version: extracts never delete.
 
 Two ways build the same table:
 
-* :func:`merge_extract` applies one extract to a stored history. It is the
-  incremental path: :func:`replay_extracts` runs it extract by extract, writes
-  each new history version before reading from it, and resumes after a stop
-  from the first extract not yet applied.
+* :class:`HistoryStore` keeps the history in storage and applies extracts one at
+  a time. It resumes after a stop, replays from a late or corrected extract on,
+  and switches readers only to complete histories. :func:`replay_extracts` is
+  its short form.
 * :func:`history_from_extracts` rebuilds the whole history in one shuffle with
   windows over each customer's extract rows. Jobs that only read the history
   use it.
@@ -21,6 +21,10 @@ Two ways build the same table:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +33,7 @@ from kpiforge.functions.calendar import wall_clock
 from kpiforge.functions import sqltext as _q
 from kpiforge.operators import scd2
 from kpiforge.operators.staging import stage_customer_extracts
+from kpiforge.sources.tables import append_row, new_work_dir, read_if_exists
 
 TRACKED = ["geo_id", "acquisition_channel_id"]
 HISTORY_COLUMNS = [
@@ -40,6 +45,10 @@ HISTORY_COLUMNS = [
     "valid_to",
     "is_current",
 ]
+HISTORY_SCHEMA = (
+    "customer_sk string, customer_id bigint, geo_id bigint, acquisition_channel_id bigint, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+)
 
 
 class HistoryError(ValueError):
@@ -67,7 +76,8 @@ def history_from_extracts(extracts: DataFrame) -> DataFrame:
 
     Equal to applying the extracts one at a time (see :mod:`kpiforge.operators.scd2`).
     """
-    return scd2.history_from_snapshots(extracts, "customer_id", TRACKED, "extracted_at", "customer_sk")
+    rows = _checked_batch(extracts, "extracted_at")
+    return scd2.history_from_snapshots(rows, "customer_id", TRACKED, "extracted_at", "customer_sk", checked=True)
 
 
 def merge_extract(history: DataFrame | None, batch: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -112,99 +122,185 @@ def apply_extract(history: DataFrame | None, batch: DataFrame, as_of: dt.datetim
     raise HistoryError(f"extract stamped {as_of} is not later than the history's latest version start {latest}")
 
 
-def _committed_steps(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(store_dir)
-    except Exception as exc:  # an absent store means nothing was applied yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+@dataclass(frozen=True)
+class Step:
+    """One applied extract: its place in the history and the folder holding its versions."""
 
+    step_id: str
+    parent_id: str | None
+    applied_at: dt.datetime
+    content: str
+    folder: str
 
-def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) -> DataFrame:
-    """Apply every extract in stamp order, storing each history version.
-
-    The store at ``store_dir`` is one parquet table partitioned by ``step``
-    and ``state``. Step ``n`` holds the versions that applying extract ``n``
-    closed (``state=closed``) and every version open after it
-    (``state=open``); ``applied_at`` records the extract stamp. History
-    version ``n`` is therefore the closed rows of steps up to ``n`` plus the
-    open rows of step ``n``. Each step reads only the open rows of the step
-    before, so its work grows with the number of customers, not with the
-    length of their history, and lineage never grows across steps. A step
-    becomes visible only when its single write job commits; after a stop the
-    replay resumes after the last committed step. Returns the latest history.
+
+class HistoryStore:
+    """The customer history kept in a folder, one step per applied extract.
+
+    A step's folder holds the versions its extract closed (``state=closed``) and every version
+    open after it (``state=open``). The history after a step is therefore the closed versions of
+    all steps up to it plus its own open ones, and applying an extract reads only the open versions
+    of the step before.
+
+    A row of the step log makes a step valid, and it is written after the step's files, so a step cut
+    short by a crash is never read. A step's id is a digest of the step before, the extract's stamp and
+    its rows. Extracts already applied are thus found again and skipped, while a late or corrected
+    extract gives new ids from its place on: the history is replayed from there. Earlier steps stay,
+    and readers of :meth:`current` move to the new ones only with :meth:`make_current`.
+
+    One job at a time may write to a store. Folders of replaced steps are kept.
     """
-    rows = extracts.select("customer_id", "extracted_at", *TRACKED, *(c for c in ("signup_date",) if c in extracts.columns))
-    # Only the list of extract stamps reaches the driver; it grows with calendar time, not data.
-    stamps = sorted(r[0] for r in rows.select("extracted_at").distinct().collect())
-    stored = _committed_steps(spark, store_dir)
-    open_now = None
-    step = 0
-    applied_at = None
-    if stored is not None:
-        last = stored.agg(F.max("step").alias("step")).first()["step"]
-        if last is not None:
-            step = last
-            applied_at = stored.filter(F.col("step") == last).agg(F.max("applied_at")).first()[0]
-            open_now = _open_versions(spark, store_dir, step)
-    pending = [s for s in stamps if applied_at is None or s > applied_at]
-    if pending:
-        # Every pending extract is deduplicated and checked for conflicting
-        # rows in one shuffle, and stored by stamp before any step is written:
-        # an extract with conflicting rows fails the job before the history
-        # changes, and each step then reads just its own extract.
-        batches_dir = f"{store_dir}/_pending"
-        todo = rows.filter(F.col("extracted_at") >= wall_clock(pending[0]))
-        (
-            _checked_batch(todo, "extracted_at")
-            .withColumn("_stamp", F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS")))
-            .write.mode("overwrite")
-            .partitionBy("_stamp")
-            .parquet(batches_dir)
-        )
-    for stamp in pending:
-        batch = (
-            spark.read.parquet(batches_dir)
-            .filter(F.col("_stamp") == f"s{stamp:%Y%m%d%H%M%S%f}")
-            .select("customer_id", *TRACKED)
-        )
-        # Stamps are applied in ascending order after the last stored one, so
-        # each batch is later than every version start and merges directly.
-        merged = scd2.merge_snapshot(open_now, batch, "customer_id", TRACKED, stamp, "customer_sk", checked=True)
-        step += 1
-        (
-            merged.withColumn("applied_at", wall_clock(stamp))
-            .withColumn("step", F.lit(step))
-            .withColumn("state", F.when(F.col("is_current"), F.lit("open")).otherwise(F.lit("closed")))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("step", "state")
-            .parquet(store_dir)
-        )
-        open_now = _open_versions(spark, store_dir, step)
-        applied_at = stamp
-    if step == 0:
-        schema = "customer_sk string, customer_id bigint, geo_id bigint, acquisition_channel_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
-        return spark.createDataFrame([], schema)
-    return stored_history(spark, store_dir, step)
-
-
-def _open_versions(spark: SparkSession, store_dir: str, step: int) -> DataFrame:
-    """The versions open after ``step``, read from the store."""
-    return (
-        spark.read.parquet(store_dir)
-        .filter((F.col("step") == step) & (F.col("state") == "open"))
-        .select(*HISTORY_COLUMNS)
+
+    _LOG_SCHEMA = (
+        "number bigint, step_id string, parent_id string, applied_at timestamp_ntz, content string, "
+        "folder string, is_current boolean"
     )
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        log = read_if_exists(spark, self._log_path, self._LOG_SCHEMA)
+        # One row per applied extract or switch: grows with calendar time, not with customers.
+        entries = [] if log is None else log.orderBy("number").collect()
+        self._steps = {e.step_id: Step(e.step_id, e.parent_id, e.applied_at, e.content, e.folder) for e in entries}
+        self._next_number = entries[-1].number + 1 if entries else 1
+        switched = [e.step_id for e in entries if e.is_current]
+        self._current = switched[-1] if switched else None
+
+    @property
+    def _log_path(self) -> str:
+        return os.path.join(self.path, "_steps")
+
+    def _log(self, step: Step, is_current: bool) -> None:
+        append_row(self.spark, self._log_path, self._LOG_SCHEMA, (
+            self._next_number, step.step_id, step.parent_id, step.applied_at, step.content, step.folder, is_current))
+        self._next_number += 1
+
+    def read(self, step_id: str | None) -> DataFrame:
+        """The history after a step; empty for ``None``."""
+        if step_id is None:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        folders = []
+        at = step_id
+        while at is not None:
+            folders.append(self._steps[at].folder)
+            at = self._steps[at].parent_id
+        versions = self._versions(folders)
+        is_open = (F.col("state") == "open") & (F.col("step") == self._steps[step_id].folder)
+        return versions.filter((F.col("state") == "closed") | is_open).select(*HISTORY_COLUMNS)
+
+    def _versions(self, folders: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(f"{HISTORY_SCHEMA}, step string, state string")
+            .option("basePath", self.path)
+            .parquet(*[os.path.join(self.path, f"step={f}") for f in folders])
+        )
+
+    def current(self) -> DataFrame:
+        """The history that readers see."""
+        return self.read(self._current)
+
+    def make_current(self, step_id: str | None) -> None:
+        """Let readers of :meth:`current` see the history after ``step_id``."""
+        if step_id is not None and step_id != self._current:
+            self._log(self._steps[step_id], True)
+            self._current = step_id
+
+    def apply(self, extracts: DataFrame) -> str | None:
+        """Bring the history of exactly these extracts into the store; returns its last step's id.
+
+        Extracts are applied in stamp order, from the first that isn't stored in its place. An extract
+        with two different rows for one customer fails the job before anything is written.
+        """
+        return self._append(None, extracts)
+
+    def merge(self, batch: DataFrame) -> str | None:
+        """Apply one newer extract to the current history; returns the new last step's id.
+
+        The extract merged last may come again and changes nothing. Any other that isn't newer is
+        refused: :meth:`apply` with all extracts takes late and corrected ones.
+        """
+        arrived = _extract_contents(batch)
+        if not arrived:
+            return self._current
+        if len(arrived) > 1:
+            raise HistoryError(f"a batch is one extract, but these rows carry {len(arrived)} stamps")
+        last = self._steps.get(self._current)
+        if last is not None:
+            if arrived == [(last.applied_at, last.content)]:
+                return self._current
+            if arrived[0][0] <= last.applied_at:
+                raise HistoryError(f"extract stamped {arrived[0][0]} is not later than the last one, {last.applied_at}")
+        return self._append(self._current, batch)
+
+    def _append(self, parent: str | None, extracts: DataFrame) -> str | None:
+        planned = []
+        tip = parent
+        for stamp, content in _extract_contents(extracts):
+            step_id = hashlib.md5(f"{tip}|{stamp}|{content}".encode()).hexdigest()
+            planned.append(Step(step_id, tip, stamp, content, f"s{uuid.uuid4().hex}"))
+            tip = step_id
+        pending = [s for s in planned if s.step_id not in self._steps]
+        if not pending:
+            return tip
+        # One shuffle removes repeats and finds conflicts in all pending extracts, before any step is
+        # written; each step then reads just its own extract.
+        batches = new_work_dir(self.spark, "customer_extracts")
+        label = F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS"))
+        todo = extracts.filter(F.col("extracted_at") >= wall_clock(pending[0].applied_at))
+        _checked_batch(todo, "extracted_at").withColumn("stamp", label).write.partitionBy("stamp").parquet(batches)
+        for step in pending:
+            before = None
+            if step.parent_id is not None:
+                before = self._versions([self._steps[step.parent_id].folder]).filter("state = 'open'")
+            batch = self.spark.read.parquet(batches).filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
+            merged = scd2.merge_snapshot(
+                before, batch, "customer_id", TRACKED, step.applied_at, "customer_sk", checked=True)
+            state = F.when(F.col("is_current"), F.lit("open")).otherwise(F.lit("closed"))
+            merged.withColumn("state", state).write.partitionBy("state").parquet(
+                os.path.join(self.path, f"step={step.folder}"))
+            self._log(step, False)
+            self._steps[step.step_id] = step
+        return tip
+
+
+def _extract_contents(extracts: DataFrame) -> list[tuple[dt.datetime, str]]:
+    """Each extract's stamp and a digest of its distinct rows, in stamp order."""
+    columns = [c for c in ("customer_id", "signup_date", *TRACKED) if c in extracts.columns]
+    # The hash functions skip NULLs, so each value goes with its own NULL flag.
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    rows = extracts.select("extracted_at", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    total = [F.sum(F.col(c).cast("decimal(20,0)")).cast("string") for c in ("a", "b")]
+    digests = rows.distinct().groupBy("extracted_at").agg(
+        F.concat_ws("/", F.count(F.lit(1)).cast("string"), *total).alias("content")).collect()
+    if any(d.extracted_at is None for d in digests):
+        raise HistoryError("extract rows without a stamp")
+    return sorted((d.extracted_at, d.content) for d in digests)
+
+
+def replay_extracts(spark: SparkSession, extracts: DataFrame, store_dir: str) -> DataFrame:
+    """Apply every extract in stamp order to the history stored at ``store_dir`` and return the latest history."""
+    store = HistoryStore(spark, store_dir)
+    tip = store.apply(extracts)
+    store.make_current(tip)
+    return store.read(tip)
 
-def stored_history(spark: SparkSession, store_dir: str, step: int) -> DataFrame:
-    """History version ``step``: versions closed up to it plus those open after it."""
-    store = spark.read.parquet(store_dir)
-    closed = store.filter((F.col("step") <= step) & (F.col("state") == "closed"))
-    current = store.filter((F.col("step") == step) & (F.col("state") == "open"))
-    return closed.unionByName(current).select(*HISTORY_COLUMNS)
+
+def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions at which two histories differ: ``added``, ``removed`` or ``changed``.
+
+    Values are those of ``after``, for removed versions those of ``before``.
+    """
+    values = ["geo_id", "acquisition_channel_id", "valid_to"]
+    key = ["customer_id", "valid_from"]
+    old = before.select(*key, F.struct(*values).alias("old"))
+    both = old.join(after.select(*key, F.struct(*values).alias("new")), key, "full_outer")
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    )
+    shown = F.coalesce("new", "old")
+    return both.withColumn("change", change).filter("change IS NOT NULL").select(
+        "customer_id", "valid_from", "change", *[shown[v].alias(v) for v in values])
 
 
 def earliest_versions(history: DataFrame) -> DataFrame:
@@ -260,23 +356,20 @@ def history_violations(history: DataFrame) -> DataFrame:
     """Rows ``(customer_id, problem)`` for every broken history invariant.
 
     ``open_versions``: other than one open version. ``overlap``: two versions
-    share an instant. ``inverted``: ``valid_to <= valid_from``.
-    ``duplicate_sk``: a key on two rows. ``gap``: a closed version whose end
-    is no other version's start. A correct history gives no rows.
+    share an instant (an inverted version covers none). ``inverted``:
+    ``valid_to <= valid_from``. ``duplicate_sk``: a key on two rows. ``gap``: a
+    closed version whose end is no later version's start. A correct history gives no rows.
     """
     h = history.select("customer_sk", "customer_id", "valid_from", "valid_to")
     by_start = Window.partitionBy("customer_id").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
     nxt = F.lead("valid_from").over(by_start)
-    per_version = h.select(
-        "customer_id",
-        F.when(
-            nxt.isNotNull() & (F.col("valid_to").isNull() | (nxt < F.col("valid_to"))), F.lit("overlap")
-        ).alias("overlap"),
-        F.when(F.col("valid_to") <= F.col("valid_from"), F.lit("inverted")).alias("inverted"),
-    )
-    overlap = per_version.filter(F.col("overlap").isNotNull()).select("customer_id", F.col("overlap").alias("problem"))
-    inverted = per_version.filter(F.col("inverted").isNotNull()).select(
-        "customer_id", F.col("inverted").alias("problem")
+    is_inverted = F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
+    inverted = h.filter(is_inverted).select("customer_id", F.lit("inverted").alias("problem"))
+    overlap = (
+        h.filter(~is_inverted)
+        .withColumn("_next", nxt)
+        .filter(F.col("_next").isNotNull() & (F.col("valid_to").isNull() | (F.col("_next") < F.col("valid_to"))))
+        .select("customer_id", F.lit("overlap").alias("problem"))
     )
     open_versions = (
         h.groupBy("customer_id")
@@ -288,10 +381,15 @@ def history_violations(history: DataFrame) -> DataFrame:
     duplicate_sk = h.join(dup_keys, "customer_sk", "left_semi").select(
         "customer_id", F.lit("duplicate_sk").alias("problem")
     )
-    starts = h.select("customer_id", F.col("valid_from").alias("valid_to"))
+    starts = h.groupBy("customer_id", F.col("valid_from").alias("valid_to")).agg(F.count(F.lit(1)).alias("_starts"))
+    followed = F.when(F.col("valid_to") > F.col("valid_from"), F.col("_starts") >= 1).otherwise(
+        # An empty version itself starts where it ends, so another one must start there, too.
+        (F.col("valid_to") == F.col("valid_from")) & (F.col("_starts") >= 2)
+    )
     gap = (
         h.filter(F.col("valid_to").isNotNull())
-        .join(starts, ["customer_id", "valid_to"], "left_anti")
+        .join(starts, ["customer_id", "valid_to"], "left")
+        .filter(~F.coalesce(followed, F.lit(False)))
         .select("customer_id", F.lit("gap").alias("problem"))
     )
     return overlap.unionByName(inverted).unionByName(open_versions).unionByName(duplicate_sk).unionByName(gap).distinct()

@@ -74,7 +74,7 @@ def finish(versions: DataFrame, key: str, check_cols: Sequence[str], sk_name: st
 
 
 def history_from_snapshots(
-    rows: DataFrame, key: str, check_cols: Sequence[str], stamp_col: str, sk_name: str
+    rows: DataFrame, key: str, check_cols: Sequence[str], stamp_col: str, sk_name: str, checked: bool = False
 ) -> DataFrame:
     """The whole history from every snapshot at once.
 
@@ -82,12 +82,13 @@ def history_from_snapshots(
     differ from the row before, which is exactly the open version at that
     point; ``valid_to`` is the next opened version's start. One shuffle by key;
     a key has at most one row per snapshot, so no partition can be hot.
+    ``checked`` says the rows already went through :func:`checked_rows`.
     """
-    checked = checked_rows(rows, key, check_cols, stamp_col)
+    distinct = rows if checked else checked_rows(rows, key, check_cols, stamp_col)
     ordered = Window.partitionBy(key).orderBy(stamp_col)
     prev = [F.lag(c).over(ordered) for c in check_cols]
     first = F.row_number().over(ordered) == 1
-    opens = checked.withColumn("_opens", first | changed([F.col(c) for c in check_cols], prev)).filter("_opens")
+    opens = distinct.withColumn("_opens", first | changed([F.col(c) for c in check_cols], prev)).filter("_opens")
     versions = opens.select(
         key,
         *check_cols,
@@ -131,13 +132,11 @@ def merge_snapshot(
     has_open = F.col("valid_from").isNotNull()
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     change = in_batch & has_open & changed([F.col(c) for c in check_cols], [F.col(f"_b_{c}") for c in check_cols])
-    kept_open = met.filter(has_open).select(
-        key, *check_cols, "valid_from", F.when(change, stamp).otherwise(no_end).alias("valid_to")
-    )
-    reopened = met.filter(change | (in_batch & ~has_open)).select(
-        key, *new_values, stamp.alias("valid_from"), no_end.alias("valid_to")
-    )
-    return finish(closed.unionByName(kept_open).unionByName(reopened), key, check_cols, sk_name)
+    # Each row of the join gives the version that was open, the one that opens now, or both.
+    old = F.struct(*check_cols, "valid_from", F.when(change, stamp).otherwise(no_end).alias("valid_to"))
+    new = F.struct(*new_values, stamp.alias("valid_from"), no_end.alias("valid_to"))
+    versions = F.array_compact(F.array(F.when(has_open, old), F.when(change | (in_batch & ~has_open), new)))
+    return finish(closed.unionByName(met.select(key, F.inline(versions))), key, check_cols, sk_name)
 
 
 def versions_covering(history: DataFrame, instant: dt.datetime) -> DataFrame:

@@ -27,7 +27,7 @@ from kpiforge.operators.staging import (
     stage_orders,
     stage_subscription_events,
 )
-from kpiforge.sources.tables import new_work_dir, publish_table, read_source
+from kpiforge.sources.tables import new_work_dir, read_source, read_table
 
 # The billing plan's monthly price, used by the MRR tie-out.
 PLAN_PRICE = "5.99"
@@ -52,7 +52,7 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 def _stored(spark: SparkSession, df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back."""
     path = new_work_dir(spark, purpose)
-    publish_table(df, path, partition_by)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,14 +90,28 @@ def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history_merge_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest extract into the stored history of all earlier extracts."""
-    extracts = hist.stage_customer_extracts(_src(spark, folder, "customer_extracts"))
+    extracts = _src(spark, folder, "customer_extracts")
     latest = extracts.agg(F.max("extracted_at")).first()[0]
-    earlier = extracts.filter(F.col("extracted_at") < wall_clock(latest))
-    store = new_work_dir(spark, "customer_history")
-    history = hist.replay_extracts(spark, earlier, store)
-    batch = extracts.filter(F.col("extracted_at") == wall_clock(latest))
-    has_history = history.limit(1).count() > 0
-    return hist.apply_extract(history if has_history else None, batch, latest)
+    store = hist.HistoryStore(spark, new_work_dir(spark, "customer_history"))
+    if latest is not None:
+        store.make_current(store.apply(extracts.filter(F.col("extracted_at") < wall_clock(latest))))
+        store.make_current(store.merge(extracts.filter(F.col("extracted_at") == wall_clock(latest))))
+    return store.current()
+
+
+def customer_history_late_extract(
+    spark: SparkSession, folder: str, late: dt.datetime = dt.datetime(2025, 7, 1, 2)
+) -> DataFrame:
+    """Versions that change when the extract stamped ``late`` arrives after all others.
+
+    The history of the other extracts is stored first; the late one then repairs it from its place on.
+    """
+    extracts = _src(spark, folder, "customer_extracts")
+    store = hist.HistoryStore(spark, new_work_dir(spark, "customer_history"))
+    store.make_current(store.apply(extracts.filter(F.col("extracted_at") != wall_clock(late))))
+    before = store.current()
+    store.make_current(store.apply(extracts))
+    return hist.history_changes(before, store.current())
 
 
 def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,16 +223,9 @@ def event_type_accepted_values_check(spark: SparkSession, folder: str) -> DataFr
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Mart revenue against fact revenue; one row when they differ by more than a cent."""
-    from kpiforge.functions.money import line_amount
-
-    orders = _orders(spark, folder)
-    mart = marts.mart_revenue_summary(orders)
-    # The fact's revenue is its per-line amount over every staged line; the
-    # customer key plays no part in it, so the fact's measures are summed
-    # without building the customer history.
-    fact_revenue = orders.select(line_amount("quantity", "unit_price").alias("revenue"))
-    return ctl.reconcile_totals(mart, fact_revenue, "revenue")
+    """Stored mart revenue against stored fact revenue; one row when they differ by more than a cent."""
+    mart = revenue_summary_mart(spark, folder)
+    return ctl.reconcile_totals(mart, orders_fact_build(spark, folder), "revenue")
 
 
 def mrr_tie_out(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,7 +591,7 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "streaming_monthly_revenue")
     q = monthly_revenue_stream(source_stream(spark, folder, "order_lines"), f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/result").orderBy("month_start")
+    return read_table(spark, f"{work}/result").orderBy("month_start")
 
 
 def member_state_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -638,11 +645,26 @@ def controls_report(spark: SparkSession, folder: str) -> DataFrame:
     return report(spark, tables)
 
 
-def kpi_build(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole KPI build, published only when no error control fails."""
     from kpiforge.plans.build import kpi_build as build
 
-    return build(spark, folder, new_work_dir(spark, "kpi_build"))
+    return build(spark, folder, target or new_work_dir(spark, "kpi_build"))
+
+
+def executive_dashboard(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Monthly dashboard figures, read by name from the marts that a new build publishes."""
+    from kpiforge.plans.build import executive_dashboard as dashboard
+
+    kpi_build(spark, folder, target)
+    return dashboard(spark)
+
+
+def scheduled_kpi_builds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """A KPI build after every customer extract, with what each published and restated."""
+    from kpiforge.plans.build import scheduled_kpi_builds as scheduled
+
+    return scheduled(spark, folder, target or new_work_dir(spark, "scheduled_kpi_builds"))
 
 
 # --- SQL restatements -------------------------------------------------------------

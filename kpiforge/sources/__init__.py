@@ -10,11 +10,13 @@ from kpiforge.sources.tables import (
     CSV_OPTIONS,
     SourceLoadError,
     conform,
+    current_folder,
     new_work_dir,
     publish_table,
     publish_view,
     read_seed,
     read_source,
+    read_table,
     work_root,
     write_seed,
 )
@@ -27,11 +29,13 @@ __all__ = [
     "RAW_SCHEMAS",
     "SourceLoadError",
     "conform",
+    "current_folder",
     "new_work_dir",
     "publish_table",
     "publish_view",
     "read_seed",
     "read_source",
+    "read_table",
     "work_root",
     "write_seed",
 ]

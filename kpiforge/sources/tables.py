@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from kpiforge.sources.schemas import RAW_SCHEMAS
 
@@ -37,12 +39,22 @@ class SourceLoadError(ValueError):
     """A raw source holds a value that cannot take its declared type."""
 
 
+def _keeps_value(col: Column, dtype: DataType) -> Column:
+    """Whether ``col`` can take the type and, for numbers, has the same value afterwards."""
+    taken = col.try_cast(dtype)
+    if isinstance(dtype, NumericType):
+        exact = col.cast("string").try_cast("decimal(38,10)")
+        return F.coalesce(taken.cast("decimal(38,10)") == exact, F.lit(False))
+    return taken.isNotNull()
+
+
 def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Select the declared columns in order, cast to their declared types.
 
     Columns already stored with the declared type pass through untouched. For
-    the others a ``try_cast`` is checked: if any non-NULL value fails to cast,
-    the load fails with :class:`SourceLoadError` naming the source.
+    the others a ``try_cast`` is checked: if any non-NULL value fails to cast or
+    a number loses digits (an id of 1.7, a price of 9.999), the load fails with
+    :class:`SourceLoadError` naming the source.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -52,7 +64,7 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
     if to_cast:
         bad = df.select(
             *[
-                F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name)
+                F.count_if(F.col(f.name).isNotNull() & ~_keeps_value(F.col(f.name), f.dataType)).alias(f.name)
                 for f in to_cast
             ]
         ).first()
@@ -81,7 +93,8 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     An unquoted empty field is NULL and a quoted one (``""``) an empty
     string. The CSV reader would fold both into NULL, so quoted empties are
-    read as a NUL mark first and turned back into empty strings.
+    read as a NUL mark first and turned back into empty strings. ``path`` is a
+    CSV file or folder, or a seed written by :func:`write_seed`.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
@@ -89,7 +102,7 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .schema(schema)
-        .csv(path)
+        .csv(current_folder(spark, path) or path)
     )
     return raw.select(
         *[
@@ -101,40 +114,63 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-# Name of the empty file left in every folder this library writes; readers
-# skip names starting with an underscore.
-OUTPUT_MARK = "_KPIFORGE_OUTPUT"
+# Replaceable tables. Each write goes to a new folder of its own, and a row of the switch log then
+# makes it the current one. A write that fails leaves the old rows readable, and can be repeated.
+# Old versions are kept. One job at a time may write to a table.
+_SWITCH_LOG = "_switches"
+_SWITCH_SCHEMA = "number bigint, version string"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A Parquet table, or None where there is no such folder; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a folder this library did not write.
+def append_row(spark: SparkSession, path: str, schema: str, values: tuple) -> None:
+    """Add one row to a Parquet table as one file, so that readers see it whole or not at all."""
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(path)
 
-    Replacing a folder deletes what is in it, so only a missing folder or one
-    carrying :data:`OUTPUT_MARK` from an earlier write of this library may be
-    replaced.
-    """
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p) and not fs.exists(p.suffix("/" + OUTPUT_MARK)):
-        raise FileExistsError(f"{path} exists and was not written by this library; refusing to replace it")
+
+def _last_switch(spark: SparkSession, path: str) -> tuple[int, str | None] | None:
+    log = read_if_exists(spark, f"{path}/{_SWITCH_LOG}", _SWITCH_SCHEMA)
+    if log is None:
+        return None
+    last = log.agg(F.max(F.struct("number", "version")).alias("last")).first()["last"]
+    return (0, None) if last is None else (last.number, last.version)
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.create(p.suffix("/" + OUTPUT_MARK), True).close()
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder with the plain files of a replaceable table's last complete write; None if there is none."""
+    last = _last_switch(spark, path)
+    return None if last is None or last[1] is None else f"{path}/{last[1]}"
+
+
+def _replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    last = _last_switch(spark, path)
+    if last is None:
+        try:
+            spark.read.option("recursiveFileLookup", "true").text(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            raise FileExistsError(f"{path} exists and was not written by this library; refusing to write there")
+        last = (0, None)
+        # Marks the folder as ours, so that a first write that fails can be repeated.
+        append_row(spark, f"{path}/{_SWITCH_LOG}", _SWITCH_SCHEMA, last)
+    version = f"version-{uuid.uuid4().hex}"
+    write(f"{path}/{version}")
+    append_row(spark, f"{path}/{_SWITCH_LOG}", _SWITCH_SCHEMA, (last[0] + 1, version))
 
 
 def write_seed(df: DataFrame, path: str) -> None:
-    """Write headered UTF-8 CSV, replacing earlier output of this library in ``path``."""
-    spark = df.sparkSession
-    _check_replaceable(spark, path)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    _mark(spark, path)
+    """Write headered UTF-8 CSV, replacing earlier output in ``path``; see :func:`current_folder` for the files."""
+    _replace(df.sparkSession, path, lambda folder: df.write.options(**CSV_OPTIONS).csv(folder))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -144,14 +180,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
-    """Store a model as parquet, fully replacing an earlier write of this library there."""
-    spark = df.sparkSession
-    _check_replaceable(spark, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _mark(spark, path)
+    """Store a model as Parquet, replacing what :func:`read_table` gave before only once the write is complete."""
+    _replace(df.sparkSession, path, lambda folder: df.write.partitionBy(*partition_by).parquet(folder))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`publish_table` last stored in ``path``."""
+    folder = current_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table in {path}")
+    return spark.read.parquet(folder)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -20,7 +20,7 @@ from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_star
 from kpiforge.functions.money import MONEY, line_amount
 from kpiforge.operators.periods import money_sum
 from kpiforge.sources.schemas import EVENT_BUSINESS_COLUMNS, ORDER_BUSINESS_COLUMNS, RAW_SCHEMAS
-from kpiforge.sources.tables import publish_table
+from kpiforge.sources.tables import publish_table, read_table
 
 EPOCH = "landing_epoch"
 
@@ -226,4 +226,4 @@ def compact_member_state(spark: SparkSession, changes_path: str, out_path: str)
     compacted table see one row per member without scanning every change.
     """
     publish_table(member_state(spark, changes_path), out_path)
-    return spark.read.parquet(out_path)
+    return read_table(spark, out_path)

@@ -65,7 +65,7 @@ def test_export_job_reloads_every_staged_table(spark, small, tmp_path):
 
 
 def test_writers_replace_only_their_own_output(spark, tmp_path):
-    from kpiforge.sources.tables import publish_table
+    from kpiforge.sources.tables import publish_table, read_table
 
     df = spark.createDataFrame([(1,)], "x int")
     foreign = tmp_path / "foreign"
@@ -79,4 +79,4 @@ def test_writers_replace_only_their_own_output(spark, tmp_path):
     own = str(tmp_path / "own")
     publish_table(df, own)
     publish_table(df.union(df), own)
-    assert spark.read.parquet(own).count() == 2
+    assert read_table(spark, own).count() == 2

@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same, duck
 
 from kpiforge.plans import jobs
-from kpiforge.sources.tables import read_source
+from kpiforge.sources.tables import read_source, read_table
 from kpiforge.streaming import jobs as stream
 
 
@@ -58,7 +58,7 @@ def test_monthly_revenue_stream_counts_each_line_once(spark, small, tmp_path, wa
     for i, part in enumerate(parts + parts[:1]):
         _drop(part, watched, "order_lines", i)
         stream.monthly_revenue_stream(stream.source_stream(spark, watched, "order_lines"), result, ckpt).awaitTermination()
-    assert_same(spark.read.parquet(result), duck(small), jobs.STREAMING_MONTHLY_REVENUE_SQL)
+    assert_same(read_table(spark, result), duck(small), jobs.STREAMING_MONTHLY_REVENUE_SQL)
 
 
 def test_member_state_keeps_state_across_restarts(spark, small, tmp_path, watched):
