@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.money import MONEY
@@ -255,3 +255,25 @@ def run_controls(
         for c in controls
     ]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def controls_history(reports: DataFrame) -> DataFrame:
+    """Each control's failures in every build beside those of its build before.
+
+    ``reports`` has ``build_id``, ``control_name``, ``severity``, ``failures`` (NULL: couldn't run) and
+    ``reported_at``. Of several reports on one control in a build the latest counts, then the one with the
+    most failures, then the first severity by name.
+    """
+    one = ["build_id", "control_name"]
+    latest = (
+        reports.groupBy(*one, "reported_at", "failures").agg(F.min("severity").alias("severity"))
+        .groupBy(*one).agg(F.max(F.struct("reported_at", "failures", "severity")).alias("report"))
+        .select(*one, "report.reported_at", "report.severity", "report.failures")
+    )
+    before = Window.partitionBy("control_name").orderBy("reported_at", "build_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return latest.select(
+        *one, "reported_at", "severity", "failures",
+        F.when(F.col("failures") == 0, "pass").when(F.col("failures").isNotNull(), F.col("severity")).alias("verdict"),
+        F.last("failures", ignorenulls=True).over(before).alias("previous_failures"),
+    ).withColumn("change", F.col("failures") - F.col("previous_failures"))

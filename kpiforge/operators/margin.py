@@ -51,6 +51,45 @@ def gross_margin_by(
     return out.select(*cols)
 
 
+def margin_bridge(lines: DataFrame) -> DataFrame:
+    """Why gross margin moved from one month with sales to the next, in percentage points per product.
+
+    ``price_effect`` and ``cost_effect`` come from the product's own unit price and unit cost,
+    ``mix_effect`` from its share of revenue. A month's total effects add up to its change in margin.
+    """
+    per = lines.groupBy("month_start", "product_id").agg(
+        *[e.cast("double").alias(n) for n, e in zip("rcq", margin_measures(True).values())])
+    # One row per month: its totals, those of the month before and the month after.
+    in_order = Window.orderBy("month_start")
+    months = lines.groupBy("month_start").agg(
+        *[e.cast("double").alias(n) for n, e in zip(("t1", "all_cogs"), margin_measures().values())]
+    ).withColumn("m1", F.try_divide(F.col("t1") - F.col("all_cogs"), F.col("t1"))).select(
+        "month_start", "t1", F.lag("t1").over(in_order).alias("t0"), F.lag("m1").over(in_order).alias("m0"),
+        F.lag("month_start").over(in_order).alias("before"))
+
+    # Each figure counts once for its own month and once, as the earlier value, for the next.
+    none = F.lit(0.0)
+    own = per.select("month_start", "product_id", *[F.col(c).alias(f"{c}1") for c in "rcq"],
+                     *[none.alias(f"{c}0") for c in "rcq"])
+    earlier = per.withColumnRenamed("month_start", "before").join(months.select("before", "month_start"), "before").select(
+        "month_start", "product_id", *[none.alias(f"{c}1") for c in "rcq"], *[F.col(c).alias(f"{c}0") for c in "rcq"])
+    measures = [f"{c}{i}" for c in "rcq" for i in (0, 1)]
+    both = own.unionByName(earlier).groupBy("month_start", "product_id").agg(*[F.sum(m).alias(m) for m in measures])
+    both = both.join(months.filter("before IS NOT NULL"), "month_start")
+
+    r0, r1, c0, c1, q0, q1, t0, t1, m0 = (F.col(c) for c in ("r0", "r1", "c0", "c1", "q0", "q1", "t0", "t1", "m0"))
+    comparable = (r0 != 0) & (q0 != 0)
+    growth = F.try_divide(q1, q0)
+    price = F.when(comparable, F.try_divide(100 * c0 * (F.try_divide(r1, r0) - growth), t1)).otherwise(none)
+    cost = F.when(comparable, F.try_divide(100 * (c0 * growth - c1), t1)).otherwise(none)
+    total = 100 * (
+        F.try_divide(r1 - c1, t1) - F.try_divide(r0 - c0, t0) - m0 * (F.try_divide(r1, t1) - F.try_divide(r0, t0)))
+    effects = {"price_effect": price, "cost_effect": cost, "mix_effect": total - price - cost, "total_effect": total}
+    known = (t0 != 0) & (t1 != 0)
+    return both.select(
+        "month_start", "product_id", *[F.when(known, F.round(e, 4)).alias(n) for n, e in effects.items()])
+
+
 def monthly_revenue_by_channel(lines: DataFrame) -> DataFrame:
     """Per month and channel: revenue, cogs, units and the channel's share of the month."""
     per = lines.groupBy("month_start", "channel_id").agg(*[e.alias(n) for n, e in margin_measures(True).items()])

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import sqltext as _q
-from kpiforge.functions.calendar import CALENDAR_END, month_start
+from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start
 from kpiforge.functions.money import MONEY, pct
 from kpiforge.operators.marts import REVENUE_SUMMARY_MART_SQL
 from kpiforge.operators.periods import money_sum
@@ -80,6 +80,43 @@ def warranty_rate_by_product(lines: DataFrame, claims: DataFrame, products: Data
     )
 
 
+def warranty_reserve(
+    staged_orders: DataFrame, claims: DataFrame, start: dt.date = CALENDAR_START, as_of: dt.date = CALENDAR_END,
+    window_days: int = 45,
+) -> DataFrame:
+    """Warranty cost still to come per product, on units sold less than ``window_days`` ago.
+
+    Units sold earlier show what a unit costs on each day after its sale; an open unit is expected to
+    cost what they did from its present age on.
+    """
+    dated = staged_orders.filter(F.col("order_date").between(F.lit(start), F.lit(as_of)))
+    age = F.datediff(F.lit(as_of), F.col("order_date"))
+    units = F.col("quantity").cast("bigint")
+    is_open = age < window_days
+    sold = dated.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(is_open, units)), F.lit(0)).alias("open_units"),
+        F.sum(F.when(~is_open, units)).alias("closed_units"),
+        F.count_if(is_open).alias("open_lines"),
+    )
+    lag = F.datediff("claim_date", "order_date")
+    filed = claims.filter((F.col("claim_type") == "warranty") & (F.col("claim_date") <= F.lit(as_of)))
+    costs = (
+        filed.join(dated.filter(~is_open).select("order_id", "product_id", "order_date").distinct(), "order_id")
+        .filter(lag.between(0, window_days))
+        .groupBy("product_id", lag.alias("day")).agg(F.sum("cost_to_company").cast("double").alias("cost"))
+    )
+    open_now = dated.filter(is_open).groupBy("product_id", age.alias("day")).agg(F.sum(units).alias("units"))
+    days = costs.select("product_id", "day", "cost", F.lit(0).cast("bigint").alias("units")).unionByName(
+        open_now.select("product_id", "day", F.lit(0.0).alias("cost"), "units"))
+    days = days.groupBy("product_id", "day").agg(F.sum("cost").alias("cost"), F.sum("units").alias("units"))
+    # A product has one row per day of the claim window.
+    later = Window.partitionBy("product_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = days.select("product_id", (F.col("units") * F.coalesce(F.sum("cost").over(later), F.lit(0.0))).alias("ahead"))
+    expected = ahead.groupBy("product_id").agg(F.sum("ahead").alias("ahead"))
+    reserve = F.when(F.col("open_lines") == 0, 0.0).otherwise(F.try_divide("ahead", F.col("closed_units").cast("double")))
+    return sold.join(expected, "product_id", "left").select("product_id", "open_units", reserve.alias("reserve"))
+
+
 def claims_cost_summary(claims: DataFrame) -> DataFrame:
     """Claims and their cost per month, claim type and resolution, text as stored."""
     return claims.groupBy(month_start("claim_date").alias("month_start"), "claim_type", "resolution").agg(

@@ -27,7 +27,8 @@ from kpiforge.operators.staging import (
     stage_orders,
     stage_subscription_events,
 )
-from kpiforge.sources.tables import new_work_dir, read_source, read_table
+from kpiforge.sources.schemas import CONTROL_REPORTS
+from kpiforge.sources.tables import conform, new_work_dir, read_source, read_table
 
 # The billing plan's monthly price, used by the MRR tie-out.
 PLAN_PRICE = "5.99"
@@ -242,6 +243,12 @@ def subscriber_roll_forward_check(spark: SparkSession, folder: str) -> DataFrame
     return roll_forward_violations(marts.mart_subscription_metrics(spark, _events(spark, folder)))
 
 
+def controls_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of every control in every stored report, with the change since the build before."""
+    reports = spark.read.parquet(f"{folder}/control_reports.parquet")
+    return ctl.controls_history(conform(reports, CONTROL_REPORTS, "control_reports"))
+
+
 # --- margin and revenue slices -----------------------------------------------
 
 
@@ -371,6 +378,20 @@ def orders_with_customer_version_as_of(spark: SparkSession, folder: str) -> Data
     return joined.select("order_id", "customer_id", "order_date", "version_valid_from", "version_geo_id", "customer_sk")
 
 
+def margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change in gross margin by price, cost and mix of each product."""
+    from kpiforge.operators.margin import margin_bridge as bridge
+
+    return bridge(_lines(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross profit and membership fees so far per acquisition channel and month of first order."""
+    from kpiforge.operators.fees import customer_lifetime_value as value
+
+    return value(_orders(spark, folder), _events(spark, folder))
+
+
 # --- claims ------------------------------------------------------------------
 
 
@@ -413,6 +434,13 @@ def warranty_claim_lag(spark: SparkSession, folder: str) -> DataFrame:
     return lag(_orders(spark, folder), _claims(spark, folder))
 
 
+def warranty_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    """Warranty cost still to come per product on units sold in the last 45 days."""
+    from kpiforge.operators.warranty import warranty_reserve as reserve
+
+    return reserve(_orders(spark, folder), _claims(spark, folder))
+
+
 # --- membership --------------------------------------------------------------
 
 
@@ -468,6 +496,22 @@ def arr_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return bridge(_events(spark, folder))
 
 
+def membership_revenue_recognition(spark: SparkSession, folder: str) -> DataFrame:
+    """Membership fees billed, recognised and deferred per month."""
+    from kpiforge.operators.fees import membership_revenue_recognition as recognition
+
+    return recognition(_events(spark, folder))
+
+
+def membership_runoff_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's members and their recurring revenue over the next twelve 30-day periods."""
+    from kpiforge.operators.fees import membership_runoff_forecast as forecast
+    from kpiforge.operators.membership import churn_hazard_by_tenure as hazard
+
+    events = _events(spark, folder)
+    return forecast(spark, events, hazard(events), float(PLAN_PRICE))
+
+
 # --- quality -----------------------------------------------------------------
 
 

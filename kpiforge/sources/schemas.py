@@ -87,6 +87,15 @@ CHANNELS = _schema(
     ("channel_name", StringType()),
 )
 
+# Stored control reports of earlier builds; not a source of the build itself.
+CONTROL_REPORTS = _schema(
+    ("build_id", LongType()),
+    ("control_name", StringType()),
+    ("severity", StringType()),
+    ("failures", LongType()),
+    ("reported_at", TimestampNTZType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
     "customer_extracts": CUSTOMER_EXTRACTS,
