@@ -73,7 +73,9 @@ def write_fact_batch(
     tagged = lines.withColumns({"order_month": month_start("order_date"), "load_batch": F.lit(batch)})
     fact = fct_orders(tagged, history, keep=FACT_PARTITIONS, probe=probe)
     (
-        fact.write.mode("overwrite")
+        # Gathers a month's rows, so that it gets a few files instead of one per task.
+        fact.hint("rebalance", "order_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FACT_PARTITIONS)
         .parquet(path)

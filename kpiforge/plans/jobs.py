@@ -4,6 +4,8 @@
 (``order_lines.parquet``, ``customer_extracts.parquet`` and so on). Every job
 reads whole tables, stages them and returns a lazy DataFrame; jobs that must
 store something write under the session's shared ``spark.checkpoint.dir``.
+Jobs with a ``target`` folder keep their history, progress or results there and
+continue from them the next time; without it they start in a new folder.
 """
 
 from __future__ import annotations
@@ -83,9 +85,9 @@ def staged_geo(spark: SparkSession, folder: str) -> DataFrame:
 # --- history -----------------------------------------------------------------
 
 
-def customer_history_replay(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history_replay(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Type-2 history replayed extract by extract, each version stored before the next."""
-    store = new_work_dir(spark, "customer_history")
+    store = target or new_work_dir(spark, "customer_history")
     return hist.replay_extracts(spark, _src(spark, folder, "customer_extracts"), store)
 
 
@@ -618,45 +620,45 @@ def incremental_orders_fact_refresh(spark: SparkSession, folder: str) -> DataFra
 # --- streaming ---------------------------------------------------------------
 
 
-def orders_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+def orders_stream_landing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land order lines as a stream into a staged table, each distinct line once."""
     from kpiforge.streaming.jobs import land_orders, landed_orders, source_stream
 
-    work = new_work_dir(spark, "orders_stream_landing")
+    work = target or new_work_dir(spark, "orders_stream_landing")
     q = land_orders(source_stream(spark, folder, "order_lines"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     return landed_orders(spark, f"{work}/table")
 
 
-def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_monthly_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, cogs and units kept current from streamed order lines."""
     from kpiforge.streaming.jobs import monthly_revenue_stream, source_stream
 
-    work = new_work_dir(spark, "streaming_monthly_revenue")
+    work = target or new_work_dir(spark, "streaming_monthly_revenue")
     q = monthly_revenue_stream(source_stream(spark, folder, "order_lines"), f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
     return read_table(spark, f"{work}/result").orderBy("month_start")
 
 
-def member_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+def member_state_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each member's current subscription state from the streamed ledger."""
     from kpiforge.streaming.jobs import member_state, source_stream
     from kpiforge.streaming.jobs import member_state_stream as stream_state
 
-    work = new_work_dir(spark, "member_state_stream")
+    work = target or new_work_dir(spark, "member_state_stream")
     q = stream_state(source_stream(spark, folder, "subscription_events"), f"{work}/changes", f"{work}/checkpoint")
     q.awaitTermination()
     return member_state(spark, f"{work}/changes")
 
 
-def streaming_revenue_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue of the order days an event-time watermark has finalised."""
+def streaming_revenue_with_watermark(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Revenue of the months that an event-time watermark has closed."""
     from kpiforge.streaming.jobs import finalised_monthly_revenue, revenue_with_watermark_stream, source_stream
 
-    work = new_work_dir(spark, "streaming_revenue_with_watermark")
-    q = revenue_with_watermark_stream(source_stream(spark, folder, "order_lines"), f"{work}/days", f"{work}/checkpoint")
+    work = target or new_work_dir(spark, "streaming_revenue_with_watermark")
+    q = revenue_with_watermark_stream(source_stream(spark, folder, "order_lines"), f"{work}/months", f"{work}/checkpoint")
     q.awaitTermination()
-    return finalised_monthly_revenue(spark, f"{work}/days")
+    return finalised_monthly_revenue(spark, f"{work}/months")
 
 
 # --- whole build -------------------------------------------------------------

@@ -22,22 +22,28 @@ RECOMMENDED_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, floor: int = 8) -> int:
-    """Initial shuffle partitions for a job reading ``input_bytes``.
+# More partitions than this cost the driver more memory for their locations than they save the
+# executors: above it, partitions grow instead and spill to disk.
+MAX_PARTITIONS = 20_000
 
-    Sized so that a shuffle of the whole input lands near ``target_bytes``
-    per partition; adaptive execution then merges partitions of the smaller
-    shuffles that follow aggregation.
+
+def shuffle_partitions_for(
+    shuffled_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, floor: int = 8, ceiling: int = MAX_PARTITIONS
+) -> int:
+    """Initial shuffle partitions for a job whose largest shuffle moves ``shuffled_bytes``.
+
+    Sized for ``target_bytes`` per partition within ``floor`` and ``ceiling``; adaptive execution then
+    merges partitions of the smaller shuffles.
     """
-    return max(floor, math.ceil(input_bytes / target_bytes))
+    return min(ceiling, max(floor, math.ceil(shuffled_bytes / target_bytes)))
 
 
-def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF`, and size shuffles when the input size is known."""
+def configure(spark: SparkSession, shuffled_bytes: int | None = None) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF`, and size shuffles when the bytes of the largest one are known."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
-    if input_bytes is not None:
-        n = str(shuffle_partitions_for(input_bytes))
+    if shuffled_bytes is not None:
+        n = str(shuffle_partitions_for(shuffled_bytes))
         spark.conf.set("spark.sql.shuffle.partitions", n)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     return spark

@@ -98,3 +98,80 @@ def test_stamps_do_not_depend_on_the_machine_time_zone(spark, monkeypatch):
         assert spark.range(1).select(wall_clock(stamp).cast("string")).first()[0] == "2024-07-01 02:00:00.000005"
     monkeypatch.undo()
     time.tzset()
+
+
+# Made-up extracts of three customers; the second one moves the first customer, the third moves it back.
+QUARTERS = [stamp(2024, 4, 1), stamp(2024, 7, 1), stamp(2024, 10, 1)]
+EXTRACTS = [
+    extract(1, 1, 1, QUARTERS[0]), extract(2, 2, None, QUARTERS[0]),
+    extract(1, 5, 1, QUARTERS[1]), extract(3, 1, 1, QUARTERS[1]),
+    extract(1, 1, 1, QUARTERS[2]), extract(2, 2, 4, QUARTERS[2]),
+]
+
+
+def test_late_and_corrected_extracts_repair_the_history(spark, tmp_path):
+    store = str(tmp_path / "h")
+    everything = extracts_df(spark, EXTRACTS)
+    before = hist.replay_extracts(spark, everything.filter(everything.extracted_at != QUARTERS[1]), store)
+    repaired = hist.replay_extracts(spark, everything, store)
+    assert rows_of(repaired) == rows_of(hist.history_from_extracts(everything))
+    changes = {(r.customer_id, r.valid_from, r.change, r.geo_id) for r in hist.history_changes(before, repaired).collect()}
+    assert changes == {
+        (1, QUARTERS[0], "changed", 1), (1, QUARTERS[1], "added", 5), (1, QUARTERS[2], "added", 1),
+        (3, QUARTERS[1], "added", 1),
+    }
+    corrected = extracts_df(spark, [extract(1, 7, 1, QUARTERS[1]) if r[:3] == EXTRACTS[2][:3] else r for r in EXTRACTS])
+    assert rows_of(hist.replay_extracts(spark, corrected, store)) == rows_of(hist.history_from_extracts(corrected))
+    assert rows_of(hist.HistoryStore(spark, store).current()) == rows_of(hist.history_from_extracts(corrected))
+
+
+def test_a_step_without_its_log_entry_is_ignored(spark, tmp_path):
+    store = tmp_path / "h"
+    everything = extracts_df(spark, EXTRACTS)
+    hist.replay_extracts(spark, everything.filter(everything.extracted_at < QUARTERS[2]), str(store))
+    # What a job leaves that stops while it moves a step's files into place: closed versions only.
+    done = next(p for p in store.glob("step=*") if (p / "state=closed").exists())
+    (store / "step=unfinished").mkdir()
+    os.link(next((done / "state=closed").glob("*.parquet")), store / "step=unfinished" / "part.parquet")
+    resumed = hist.replay_extracts(spark, everything, str(store))
+    assert rows_of(resumed) == rows_of(hist.history_from_extracts(everything))
+
+
+def test_a_newer_batch_is_merged_into_the_stored_history(spark, tmp_path):
+    everything = extracts_df(spark, EXTRACTS)
+    store = hist.HistoryStore(spark, str(tmp_path / "h"))
+    for at in QUARTERS:
+        store.make_current(store.merge(everything.filter(everything.extracted_at == at)))
+    reopened = hist.HistoryStore(spark, str(tmp_path / "h"))
+    assert rows_of(reopened.current()) == rows_of(hist.history_from_extracts(everything))
+    latest = everything.filter(everything.extracted_at == QUARTERS[2])
+    reopened.make_current(reopened.merge(latest.union(latest)))
+    assert rows_of(reopened.current()) == rows_of(hist.history_from_extracts(everything))
+    with pytest.raises(hist.HistoryError):
+        reopened.merge(everything.filter(everything.extracted_at == QUARTERS[1]))
+
+
+@pytest.mark.parametrize("build", ["replay", "one pass"])
+def test_rows_that_differ_only_in_the_signup_date_conflict(spark, tmp_path, build):
+    rows = extracts_df(spark, [*EXTRACTS, extract(3, 1, 1, QUARTERS[1], signup=stamp(2024, 5, 5).date())])
+    with pytest.raises(Exception, match="conflicting"):
+        if build == "replay":
+            hist.replay_extracts(spark, rows, str(tmp_path / "h"))
+        else:
+            hist.history_from_extracts(rows).collect()
+    assert not (tmp_path / "h").exists()
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
+def test_replay_is_the_same_in_every_machine_zone(spark, tmp_path, monkeypatch, zone):
+    import time
+
+    everything = extracts_df(spark, EXTRACTS)
+    expected = rows_of(hist.history_from_extracts(everything))
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        assert rows_of(hist.replay_extracts(spark, everything, str(tmp_path / "h"))) == expected
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -80,3 +80,36 @@ def test_writers_replace_only_their_own_output(spark, tmp_path):
     publish_table(df, own)
     publish_table(df.union(df), own)
     assert read_table(spark, own).count() == 2
+
+
+def test_a_write_that_fails_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kpiforge.sources.tables import publish_table, read_table
+
+    rows = spark.range(100).repartition(4)
+    broken = rows.withColumn("id", F.when(F.col("id") == 77, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(1))
+    fresh, table, seed = (str(tmp_path / name) for name in ("fresh", "table", "seed"))
+    publish_table(rows, table)
+    write_seed(rows, seed)
+    for write, path in [(publish_table, fresh), (publish_table, table), (write_seed, seed)]:
+        with pytest.raises(Exception, match="made to fail"):
+            write(broken, path)
+    assert read_table(spark, table).count() == 100
+    assert read_seed(spark, seed, rows.schema).count() == 100
+    for path in (fresh, table):
+        publish_table(rows.limit(7), path)
+        assert read_table(spark, path).count() == 7
+    write_seed(rows.limit(7), seed)
+    assert read_seed(spark, seed, rows.schema).count() == 7
+
+
+def test_numbers_that_would_lose_digits_fail_the_source(spark):
+    # Made-up claims with a fractional id and with a cost below a cent.
+    for claim_id, cost in [("1.7", "12.50"), ("1", "9.999")]:
+        df = spark.createDataFrame([(claim_id, 2, dt.date(2024, 1, 5), "warranty", "replaced", cost)],
+                                   "claim_id string, order_id long, claim_date date, claim_type string, resolution string, cost_to_company string")
+        for typed in (df, df.selectExpr("cast(claim_id as double) claim_id", "order_id", "claim_date", "claim_type",
+                                        "resolution", "cast(cost_to_company as double) cost_to_company")):
+            with pytest.raises(SourceLoadError, match="claims"):
+                conform(typed, CLAIMS, "claims")

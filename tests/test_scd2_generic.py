@@ -41,7 +41,8 @@ def test_price_history_of_products(spark):
     assert {(r.product_id, r.list_price) for r in as_of} == {(1, D("12.00")), (2, D("5.00"))}
 
 
-def test_shuffle_partitions_scale_with_input():
+def test_shuffle_partitions_scale_with_the_shuffle_up_to_a_limit():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * 1024**3) == 80
-    assert shuffle_partitions_for(100 * 1024**4) == 819200
+    assert shuffle_partitions_for(100 * 1024**4) == 20_000
+    assert shuffle_partitions_for(100 * 1024**4, ceiling=50_000) == 50_000

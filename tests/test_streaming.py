@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from oracle import assert_same, duck
+from rows import day, order, orders_df, stamp
 
 from kpiforge.plans import jobs
 from kpiforge.sources.tables import read_source, read_table
@@ -72,28 +74,47 @@ def test_member_state_keeps_state_across_restarts(spark, small, tmp_path, watche
     assert_same(compacted, duck(small), jobs.MEMBER_STATE_STREAM_SQL)
 
 
-def test_watermark_finalises_days_and_drops_lines_for_closed_days(spark, small, tmp_path, watched):
-    parts = _land_files(spark, small, str(tmp_path / "split"), "order_lines", "ingested_at", parts=4)
-    days, ckpt = str(tmp_path / "days"), str(tmp_path / "ckpt")
-    for i, part in enumerate(parts):
-        _drop(part, watched, "order_lines", i)
-        stream.revenue_with_watermark_stream(
-            stream.source_stream(spark, watched, "order_lines"), days, ckpt, allowance="5 days"
-        ).awaitTermination()
-    got = stream.finalised_monthly_revenue(spark, days).collect()
-    emitted = spark.read.parquet(days)
-    # Every day is emitted at most once and only closed days are emitted.
-    assert emitted.groupBy("order_day").count().filter("count > 1").count() == 0
-    full = {r.month_start: r.revenue for r in jobs.revenue_summary_mart(spark, small).collect()}
-    assert got and all(r.revenue <= full[r.month_start] for r in got)
-    # Only days the watermark passed are final: each ends at least the allowance
-    # before the latest order day seen.
-    latest = read_source(spark, small, "order_lines").agg({"order_date": "max"}).first()[0]
-    assert all((latest - r.order_day).days >= 5 for r in emitted.collect())
-    per_day = {
-        r.order_date: r.revenue
-        for r in jobs.staged_orders(spark, small)
-        .selectExpr("order_date", "round(quantity * unit_price, 2) AS revenue")
-        .groupBy("order_date").sum("revenue").withColumnRenamed("sum(revenue)", "revenue").collect()
-    }
-    assert all(r.revenue <= per_day[r.order_day] for r in emitted.collect())
+def _lines(spark, folder, number, rows):
+    orders_df(spark, rows).coalesce(1).write.parquet(os.path.join(folder, f"order_lines_{number}.parquet"))
+
+
+def test_watermark_closes_months(spark, tmp_path, watched):
+    months, ckpt = str(tmp_path / "months"), str(tmp_path / "ckpt")
+
+    def run():
+        source = stream.source_stream(spark, watched, "order_lines")
+        stream.revenue_with_watermark_stream(source, months, ckpt).awaitTermination()
+        return {r.month_start: (r.revenue, r.lines) for r in stream.finalised_monthly_revenue(spark, months).collect()}
+
+    # Made-up lines, delivered in four files with a restart after each.
+    _lines(spark, watched, 1, [order(1, 1, "10.00", when=day(2024, 1, 31)), order(2, 1, "20.00", when=day(2024, 2, 28))])
+    assert run() == {}
+    # January is open through February: a late line counts, a copy doesn't.
+    _lines(spark, watched, 2, [order(3, 1, "5.00", when=day(2024, 1, 2)), order(1, 1, "10.00", when=day(2024, 1, 31))])
+    assert run() == {}
+    _lines(spark, watched, 3, [order(4, 1, "1.00", when=day(2024, 3, 1))])
+    assert run() == {day(2024, 1, 1): (Decimal("15.00"), 2)}
+    # Now January is closed, and February closes with the first line of April.
+    _lines(spark, watched, 4, [order(5, 1, "99.00", when=day(2024, 1, 3)), order(6, 1, "7.00", when=day(2024, 2, 1)),
+                               order(7, 1, "1.00", when=day(2024, 4, 1))])
+    assert run() == {day(2024, 1, 1): (Decimal("15.00"), 2), day(2024, 2, 1): (Decimal("27.00"), 2)}
+
+
+def test_a_source_may_be_a_folder_and_other_tables_are_left_alone(spark, watched, tmp_path):
+    rows = [order(i, 1, "1.00", when=day(2024, 1 + i % 3, 5)) for i in range(30)]
+    orders_df(spark, rows).repartition(4).write.parquet(os.path.join(watched, "order_lines.parquet"))
+    orders_df(spark, [order(99, 1, "1.00")]).write.parquet(os.path.join(watched, "order_lines_old.parquet"))
+    table = str(tmp_path / "table")
+    stream.land_orders(stream.source_stream(spark, watched, "order_lines"), table, str(tmp_path / "ckpt")).awaitTermination()
+    assert {r.order_id for r in stream.landed_orders(spark, table).collect()} == set(range(30))
+    # A month's lines are gathered before they are written.
+    files = [f for _, _, names in os.walk(table) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3
+
+
+def test_a_later_copy_can_carry_an_earlier_landing_stamp(spark, watched, tmp_path):
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for number, landed in enumerate([stamp(2024, 2, 3), stamp(2024, 2, 1), stamp(2024, 2, 2)]):
+        _lines(spark, watched, number, [order(1, 1, "1.00", geo=None, ingested=landed)])
+        stream.land_orders(stream.source_stream(spark, watched, "order_lines"), table, ckpt).awaitTermination()
+    assert [r.first_ingested_at for r in stream.landed_orders(spark, table).collect()] == [stamp(2024, 2, 1)]
