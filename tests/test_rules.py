@@ -158,3 +158,14 @@ def test_calendar_keys_weeks_and_fiscal_labels(spark):
     assert cal[day(2024, 2, 29)].date_id == 20240229
     d = cal[day(2024, 12, 30)]
     assert (d.year, d.week, d.fiscal_period) == (2024, 1, "FY2024-Q4")
+
+
+def test_a_doubled_fact_row_breaks_the_revenue_reconciliation(spark, small, monkeypatch):
+    from kpiforge.plans import jobs
+
+    assert jobs.revenue_reconciliation(spark, small).count() == 0
+    fact = jobs.orders_fact_build(spark, small)
+    row = fact.filter("revenue > 1").orderBy("order_id", "product_id").limit(1)
+    monkeypatch.setattr(jobs, "orders_fact_build", lambda *_: fact.unionByName(row))
+    gap = jobs.revenue_reconciliation(spark, small).collect()
+    assert [-r.difference for r in gap] == [row.first().revenue]
