@@ -3,7 +3,8 @@
 A candidate is a long run of key-like characters with a digit, or a value assigned to a name
 such as password or token. Whether it is a secret is decided by a random forest on its length,
 how its characters change between kinds, how much of it is made of dictionary words, the path
-(source) of its document and the words beside it. The forest is trained on labelled findings.
+(source) of its document and the words beside it. The forest is trained on labelled findings. The
+dictionary is what the documents themselves use often.
 
 Results name a finding's place and digest, never the secret itself.
 """
@@ -33,8 +34,10 @@ CANDIDATE = re.compile(
 # Published formats of access keys, private tokens and webhook secrets.
 KEY_FORMATS = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[\w-]{10,}|sk_live_\w{16,}|AIza[\w-]{35}|[0-9a-f]{32,64}", re.ASCII)
 CREDENTIAL_WORDS = re.compile(r"(?i)pass|pwd|secret|token|key|credential|auth")
-HARMLESS_WORDS = re.compile(r"(?i)example|sample|dummy|test|commit|sha|md5|uuid|version|phone|fax|isbn|order|invoice")
-HARMLESS_VALUE = re.compile(r"(?i)example|change.?me|x{4,}|\*{3,}|1234|your[-_]|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[\d+/=_-]+$")
+HARMLESS_WORDS = re.compile(r"(?i)(?<![^\W\d_])(?:example|sample|dummy|test|commit|sha|md5|uuid|version|phone|fax|isbn|order|invoice)(?![^\W\d_])")
+# Placeholders anywhere in a value; identifiers and plain numbers only as the whole value.
+PLACEHOLDER = re.compile(r"(?i)example|change.?me|x{4,}|\*{3,}|^1234|your[-_]")
+PLAIN_NUMBER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[\d+/=_-]+")
 BESIDE = 40
 FEATURES = (
     "length", "entropy", "digit_share", "upper_share", "kind_changes", "letter_pairs",
@@ -67,6 +70,17 @@ def describe(value: str, before: str, after: str, path: str, words: frozenset[st
     ]
 
 
+def common_words(docs: DataFrame, one_in: int = 100_000) -> frozenset[str]:
+    """Words of three letters or more, in lower case, that are at least one in ``one_in`` of all such words.
+
+    All texts are counted; by its definition the result has at most ``one_in`` words. None for texts without words.
+    """
+    every = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit("\\p{L}{3,}"), F.lit(0))
+    counts = stored(docs.select(F.explode(every).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return frozenset(r.word for r in counts.where(F.col("n") * one_in >= total).select("word").toLocalIterator())
+
+
 def candidates(docs: DataFrame, words: frozenset[str] = frozenset(), path_column: str = "source") -> DataFrame:
     """Every candidate of every whole text: ``doc_id, start, length, value_sha256, label, features``.
 
@@ -76,6 +90,7 @@ def candidates(docs: DataFrame, words: frozenset[str] = frozenset(), path_column
     numbers, else NULL. NULL texts have no candidates; a NULL path is empty.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    dictionary = docs.sparkSession.sparkContext.broadcast(words)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,11 +100,11 @@ def candidates(docs: DataFrame, words: frozenset[str] = frozenset(), path_column
                     group = "value" if m["value"] else "run"
                     (a, b), value = m.span(group), m[group]
                     before, after = text[max(0, a - BESIDE) : a], text[b : b + BESIDE]
-                    harmless = HARMLESS_VALUE.search(value) or HARMLESS_WORDS.search(before[-12:])
+                    harmless = PLACEHOLDER.search(value) or PLAIN_NUMBER.fullmatch(value) or HARMLESS_WORDS.search(before[-12:])
                     named = group == "value" and len(value) >= 10 and re.search(r"\d", value) and re.search(r"[A-Za-z]", value)
                     label = 0 if harmless else 1 if named or KEY_FORMATS.fullmatch(value) else None
                     sha = hashlib.sha256(value.encode()).hexdigest()
-                    rows.append((doc_id, a, b - a, sha, label, describe(value, before, after, path or "", words, group == "value")))
+                    rows.append((doc_id, a, b - a, sha, label, describe(value, before, after, path or "", dictionary.value, group == "value")))
             names = ["doc_id", "start", "length", "value_sha256", "label", "features"]
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.list_(pa.float64())]
             columns = [list(c) for c in zip(*rows, strict=True)] or [[]] * len(names)
@@ -104,7 +119,7 @@ def candidates(docs: DataFrame, words: frozenset[str] = frozenset(), path_column
 def scan(
     docs: DataFrame,
     labelled: DataFrame | None = None,
-    words: frozenset[str] = frozenset(),
+    words: frozenset[str] | None = None,
     training_rows: int = 20_000,
     seed: int = 42,
 ) -> DataFrame:
@@ -112,11 +127,12 @@ def scan(
 
     ``docs`` needs ``doc_id`` and ``text``; ``source`` is the path, if there. ``labelled`` has findings
     labelled 0 or 1 in the form of :func:`candidates`; without it, the candidates whose format leaves no
-    doubt are the labelled ones. At most ``training_rows`` of them, drawn by digest, train the forest.
+    doubt are the labelled ones. ``words`` is the dictionary; without it, the documents' :func:`common_words` are.
+    At most ``training_rows`` of them, drawn by digest, train the forest.
     Returns ``doc_id, start, length, value_sha256, probability, is_secret``. Where labels of only one kind
     or none are known there is nothing to learn: every candidate then counts as a secret unless labelled 0.
     """
-    found = stored(candidates(docs, words), "secret-candidates")
+    found = stored(candidates(docs, common_words(docs) if words is None else words), "secret-candidates")
     known = (found if labelled is None else labelled).where("label is not null").select("label", "features", "value_sha256")
     sample = stored(known.orderBy(F.xxhash64("value_sha256", F.lit(seed)), "value_sha256").limit(training_rows), "labelled-findings")
     kept = ["doc_id", "start", "length", "value_sha256"]

@@ -239,6 +239,25 @@ def test_secrets_are_found_and_redacted(spark):
     assert secrets.scan(none_of(docs)).count() == 0
 
 
+def test_keys_count_as_secrets_whatever_their_last_character(spark):
+    # Keys made up for this test: digests of numbers, assigned as tokens; half of them end in a digit.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    rows = [(i, f'quiet river token = "{k}" under paper') for i, k in enumerate(keys)]
+    rows += [(100 + i, f"call 44325073790355{i:02d} about the quiet river") for i in range(40)]
+    found = secrets.scan(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("is_secret").collect()} == set(range(40))
+
+
+def test_dictionary_holds_the_words_that_texts_use_often(spark):
+    rows = [("River river, RIVER été",), ("été on 12 lone",), (None,), ("",)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert secrets.common_words(docs, one_in=3) == {"river", "été"}
+    assert secrets.common_words(docs) == {"river", "été", "lone"}
+    assert secrets.common_words(none_of(docs)) == frozenset()
+    share = secrets.FEATURES.index("dictionary_share")
+    assert secrets.describe("river12delta", "", "", "", frozenset({"river"}), False)[share] == 5 / 12
+
+
 def test_fingerprints_keep_shared_runs_and_edits(docs, texts):
     got = by_id(fingerprints.compare_edited(docs))
     for i, t in enumerate(texts):
