@@ -9,16 +9,19 @@ Workers hash texts and send packed arrays of hashes with counts, one per slice o
 a task per slice adds them up and fills its part of the filter. So a frequent n-gram is one number
 per batch, and no task sees more than its slice. The filter has at most ``filter_bytes``: beyond,
 more n-grams share its bits and unseen ones are taken for rare ones more often, but none is left out.
-Exact word counts, which the base score needs, are sent in pieces of bounded size, one pass each.
+The base score needs exact word counts. Words that are at least one in ``COMMON_ONE_IN`` of all tokens,
+so at most that many, are sent to the workers; the tokens that are rarer meet their counts in a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 MULTIPLIER, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 CHUNK_BYTES, GATHERED_TOKENS, ROWS = 1 << 20, 2_000_000, 1000
 LEVEL_BASE, PROBES, BITS_PER_ENTRY = 1.5, 3, 10
-WORD_PIECE = 12_000_000
+COMMON_ONE_IN = 4_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -252,75 +255,83 @@ def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair
         scores = np.add.reduceat(np.log10(chance), np.concatenate(([0], ends[:-1])))
         return np.diff(ends, prepend=0).tolist(), scores.tolist()
 
-    def base_scores(texts: list[str | None], keys: np.ndarray, logs: np.ndarray) -> tuple[list[int], list[float]]:
-        """Tokens of each text that are among ``keys``, and the sum of their ``logs``."""
+    keys, counts = common_words(slices, total)
+    common = spark.sparkContext.broadcast((keys, np.log10(counts + 0.1) - below))
+
+    def base_scores(texts: list[str | None]) -> tuple[list[int], list[float], list[np.ndarray]]:
+        """Common tokens of each text, the sum of their log probabilities, and the hashes of its other tokens."""
+        keys, logs = common.value
         words = token_hashes(texts)
-        starts = np.concatenate(([0], (np.flatnonzero(words == END_HASH) + 1)[:-1]))
+        ends = np.flatnonzero(words == END_HASH) + 1
+        starts = np.concatenate(([0], ends[:-1]))
         at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
         there = keys[at] == words
         known = np.add.reduceat(there.astype(np.int64), starts)
-        return known.tolist(), np.add.reduceat(np.where(there, logs[at], 0.0), starts).tolist()
-
-    def one_pass(piece, first: bool):
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, logs = piece.value
-            for whole in batches:
-                for at in range(0, whole.num_rows, ROWS):
-                    batch = whole.slice(at, ROWS)
-                    texts = batch.column(2).to_pylist()
-                    sizes, scores, known, base = [], [], [], []
-                    for a, b in chunks(texts):
-                        if first:
-                            for column, more in zip((sizes, scores), model_scores(texts[a:b]), strict=True):
-                                column += more
-                        for column, more in zip((known, base), base_scores(texts[a:b], keys, logs), strict=True):
-                            column += more
-                    if first:
-                        columns = [*batch.columns, pa.array(sizes), pa.array(scores), pa.array(known), pa.array(base)]
-                    else:
-                        known = pa.array(np.array(known) + batch.column(5).to_numpy())
-                        columns = [*batch.columns[:5], known, pa.array(np.array(base) + batch.column(6).to_numpy())]
-                    yield pa.RecordBatch.from_arrays(columns, names)
-
-        return add
-
-    names = ["doc_id", "held_out", "text", "n_tokens", "score", "n_known", "base"]
+        others = np.split(words[~there].view(np.int64), np.cumsum(ends - starts - known)[:-1])
+        return known.tolist(), np.add.reduceat(np.where(there, logs[at], 0.0), starts).tolist(), others
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids may repeat, so rows are numbered; the numbers are stored before they are used.
+        row = TaskContext.get().partitionId() << 40
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                texts = batch.column(2).to_pylist()
+                columns: tuple[list, ...] = ([], [], [], [], [])
+                for a, b in chunks(texts):
+                    for column, more in zip(columns, (*model_scores(texts[a:b]), *base_scores(texts[a:b])), strict=True):
+                        column += more
+                rows = pa.array(np.arange(row, row + len(texts)))
+                row += len(texts)
+                yield pa.RecordBatch.from_arrays([rows, *batch.columns[:2], *map(pa.array, columns[:4]), pa.array(columns[4], pa.list_(pa.int64()))], names)
+
+    names = ["row", "doc_id", "held_out", "n_tokens", "score", "n_known", "base", "others"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, held_out boolean, text string, n_tokens long, score double, n_known long, base double"
-    out = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
-    for i, (keys, counts) in enumerate(_word_pieces(slices)):
-        out = stored(out, "partly-scored") if i else out
-        piece = spark.sparkContext.broadcast((keys, (np.log10(counts + 0.1) - below).astype(np.float64)))
-        out = out.mapInArrow(one_pass(piece, first=not i), schema)
-    unknown = (F.col("n_tokens") - F.col("n_known")) * F.lit(float(np.log10(0.1) - below))
-    return out.select(
+    schema = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, score double, n_known long, base double, others array<long>"
+    texts = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
+    out = stored(texts.mapInArrow(scored, schema), "partly-scored")
+    rare = (
+        out.select("row", F.explode("others").alias("word"))
+        .join(rare_words(slices, total), "word")
+        .groupBy("row")
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.1) - F.lit(float(below))).alias("rare"))
+    )
+    n_known = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
+    unknown = (F.col("n_tokens") - n_known) * F.lit(float(np.log10(0.1) - below))
+    return out.drop("others").join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        "n_known",
+        n_known.alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + unknown).alias("base_score"),
+        (F.col("base") + F.coalesce("rare", F.lit(0.0)) + unknown).alias("base_score"),
         "score",
     )
 
 
-def _word_pieces(slices: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of all words, sorted, with their counts, in pieces of about ``WORD_PIECE``."""
-    keys, counts, size, none = [], [], 0, True
-    for row in slices.select("words", "counts").toLocalIterator():
-        keys.append(np.frombuffer(row["words"], np.uint64))
-        counts.append(np.frombuffer(row["counts"], np.int64))
-        size += len(keys[-1])
-        if size > WORD_PIECE:
-            yield _sorted(keys, counts)
-            keys, counts, size, none = [], [], 0, False
-    if size:
-        yield _sorted(keys, counts)
-    elif none:  # no training texts: a hash that no word has
-        yield np.zeros(1, np.uint64), np.zeros(1, np.int64)
-
-
-def _sorted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    every = np.concatenate(keys)
-    order = np.argsort(every)
-    return every[order], np.concatenate(counts)[order]
+def _unpacked(slices: DataFrame, least: float, most: float) -> DataFrame:
+    """Hashes and counts of the words that occur at least ``least`` and fewer than ``most`` times: ``word, n``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, counts in zip(batch.column(0), batch.column(1), strict=True):
+                n = np.frombuffer(counts.as_buffer(), np.int64)
+                kept = (n >= least) & (n < most)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(words.as_buffer(), np.int64)[kept]), pa.array(n[kept])], ["word", "n"])
+
+    return slices.select("words", "counts").mapInArrow(unpack, "word long, n long")
+
+
+def rare_words(slices: DataFrame, total: int) -> DataFrame:
+    """Words that are fewer than one in ``COMMON_ONE_IN`` of all ``total`` tokens."""
+    return _unpacked(slices, 0, total / COMMON_ONE_IN)
+
+
+def common_words(slices: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, sorted, and counts of all other words; there are at most ``COMMON_ONE_IN``."""
+    found = _unpacked(slices, total / COMMON_ONE_IN, math.inf).toArrow()
+    if not found.num_rows:  # no training texts: a hash that no word has
+        return np.zeros(1, np.uint64), np.zeros(1, np.int64)
+    keys = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["n"].to_numpy()[order]

@@ -164,7 +164,9 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.identify(none_of(docs), F.lit(False)).count() == 0
 
 
-def test_base_scores_are_exact_and_the_model_knows_its_texts(docs, texts):
+@pytest.mark.parametrize("one_in", [4_000_000, 50, 1])  # all, some and no words sent to the workers
+def test_base_scores_are_exact_and_the_model_knows_its_texts(docs, texts, monkeypatch, one_in):
+    monkeypatch.setattr(ngram_scoring, "COMMON_ONE_IN", one_in)
     got = by_id(ngram_scoring.score(docs, F.col("doc_id") % 5 == 0))
     tokens = [[*(t or "").encode().lower().split(), b"END"] for t in texts]
     counts = collections.Counter(w for i, t in enumerate(tokens) if i % 5 for w in t)
