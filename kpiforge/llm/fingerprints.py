@@ -12,12 +12,14 @@ minima: each step takes the lesser of two neighbours twice as far apart as befor
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAST_POSITION = (1 << 31) - 1
-# Ids of one bucket for finding the next document: at most so many rows, as ids don't repeat.
-BUCKET_IDS = 1024
+# Least number of ids in one range for finding the next document.
+RANGE_IDS = 1024
 
 
 def _apart(values: str, step: int, rule: str) -> str:
@@ -90,9 +92,11 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Documents dealt by ranges of ``doc_id``, and a window in which the row after each is the next document.
 
     Each range also gets a copy of the first document after it (``borrowed``), and the last the first of all;
-    so no order over the whole table is needed, only one of the ranges' first ids.
+    so no order over the whole table is needed, only one of the ranges' first ids. There are about as many
+    ranges as ids in each, so that both orders stay small: a million of each for 10**12 ids.
     """
-    bucket = F.floor(F.col("doc_id") / BUCKET_IDS)
+    span = docs.agg(F.max("doc_id").cast("decimal(38,0)") - F.min("doc_id")).first()[0] or 0
+    bucket = F.floor(F.col("doc_id") / max(RANGE_IDS, math.isqrt(int(span))))
     firsts = docs.groupBy(bucket.alias("bucket")).agg(F.min("doc_id").alias("first_id"))
     every = Window.partitionBy(F.lit(0)).orderBy("bucket")
     around = F.coalesce(F.lag("bucket").over(every), F.max("bucket").over(Window.partitionBy(F.lit(0))))

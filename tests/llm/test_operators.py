@@ -269,6 +269,9 @@ def test_fingerprints_keep_shared_runs_and_edits(docs, texts):
         assert 0 <= got[i].near_edited <= 1 and (edited != t or got[i].near_edited == 1)
     assert got[6].fingerprint == got[7].fingerprint and got[6].near_next == 1
     assert fingerprints.compare_edited(none_of(docs)).count() == 0
+    # Ids far apart, some below zero: the next document is the same.
+    spread = by_id(fingerprints.compare_edited(docs.withColumn("doc_id", (F.col("doc_id") - 7) * 999_999_937)))
+    assert all(tuple(spread[(i - 7) * 999_999_937])[1:] == tuple(got[i])[1:] for i in got)
 
 
 def test_winnowing_keeps_the_rightmost_least_hash_of_every_window(docs, texts):
