@@ -2,11 +2,10 @@
 
 A key holding a large share of the fact rows (one marketplace account can
 book a third of all order lines) would send all of them to one task of a
-shuffle join. :func:`join_salting_hot_keys` finds such keys first, spreads
-their fact rows over ``buckets`` salt values, and repeats only their
-dimension rows once per salt, so each hot key is joined by many tasks. The
-repeated side is bounded: a key is hot only if it holds at least ``share``
-of the rows, so at most ``1 / share`` keys are repeated ``buckets`` times.
+shuffle join. :func:`join_salting_hot_keys` finds such keys first. Their
+dimension rows are broadcast: a key is hot only if it holds at least ``share``
+of the rows, so there are at most ``1 / share`` of them. Their fact rows are
+spread evenly over all tasks of the shuffle that joins the other keys.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 # A key is hot when it holds at least this share of the rows; at most
 # 1 / HOT_KEY_SHARE keys can be hot.
 HOT_KEY_SHARE = 0.001
-# Number of tasks a hot key's rows are spread over.
-HOT_KEY_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
@@ -28,12 +25,11 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     share is returned, plus possibly a few below it, and never more than
     ``1 / share`` keys. Nothing is shuffled; each task keeps a bounded
     counter map and only the merged sketch reaches the driver. A key below
-    the share that slips in is merely salted, which changes no result.
+    the share that slips in is merely spread, which changes no result.
     """
-    if not 0 < share <= 1:
-        raise ValueError("share must lie in (0, 1]")
-    support = max(share, 1e-4)
-    found = df.select(key).stat.freqItems([key], support).first()[0]
+    if not 1e-4 <= share <= 1:  # the sketch's own limit
+        raise ValueError("share must lie between 0.0001 and 1")
+    found = df.select(key).stat.freqItems([key], share).first()[0]
     return [k for k in found if k is not None]
 
 
@@ -43,17 +39,15 @@ def join_salting_hot_keys(
     key: str,
     how: str = "left",
     share: float = HOT_KEY_SHARE,
-    buckets: int = HOT_KEY_BUCKETS,
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` with each hot key's rows spread over ``buckets`` tasks.
+    """``fact.join(dim, key, how)`` with the rows of hot keys and NULL keys spread over all tasks.
 
     Hot keys are found on ``probe`` (by default the fact itself); pass the raw
     table when the fact is an expensive lazy plan. A fact row's salt is a
-    hash of its own values, so a recomputed task salts it the same way, and
-    every salt of a hot key meets a copy of that key's dimension row, so the
-    result equals the plain join whatever the salt. ``dim`` should hold one
-    row per key. Cold keys and NULL keys keep salt 0 and a single dimension row.
+    hash of its own values, so a recomputed task salts it the same way. Salted
+    rows find nothing in the shuffle join, and hot ones get their dimension
+    row from the broadcast. ``dim`` should hold one row per key.
     """
     if how not in ("left", "inner"):
         raise ValueError("only left and inner joins are salted")
@@ -62,9 +56,12 @@ def join_salting_hot_keys(
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot, F.pmod(row_hash, F.lit(buckets)).cast("int")).otherwise(F.lit(0))
-    )
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_salt", F.explode(salts))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    salted = fact.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, row_hash).otherwise(F.lit(0)))
+    others = [c for c in dim.columns if c != key]
+    known = dim.withColumn("_found", F.lit(True))
+    cold = known.where(~is_hot).withColumn("_salt", F.lit(0).cast("long"))
+    few = known.where(is_hot).withColumnsRenamed({c: f"_hot_{c}" for c in [*others, "_found"]})
+    joined = salted.join(cold, [key, "_salt"], "left").join(F.broadcast(few), key, "left")
+    if how == "inner":
+        joined = joined.where(F.coalesce("_found", "_hot__found", F.lit(False)))
+    return joined.select(key, *[c for c in fact.columns if c != key], *[F.coalesce(c, f"_hot_{c}").alias(c) for c in others])

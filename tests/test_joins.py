@@ -17,15 +17,16 @@ def test_hot_keys_find_every_heavy_key_and_stay_bounded(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    # Made-up fact with two hot keys, cold keys, a key missing from the
-    # dimension and NULL keys; the dimension holds one row per key.
+    # Made-up fact with two hot keys, cold keys, a cold and a hot key missing
+    # from the dimension and NULL keys; the dimension holds one row per key.
     rows = [(1, i) for i in range(300)] + [(2, i) for i in range(200)] + [(k, k) for k in range(3, 60)]
-    rows += [(999, 1), (None, 2), (None, 3)]
+    rows += [(999, 1), (None, 2), (None, 3)] + [(1000, i) for i in range(100)]
     fact = spark.createDataFrame(rows, "k long, v long")
-    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 60)], "k long, name string")
+    dim = spark.createDataFrame([(k, f"name{k}" if k % 7 else None) for k in range(1, 60)], "k long, name string")
     for how in ("left", "inner"):
-        salted = join_salting_hot_keys(fact, dim, "k", how, share=0.05, buckets=7)
+        salted = join_salting_hot_keys(fact, dim, "k", how, share=0.05)
         plain = fact.join(dim, "k", how)
+        assert salted.columns == plain.columns
         assert normalised([tuple(r) for r in salted.select("k", "v", "name").collect()]) == normalised(
             [tuple(r) for r in plain.select("k", "v", "name").collect()]
         )
