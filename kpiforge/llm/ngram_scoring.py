@@ -7,8 +7,9 @@ count, so frequent n-grams cost few bits. A token's probability mixes the pair's
 
 Workers hash texts and send packed arrays of hashes with counts, one per slice of the hash range;
 a task per slice adds them up and fills its part of the filter. So a frequent n-gram is one number
-per batch, and no task sees more than its slice. The filter has at most ``filter_bytes``: beyond,
-more n-grams share its bits and unseen ones are taken for rare ones more often, but none is left out.
+per batch, and no task sees more than its slice. The filter has the same bits per entry at any size, and
+so the same share of unseen n-grams taken for rare ones. A small filter is sent to the workers. Of a
+larger one each slice stays with one task, to which the batches of texts send the n-grams they ask for.
 The base score needs exact word counts. Words that are at least one in ``COMMON_ONE_IN`` of all tokens,
 so at most that many, are sent to the workers; the tokens that are rarer meet their counts in a join.
 """
@@ -16,7 +17,7 @@ so at most that many, are sent to the workers; the tokens that are rarer meet th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -118,6 +119,20 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
 
 
+def levels_in(data: np.ndarray, keys: np.ndarray, order: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Level of each n-gram, by probing its run of bits level after level; mostly 0 for unseen ones."""
+    levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    while len(left):
+        level += 1
+        there = np.ones(len(left), bool)
+        for place in _places(keys, order, level, sizes):
+            at = starts + place
+            there &= (data[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        left, keys, starts, sizes = left[there], keys[there], starts[there], sizes[there]
+        levels[left] = level
+    return levels
+
+
 class CountFilter:
     """The log-frequency Bloom filter: one run of bits for each slice of the hash range."""
 
@@ -128,21 +143,28 @@ class CountFilter:
         self.data = np.concatenate(parts)
 
     def counts(self, hashes: np.ndarray, order: int) -> np.ndarray:
-        """Quantised count of each n-gram, by probing level after level; mostly 0 for unseen ones."""
-        levels = np.zeros(len(hashes), np.int64)
-        left, keys = np.arange(len(hashes)), _key(hashes)
+        """Quantised count of each n-gram."""
         part = (hashes >> self.shift).astype(np.int64)
-        starts, sizes = self.starts[part], self.sizes[part]
-        level = 0
-        while len(left):
-            level += 1
-            there = np.ones(len(left), bool)
-            for place in _places(keys, order, level, sizes):
-                at = starts + place
-                there &= (self.data[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left, keys, starts, sizes = left[there], keys[there], starts[there], sizes[there]
-            levels[left] = level
-        return count_of(levels)
+        return count_of(levels_in(self.data, _key(hashes), order, self.starts[part], self.sizes[part]))
+
+
+def text_scores(words: np.ndarray, counts_of: Callable[[np.ndarray, int], np.ndarray], spread: float, pair_weight: float) -> np.ndarray:
+    """Log probability of each text, given the hashes of all their tokens in turn.
+
+    ``counts_of`` gives the counts of distinct n-grams of an order, sorted by hash.
+    """
+    ends = np.flatnonzero(words == END_HASH) + 1
+    single, back = np.unique(words, return_inverse=True)
+    word_counts = counts_of(single, 1)
+    before = np.concatenate(([np.searchsorted(single, END_HASH)], back[:-1]))
+    pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
+    seen = counts_of(pairs, 2)[pair_back]
+    context = word_counts[before]
+    # A pair is at most as frequent as its first word; unseen first words say nothing.
+    share = np.where(context > 0, np.minimum(seen / np.maximum(context, 1), 1), 0)
+    weight = np.where(context > 0, pair_weight, 0)
+    chance = weight * share + (1 - weight) * (word_counts[back] + 0.1) / spread
+    return np.add.reduceat(np.log10(chance), np.concatenate(([0], ends[:-1])))
 
 
 def _totalled(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +174,7 @@ def _totalled(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], np.add.reduceat(counts, first)
 
 
-def gather(training: DataFrame, slice_bits: int, slice_bytes: int) -> DataFrame:
+def gather(training: DataFrame, slice_bits: int) -> DataFrame:
     """Counts of all words and the filter's bits, one row per slice of the hash range that has any."""
     shift = np.uint64(64 - slice_bits)
 
@@ -197,7 +219,7 @@ def gather(training: DataFrame, slice_bits: int, slice_bytes: int) -> DataFrame:
         (words, counts), (pairs, pair_counts) = grams
         levels = [level_of(counts), level_of(pair_counts)]
         entries = int(sum(v.sum() for v in levels))
-        size = min(slice_bytes, entries * BITS_PER_ENTRY // 8 + 8)
+        size = entries * BITS_PER_ENTRY // 8 + 8
         bits = np.zeros(8 * size, bool)
         for order, keys, own in ((1, _key(words), levels[0]), (2, pairs.astype(np.uint64), levels[1])):
             for level in range(1, int(own.max(initial=0)) + 1):
@@ -206,15 +228,73 @@ def gather(training: DataFrame, slice_bits: int, slice_bytes: int) -> DataFrame:
         packed_bits = np.packbits(bits, bitorder="little").tobytes()
         return pd.DataFrame(
             {"slice": [int(rows["slice"].iloc[0])], "words": [words.tobytes()], "counts": [counts.tobytes()],
-             "bits": [packed_bits], "n_words": [len(words)], "n_tokens": [int(counts.sum())]}
+             "bits": [packed_bits], "n_words": [len(words)], "n_tokens": [int(counts.sum())], "n_bytes": [size]}
         )
 
     grams = training.select(F.col("text").cast("string").alias("text")).mapInArrow(hashed, "slice long, n int, keys binary, counts binary")
     return grams.groupBy("slice").applyInPandas(
-        filled, "slice long, words binary, counts binary, bits binary, n_words long, n_tokens long"
+        filled, "slice long, words binary, counts binary, bits binary, n_words long, n_tokens long, n_bytes long"
     )
 
 
+def scores_by_slice(texts: DataFrame, slices: DataFrame, slice_bits: int, spread: float, pair_weight: float) -> DataFrame:
+    """Log probability of each text (``row``, ``text``) under a filter of any size: ``row, score``.
+
+    Each batch of texts asks every slice for its distinct n-grams there, once; the answers meet the batch's tokens again.
+    """
+    shift = np.uint64(64 - slice_bits)
+
+    def packed(rows: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
+        # The batch's own tokens come first, as slice -1.
+        words = np.concatenate(parts)
+        asked = [(-1, np.array(rows, np.int64).tobytes(), words.tobytes())]
+        grams = np.unique(words), np.unique(pair_hashes(words))
+        edges = np.arange((1 << slice_bits) + 1)
+        cuts = [np.searchsorted((g >> shift).astype(np.int64), edges) for g in grams]
+        keys = [_key(g).astype(np.uint32) for g in grams]
+        for i in np.flatnonzero((np.diff(cuts[0]) > 0) | (np.diff(cuts[1]) > 0)).tolist():
+            asked.append((i, *(k[c[i] : c[i + 1]].tobytes() for k, c in zip(keys, cuts, strict=True))))
+        columns = [[rows[0]] * len(asked), *zip(*asked, strict=True)]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["batch", "slice", "first", "second"])
+
+    def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, parts, size = [], [], 0
+        for batch in batches:
+            numbers, own = (c.to_pylist() for c in batch.columns)
+            for a, b in chunks(own):
+                parts.append(token_hashes(own[a:b]))
+                rows += numbers[a:b]
+                size += len(parts[-1])
+                if size > GATHERED_TOKENS:
+                    yield packed(rows, parts)
+                    rows, parts, size = [], [], 0
+        if rows:
+            yield packed(rows, parts)
+
+    def answered(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        data = np.frombuffer(held["bits"].iloc[0] if len(held) else bytes(1), np.uint8)
+
+        def levels(keys: bytes, order: int) -> bytes:
+            own = np.frombuffer(keys, np.uint32).astype(np.uint64)
+            return levels_in(data, own, order, np.zeros(len(own), np.uint64), np.full(len(own), 8 * len(data), np.uint64)).astype(np.uint8).tobytes()
+
+        return asked.assign(first=[levels(k, 1) for k in asked["first"]], second=[levels(k, 2) for k in asked["second"]])
+
+    def scored(batch: pd.DataFrame) -> pd.DataFrame:
+        own, *answers = batch.sort_values("slice")[["first", "second"]].itertuples(index=False, name=None)
+        # Slices are ranges of hashes, so their answers in turn are in the order of the hashes.
+        counts = [count_of(np.frombuffer(b"".join(a), np.uint8).astype(np.int64)) for a in zip(*answers, strict=True)]
+        scores = text_scores(np.frombuffer(own[1], np.uint64), lambda _, order: counts[order - 1], spread, pair_weight)
+        return pd.DataFrame({"row": np.frombuffer(own[0], np.int64), "score": scores})
+
+    schema = "batch long, slice long, first binary, second binary"
+    asked = stored(texts.select("row", "text").mapInArrow(asking, schema), "asked-ngrams")
+    bits = slices.select("slice", "bits").groupBy("slice")
+    answers = asked.where("slice >= 0").groupBy("slice").cogroup(bits).applyInPandas(answered, schema)
+    return asked.where("slice < 0").unionByName(answers).groupBy("batch").applyInPandas(scored, "row long, score double")
+
+
 def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair_weight: float = 0.6) -> DataFrame:
     """Log10 probability of every document under a model of those not held out.
 
@@ -222,38 +302,29 @@ def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair
     A-Z in lower case; the end of a text is a token too. Returns one row per input row: ``doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score, score``. ``base_score`` is that of exact word counts with
     0.1 added to each and to one unseen word, ``n_known`` the tokens seen in training. NULL texts are empty.
-    Without training texts every token is unknown.
+    Without training texts every token is unknown. A filter of up to ``filter_bytes`` is sent to the workers;
+    a larger one gives the same scores slice by slice.
     """
     spark = docs.sparkSession
     # As many slices as the session's shuffles have partitions, which users fit to their data.
     slice_bits = max(4, min(16, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
-    slices = stored(gather(docs.where(~held_out), slice_bits, filter_bytes >> slice_bits), "ngram-slices")
-    total, distinct = slices.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    slices = stored(gather(docs.where(~held_out), slice_bits), "ngram-slices")
+    total, distinct, size = slices.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_words", "n_bytes"))).first()
+    by_slice = size > filter_bytes
     parts = [np.zeros(1, np.uint8)] * (1 << slice_bits)
-    for row in slices.select("slice", "bits").toLocalIterator():
-        parts[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    if not by_slice:
+        for row in slices.select("slice", "bits").toLocalIterator():
+            parts[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     counted = spark.sparkContext.broadcast(CountFilter(slice_bits, parts))
     del parts
     below = np.log10(total + 0.1 * (distinct + 1))
     spread = total + 0.1 * (distinct + 1)
 
-    def model_scores(texts: list[str | None]) -> tuple[list[int], list[float]]:
-        """Tokens and log probability of each text under the filter's model."""
-        counts_of = counted.value.counts
+    def model_scores(texts: list[str | None]) -> tuple[list[int], list[float | None]]:
+        """Tokens of each text and, if the workers have the filter, its log probability under the model."""
         words = token_hashes(texts)
-        ends = np.flatnonzero(words == END_HASH) + 1
-        single, back = np.unique(words, return_inverse=True)
-        word_counts = counts_of(single, 1)
-        before = np.concatenate(([np.searchsorted(single, END_HASH)], back[:-1]))
-        pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
-        seen = counts_of(pairs, 2)[pair_back]
-        context = word_counts[before]
-        # A pair is at most as frequent as its first word; unseen first words say nothing.
-        share = np.where(context > 0, np.minimum(seen / np.maximum(context, 1), 1), 0)
-        weight = np.where(context > 0, pair_weight, 0)
-        chance = weight * share + (1 - weight) * (word_counts[back] + 0.1) / spread
-        scores = np.add.reduceat(np.log10(chance), np.concatenate(([0], ends[:-1])))
-        return np.diff(ends, prepend=0).tolist(), scores.tolist()
+        sizes = np.diff(np.flatnonzero(words == END_HASH) + 1, prepend=0).tolist()
+        return sizes, [None] * len(texts) if by_slice else text_scores(words, counted.value.counts, spread, pair_weight).tolist()
 
     keys, counts = common_words(slices, total)
     common = spark.sparkContext.broadcast((keys, np.log10(counts + 0.1) - below))
@@ -283,11 +354,14 @@ def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair
                         column += more
                 rows = pa.array(np.arange(row, row + len(texts)))
                 row += len(texts)
-                yield pa.RecordBatch.from_arrays([rows, *batch.columns[:2], *map(pa.array, columns[:4]), pa.array(columns[4], pa.list_(pa.int64()))], names)
+                numbers = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                kept = pa.array(texts if by_slice else [None] * len(texts), pa.string())
+                yield pa.RecordBatch.from_arrays([rows, *batch.columns[:2], *numbers, kept], names)
 
-    names = ["row", "doc_id", "held_out", "n_tokens", "score", "n_known", "base", "others"]
+    kinds = [pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+    names = ["row", "doc_id", "held_out", "n_tokens", "score", "n_known", "base", "others", "text"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, score double, n_known long, base double, others array<long>"
+    schema = f"row long, doc_id {id_type}, held_out boolean, n_tokens long, score double, n_known long, base double, others array<long>, text string"
     texts = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("string").alias("text"))
     out = stored(texts.mapInArrow(scored, schema), "partly-scored")
     rare = (
@@ -296,9 +370,12 @@ def score(docs: DataFrame, held_out: Column, filter_bytes: int = 256 << 20, pair
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 0.1) - F.lit(float(below))).alias("rare"))
     )
+    whole = out.drop("others", "text")
+    if by_slice:
+        whole = whole.drop("score").join(scores_by_slice(out, slices, slice_bits, spread, pair_weight), "row")
     n_known = F.col("n_known") + F.coalesce("n_rare", F.lit(0))
     unknown = (F.col("n_tokens") - n_known) * F.lit(float(np.log10(0.1) - below))
-    return out.drop("others").join(rare, "row", "left").select(
+    return whole.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

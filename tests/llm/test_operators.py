@@ -179,6 +179,14 @@ def test_base_scores_are_exact_and_the_model_knows_its_texts(docs, texts, monkey
     assert all(r.n_known == 0 for r in ngram_scoring.score(docs, F.lit(True)).collect())
 
 
+def test_scores_do_not_depend_on_where_the_filter_lies(docs):
+    whole = by_id(ngram_scoring.score(docs, F.col("doc_id") % 5 == 0))
+    by_slice = by_id(ngram_scoring.score(docs, F.col("doc_id") % 5 == 0, filter_bytes=128))
+    assert len(by_slice) == len(whole)
+    for i, row in whole.items():
+        assert tuple(by_slice[i]) == pytest.approx(tuple(row))
+
+
 def test_filter_never_loses_an_ngram():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 500).astype(np.uint64))
     levels = np.arange(len(keys)) % 9 + 1
