@@ -128,16 +128,22 @@ def scan(
     ``docs`` needs ``doc_id`` and ``text``; ``source`` is the path, if there. ``labelled`` has findings
     labelled 0 or 1 in the form of :func:`candidates`; without it, the candidates whose format leaves no
     doubt are the labelled ones. ``words`` is the dictionary; without it, the documents' :func:`common_words` are.
-    At most ``training_rows`` of them, drawn by digest, train the forest.
+    Distinct values of each label, drawn by digest, train the forest: at most half of ``training_rows`` each.
     Returns ``doc_id, start, length, value_sha256, probability, is_secret``. Where labels of only one kind
-    or none are known there is nothing to learn: every candidate then counts as a secret unless labelled 0.
+    or none are known there is nothing to learn: only candidates whose own format proves them then count as secrets.
     """
     found = stored(candidates(docs, common_words(docs) if words is None else words), "secret-candidates")
     known = (found if labelled is None else labelled).where("label is not null").select("label", "features", "value_sha256")
-    sample = stored(known.orderBy(F.xxhash64("value_sha256", F.lit(seed)), "value_sha256").limit(training_rows), "labelled-findings")
+    # A value that occurs in many places stands once for each label, with the features of one place.
+    values = known.groupBy("label", "value_sha256").agg(F.min_by("features", F.xxhash64("features", F.lit(seed))).alias("features"))
+    drawn = [
+        values.where(F.col("label") == label).orderBy(F.xxhash64("value_sha256", F.lit(seed)), "value_sha256").limit(training_rows // 2)
+        for label in (0, 1)
+    ]
+    sample = stored(drawn[0].unionByName(drawn[1]), "labelled-findings")
     kept = ["doc_id", "start", "length", "value_sha256"]
     if sample.select("label").distinct().count() < 2:
-        sure = F.coalesce(F.col("label"), F.lit(1)).cast("double")
+        sure = F.coalesce(F.col("label"), F.lit(0)).cast("double")
         return found.select(*kept, sure.alias("probability"), (sure > 0.5).alias("is_secret"))
     # Both kinds weigh the same, however rare one is.
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}

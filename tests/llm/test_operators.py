@@ -258,6 +258,24 @@ def test_keys_count_as_secrets_whatever_their_last_character(spark):
     assert {r.doc_id for r in found.where("is_secret").collect()} == set(range(40))
 
 
+def test_rare_secrets_are_learnt_among_many_harmless_values(spark):
+    # Credentials and card numbers below are made up for this test.
+    rows = [(i, f"some words password=ab{i:02d}cd77ef90{i:02d}xy then text") for i in range(5)]
+    rows += [(100 + i, f"pay with 4432507379{i:06d} or call") for i in range(400)]
+    rows += [(1000 + i, "pay with 4432507379999999 or call") for i in range(400)]
+    rows += [(2000 + i, f"pay with 44325073790355x{i} or call") for i in range(9)]
+    found = secrets.scan(spark.createDataFrame(rows, "doc_id long, text string"), training_rows=20)
+    assert {r.doc_id for r in found.where("is_secret").collect()} == set(range(5))
+
+
+def test_without_known_secrets_unproven_values_stay(spark):
+    # Card numbers made up for this test.
+    rows = [(i, f"see catalogue/garden-chair-{i:02d}/blue or call 44325073790355{i:02d}") for i in range(20)]
+    for texts in (rows, [(i, t.split(" or ")[0]) for i, t in rows]):
+        found = secrets.scan(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert found.count() >= 20 and found.where("is_secret").count() == 0
+
+
 def test_dictionary_holds_the_words_that_texts_use_often(spark):
     rows = [("River river, RIVER été",), ("été on 12 lone",), (None,), ("",)]
     docs = spark.createDataFrame(rows, "text string")
