@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.columns import stored
 
-# A value assigned to a telling name, or a run of 12 or more key-like characters with a digit.
+# A value assigned to a telling name, or a run of 12 or more key-like characters with a digit, both of any length.
+# Each run is looked through from its start only, so time grows with the text's length. Letters before a telling name are
+# passed over, as the run would otherwise take in the name and end where the value may go on.
 CANDIDATE = re.compile(
-    r"(?i:pass(?:word|wd)?|pwd|secret|token|api_?key|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,512})"
-    r"|(?<![\w+/=-])(?=[A-Za-z_+/=-]{0,64}\d)(?P<run>[\w+/=-]{12,})",
+    r"(?:(?<![\w+/=-])[A-Za-z_+/=-]+?)?(?i:pass(?:word|wd)?|pwd|secret|token|api_?key|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<value>[^\s\"'<>,;]{6,})"
+    r"|(?<![\w+/=-])(?=[A-Za-z_+/=-]*\d)(?P<run>[\w+/=-]{12,})",
     re.ASCII,
 )
 # Published formats of access keys, private tokens and webhook secrets.

@@ -276,6 +276,16 @@ def test_without_known_secrets_unproven_values_stay(spark):
         assert found.count() >= 20 and found.where("is_secret").count() == 0
 
 
+def test_long_values_are_found_whole(spark):
+    # Keys made up for this test.
+    key = "".join(base64.b64encode(hashlib.sha512(str(i).encode()).digest()).decode().strip("=") for i in range(24))
+    path = "/".join(["garden"] * 20)
+    texts = [f'token = "{key}" end', f"see {path}/{key[:40]}7 end", f"{path}_token={key}.{key} end", "x" * 300_000 + " " + "pass" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.length) for r in secrets.candidates(docs).collect()}
+    assert found == {(0, 9, len(key)), (1, 4, len(path) + 42), (2, len(path) + 7, 2 * len(key) + 1)}
+
+
 def test_dictionary_holds_the_words_that_texts_use_often(spark):
     rows = [("River river, RIVER été",), ("été on 12 lone",), (None,), ("",)]
     docs = spark.createDataFrame(rows, "text string")
