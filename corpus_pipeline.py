@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` holds what the stage before it kept and
 ``folder`` the tables that lie beside the documents. All but the last return documents with the
-same columns. :func:`run` writes every stage's result as Parquet and hands the next stage the files.
+same columns. Ids may be NULL or repeat: every row is a document of its own. :func:`run` writes every stage's result as Parquet and hands the next stage the files.
 """
 
 from __future__ import annotations
@@ -14,6 +14,20 @@ from kpiforge.llm import decontamination, language_id, secrets, simhash, source_
 from kpiforge.llm.columns import stored
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with id and text hash together in ``doc_id``, so that only equal documents share it.
+
+    Unlike a NULL id, the pair equals itself in joins. Documents without an id come last in order.
+    """
+    parts = F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")
+    return docs.withColumn("doc_id", F.struct(*parts))
+
+
+def unkeyed(docs: DataFrame) -> DataFrame:
+    """Give documents of :func:`keyed` their own ids back."""
+    return docs.withColumn("doc_id", F.col("doc_id.id"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: NULL texts and texts without letters.
 
@@ -28,22 +42,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; of repeated ids one row."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
+    """Keep the document with the smallest id of each group of near duplicates, one without an id only if none has any."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=2)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    return unkeyed(rows.join(kept, "doc_id").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which at least one word in 20 lies in a 13-word passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    hits = decontamination.benchmark_hits(docs, benchmark, window=13, one_in=20)
-    return docs.join(hits.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    hits = decontamination.benchmark_hits(rows, benchmark, window=13, one_in=20)
+    return unkeyed(rows.join(hits.where("contaminated").select("doc_id"), "doc_id", "left_anti")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in texts by a mark; every document stays."""
-    clean = secrets.redact(docs, secrets.scan(docs))
+    rows = keyed(docs)
+    clean = unkeyed(secrets.redact(rows, secrets.scan(rows)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)
@@ -51,8 +68,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with ``size``, ``source_size``, ``target`` and ``taken`` words."""
-    mix = source_mix.mix_sources(docs).where("taken > 0")
-    return docs.drop("size", "source_size", "target", "taken").join(mix, "doc_id")
+    # Texts may have become equal, so rows are numbered; the numbers are stored before they are used.
+    rows = stored(docs.drop("size", "source_size", "target", "taken").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    mix = source_mix.mix_sources(rows, keep=["row"]).where("taken > 0").drop("doc_id")
+    return rows.join(mix, "row").drop("row")
 
 
 STAGES = [

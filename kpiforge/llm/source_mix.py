@@ -126,6 +126,7 @@ def mix_sources(
     budget: float = 1.5,
     most_repeats: int = 2,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Times each document is taken for a mix of all sources by weight.
 
@@ -134,9 +135,9 @@ def mix_sources(
     takes from the document, repeats counted, and never over ``most_repeats`` times its
     size. NULL and empty texts have size 0 and take nothing. NULL is a source of its own.
     An empty table gives no rows. Repeated rows are documents of their own, except that
-    rows that share an id and a size are chosen in no fixed order.
+    rows that share an id and a size are chosen in no fixed order. Columns of ``docs`` named in ``keep`` follow.
     """
-    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sized")
+    sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), *keep), "sized")
     # A size of one source may hold a third of all documents: they are dealt into
     # buckets by a seeded hash, of about the square root of all rows each.
     n_buckets = max(1, int(sized.count() ** 0.5))
@@ -177,9 +178,9 @@ def mix_sources(
         sized.withColumn("rank", rank)
         .alias("d")
         .join(shares, F.expr("d.source <=> p.source and d.size = p.size and d.bucket = p.bucket"))
-        .selectExpr("doc_id", "d.source", "d.size", "d.size * (times + if(rank <= open, 1, 0)) as taken")
+        .selectExpr("doc_id", "d.source", "d.size", "d.size * (times + if(rank <= open, 1, 0)) as taken", *keep)
         .alias("d")
     )
     return taken.join(F.broadcast(targets).alias("t") if targets.count() <= 10_000 else targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "doc_id", "size", "source_size", "target", "taken"
+        "doc_id", "size", "source_size", "target", "taken", *keep
     )

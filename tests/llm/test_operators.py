@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kpiforge.llm import (
     decontamination,
     fingerprints,
@@ -286,6 +287,28 @@ def test_long_values_are_found_whole(spark):
     assert found == {(0, 9, len(key)), (1, 4, len(path) + 42), (2, len(path) + 7, 2 * len(key) + 1)}
 
 
+def test_pipeline_keeps_documents_with_missing_and_repeated_ids(spark, scratch):
+    # Texts, keys among them, are made up for this test.
+    text = {c: " ".join(hashlib.sha1(f"{c}{k}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(60)) for c in "abcdefg"}
+    key = "password=ab12cd77ef9034xy"
+    rows = [(None, text["a"]), (None, text["b"]), (None, text["c"] + " " + key), (1, text["c"] + " " + key), (1, text["d"]), (1, text["d"])]
+    rows += [(2, text["e"]), (2, text["f"] + " " + key), (None, text["g"]), (3, text["g"])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    folder = scratch + "/odd-ids"
+    spark.createDataFrame([(1, text["e"])], "item_id long, text string").write.parquet(folder + "/benchmark.parquet")
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    kept = {(r.doc_id, r.text[:9]) for r in unique.collect()}
+    named = {(None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, "e"), (2, "f"), (3, "g")}
+    assert {(i, text[c][:9]) for i, c in named} == kept and unique.count() == 7
+    clean = corpus_pipeline.drop_benchmark_copies(spark, unique, folder)
+    assert clean.count() == 6 and clean.where(F.col("text") == text["e"]).count() == 0
+    redacted = corpus_pipeline.redact_secrets(spark, clean, folder)
+    expected = {t.replace(key, "password=[SECRET]") for t in (r.text for r in clean.collect())}
+    assert {r.text for r in redacted.collect()} == expected
+    mixed = corpus_pipeline.mix_by_source(spark, redacted.unionByName(redacted), folder)
+    assert mixed.count() == 12 and {r.text for r in mixed.collect()} == expected
+
+
 def test_dictionary_holds_the_words_that_texts_use_often(spark):
     rows = [("River river, RIVER été",), ("été on 12 lone",), (None,), ("",)]
     docs = spark.createDataFrame(rows, "text string")
