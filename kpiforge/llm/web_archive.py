@@ -24,6 +24,8 @@ from kpiforge.sources.tables import new_work_dir
 
 VERSION = "WARC/1.1"
 END = "\r\n\r\n"
+# Stands for a NULL page id in a record's id.
+NO_ID = "unknown"
 BASE32_HEX, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 # Records of one archive file, which one task reads; and bytes that one batch to Spark holds.
 RECORDS_PER_FILE, BATCH_BYTES = 20_000, 8 << 20
@@ -49,7 +51,7 @@ def _record(kind: str, http: Column, body: Column, more: Column) -> Column:
     """One record but for its last blank lines. Its length counts the bytes of its block."""
     return F.concat(
         F.lit(f"{VERSION}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:"),
-        F.col("page_id").cast("string"),
+        F.coalesce(F.col("page_id").cast("string"), F.lit(NO_ID)),
         F.lit(">\r\nWARC-Date: "),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "),
@@ -126,10 +128,10 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> Data
         for batch in batches:
             for content in batch.column(0):
                 for h, payload in parse(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())), 1 << 20)):
-                    refers = h.get("warc-refers-to")
+                    page, refers = h["warc-record-id"][10:-1], h.get("warc-refers-to")
                     rows.append(
                         (
-                            int(h["warc-record-id"][10:-1]),
+                            None if page == NO_ID else int(page),
                             h["warc-target-uri"],
                             int(h.get("x-payload-length", len(payload))),
                             h["warc-payload-digest"].removeprefix("sha1:"),
@@ -163,21 +165,25 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
     with equal payloads of at least ``least_bytes`` bytes, the one with the largest ``page_id`` is a
     response and the others revisit it; smaller payloads are all responses. Rows that repeat an id
     are records of their own; the one of them that is the response is revisited by no row of its own
-    id. Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to`` per page, as the
+    id. Pages with a NULL id revisit others, but as nothing can name them, none revisits them. Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to`` per page, as the
     archives in ``folder/pages`` say. ``folder/captured`` keeps the archives of the first step.
     """
     spark = pages.sparkSession
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    captured = pages.select(F.coalesce("page_id", F.lit(-1)).cast("long").alias("page_id"), _uri(F.col("url")).alias("url"), html.alias("html"))
+    captured = pages.select(F.col("page_id").cast("long").alias("page_id"), _uri(F.col("url")).alias("url"), html.alias("html"))
     write_archive(captured.withColumn("payload_digest", base32_sha1(F.col("html"))).select(response_record(F.col("html"))), f"{folder}/captured")
 
     headers = read_archive(spark, f"{folder}/captured").where(F.col("payload_bytes") >= least_bytes).drop("refers_to")
     first = headers.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    # An id may have several payloads, so a revisit is known by both.
     revisits = (
-        headers.join(first.drop("n"), "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+        headers.join(first.drop("n"), "payload_digest")
+        .where("refers_to is not null and not page_id <=> refers_to")
+        .select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"), "refers_to")
+        .distinct()
     )
     payloads = read_archive(spark, f"{folder}/captured", payloads=True).drop("refers_to")
-    told = payloads.join(revisits, "page_id", "left")
+    told = payloads.join(revisits, F.expr("page_id <=> id and payload_digest = digest"), "left")
     record = F.when(F.col("refers_to").isNull(), response_record(F.col("html"))).otherwise(revisit_record())
     write_archive(told.select(record), f"{folder}/pages")
     return read_archive(spark, f"{folder}/pages").drop("url")

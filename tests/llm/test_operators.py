@@ -236,6 +236,18 @@ def test_archives_keep_each_payload_once(spark, scratch):
     assert {r.page_id: r.html for r in back.collect()} == {i: h or "" for i, h in enumerate(html)}
 
 
+def test_archives_keep_every_payload_of_repeated_and_missing_ids(spark, scratch):
+    rows = [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (3, "b"), (None, "a"), (None, "d"), (None, "e"), (None, "e"), (-1, "f")]
+    pages = spark.createDataFrame([(i, "http://a/", h) for i, h in rows], "page_id long, url string, html string")
+    got = web_archive.archive_pages(pages, scratch + "/odd-archives").collect()
+    name = {base64.b32encode(hashlib.sha1(h.encode()).digest()).decode(): h for _, h in rows}
+    target = {(1, "a"): 2, (1, "b"): 3, (None, "a"): 2}
+    expected = [(i, h, target.get((i, h))) for i, h in rows]
+    assert collections.Counter((r.page_id, name[r.payload_digest], r.refers_to) for r in got) == collections.Counter(expected)
+    kept = web_archive.read_archive(spark, scratch + "/odd-archives/pages", payloads=True).where("record_type = 'response'")
+    assert {r.html for r in kept.collect()} == set("abcdef")
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Credentials and card numbers below are made up for this test.
     rows = [(i, f"some words password=ab{i:02d}cd77ef90{i:02d}xy then text", "src/app") for i in range(30)]
