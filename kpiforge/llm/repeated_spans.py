@@ -175,6 +175,12 @@ def _batch(columns: list, kinds: list[pa.DataType], names: list[str]) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
+def _with_same_text(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``texts`` joined to what was ``found`` for their id, which may be NULL, and text."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+    return texts.join(found, F.expr("doc_id <=> found_id and text_key = found_key"), how).drop("found_id", "found_key")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """What is left of every document without passages that also start anywhere else.
 
@@ -182,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Which bytes go is judged on the texts as they are, not on what is left. Returns one row per input row:
     ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans``, where ``spans`` has start and end of each
     removed stretch of bytes. NULL texts count as empty; texts shorter than ``length`` bytes stay whole. Rows
-    that repeat an id and a text are repeats of each other.
+    that repeat an id and a text are repeats of each other. A NULL id is an id like any other.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pa_id = to_arrow_type(docs.schema["doc_id"].dataType)
@@ -220,7 +226,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     compared = found.where("kinds > 1 or times > copies").select("least", "kinds", "copies", "place.*")
     by_text = compared.groupBy(*key).agg(F.collect_list(F.struct("begin", "n", "least", "kinds", "copies")).alias("runs"))
     pieces = stored(
-        texts.join(by_text, key)
+        _with_same_text(texts, by_text, "inner")
         .select(*key, "text", F.explode("runs").alias("run"))
         .select(*key, "run.*", F.substring("text", F.col("run.begin") + 1, F.col("run.n") + length - 1).alias("piece")),
         "run-texts",
@@ -294,7 +300,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             )
 
     return (
-        texts.join(spans, key, "left")
+        _with_same_text(texts, spans, "left")
         .select("doc_id", "text", "found")
         .mapInArrow(
             removed,

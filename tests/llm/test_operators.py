@@ -200,9 +200,13 @@ def test_filter_never_loses_an_ngram():
     assert (held.counts(keys, 2) >= ngram_scoring.count_of(levels)).all()
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("without_id", [None, 6, 9])
+def test_repeated_passages_equal_brute_force(docs, texts, without_id):
+    named = docs.withColumn("doc_id", F.when(~F.col("doc_id").eqNullSafe(F.lit(without_id)), F.col("doc_id")))
     for length in (40, 400):
-        got = by_id(repeated_spans.remove_repeats(docs, length))
+        got = by_id(repeated_spans.remove_repeats(named, length))
+        if without_id is not None:
+            got[without_id] = got.pop(None)
         data = [(t or "").encode() for t in texts]
         seen = collections.Counter(d[k : k + length] for d in data for k in range(len(d) - length + 1))
         for i, d in enumerate(data):
