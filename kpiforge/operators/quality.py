@@ -60,7 +60,6 @@ def defect_profile(
     raw_events: DataFrame,
     staged_events: DataFrame,
     extracts: DataFrame,
-    staged_customers: DataFrame,
     claims: DataFrame,
     workers: int = 6,
 ) -> DataFrame:
@@ -69,7 +68,9 @@ def defect_profile(
     Each source is scanned once into named counts. Staged orders are first
     reduced to one row per customer before they meet the extract customer
     list, so a customer holding a large share of the lines adds one row to
-    that join. The counting jobs are independent and run side by side; only
+    that join. A customer misses the channel if no row of the latest extract
+    that lists them names one; different rows of one extract are no error
+    here. The counting jobs are independent and run side by side; only
     their dozen counts come back, and the seven report rows are built from
     them.
     """
@@ -87,15 +88,19 @@ def defect_profile(
         F.sum(F.when(F.col("_known").isNull(), F.col("lines")).otherwise(0)).alias("unknown_customer"),
         F.sum("zero_qty_or_price").alias("zero_qty_or_price"),
     )
+    # A NULL channel is less than any other, so the greatest pair has one if the latest extract does.
+    latest = extracts.groupBy("customer_id").agg(
+        F.max(F.struct("extracted_at", "acquisition_channel_id")).alias("latest")
+    )
     order_ids = raw_orders.select(F.col("order_id").alias("_oid")).distinct()
     claim_rows = claims.join(order_ids, F.col("order_id") == F.col("_oid"), "left")
     jobs = [
         orders,
         raw_orders.agg(F.count(F.lit(1)).alias("raw_orders")),
         claim_rows.agg(F.count(F.lit(1)).alias("claims"), F.count_if(F.col("_oid").isNull()).alias("orphan_claims")),
-        staged_customers.agg(
+        latest.agg(
             F.count(F.lit(1)).alias("customers"),
-            F.count_if(F.col("acquisition_channel_id").isNull()).alias("missing_channel"),
+            F.count_if(F.col("latest.acquisition_channel_id").isNull()).alias("missing_channel"),
         ),
         raw_events.agg(F.count(F.lit(1)).alias("raw_events")),
         staged_events.agg(F.count(F.lit(1)).alias("staged_events")),
@@ -207,15 +212,13 @@ def late_parent_report(lines: DataFrame, extracts: DataFrame) -> DataFrame:
 
 
 # Plain-SQL restatements of the population and quality reports over the raw tables.
-_STAGED_CUSTOMERS = """cust AS (
-    SELECT * FROM (
-        SELECT *, max(extracted_at) OVER (PARTITION BY customer_id) AS latest
-        FROM (SELECT DISTINCT * FROM customer_extracts)
-    ) WHERE extracted_at = latest
-)"""
-
 DEFECT_PROFILE_SQL = f"""
-WITH {_q.STAGED_ORDERS}, {_q.STAGED_EVENTS}, {_STAGED_CUSTOMERS},
+WITH {_q.STAGED_ORDERS}, {_q.STAGED_EVENTS},
+last_extract AS (SELECT customer_id, max(extracted_at) AS extracted_at FROM customer_extracts GROUP BY customer_id),
+cust AS (
+    SELECT customer_id, max(acquisition_channel_id) AS acquisition_channel_id
+    FROM customer_extracts JOIN last_extract USING (customer_id, extracted_at) GROUP BY customer_id
+),
 o AS (
     SELECT count(*) AS staged,
            count(*) FILTER (WHERE geo_id IS NULL) AS mg,

@@ -523,14 +523,12 @@ def defect_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     raw_orders = _src(spark, folder, "order_lines")
     raw_events = _src(spark, folder, "subscription_events")
-    extracts = _src(spark, folder, "customer_extracts")
     return profile(
         raw_orders,
         stage_orders(raw_orders),
         raw_events,
         stage_subscription_events(raw_events),
-        extracts,
-        stage_customers(extracts),
+        _src(spark, folder, "customer_extracts"),
         _claims(spark, folder),
     )
 

@@ -13,7 +13,8 @@ from kpiforge.operators.facts import attach_earliest_version, attach_version_as_
 from kpiforge.operators.history import history_from_extracts
 from kpiforge.operators.margin import revenue_growth_calendar_true
 from kpiforge.operators.marts import mart_revenue_summary, mart_subscription_metrics, mart_warranty_rate
-from kpiforge.operators.staging import stage_orders
+from kpiforge.operators.quality import defect_profile
+from kpiforge.operators.staging import stage_orders, stage_subscription_events
 
 D = Decimal
 day = dt.date
@@ -169,3 +170,27 @@ def test_a_doubled_fact_row_breaks_the_revenue_reconciliation(spark, small, monk
     monkeypatch.setattr(jobs, "orders_fact_build", lambda *_: fact.unionByName(row))
     gap = jobs.revenue_reconciliation(spark, small).collect()
     assert [-r.difference for r in gap] == [row.first().revenue]
+
+
+def test_defects_are_counted_from_conflicting_extracts_too(spark):
+    # Made-up rows with every defect; customer 1 has two different rows in its latest extract, customer 2 lost its channel.
+    raw = orders_df(spark, [
+        order(1, 1, "10.00"), order(1, 1, "10.00", source="b"), order(2, 0, "10.00", customer=2, geo=None),
+        order(3, 1, "0.00", customer=9), order(4, 1, "10.00", customer=9),
+    ])
+    ledger = events_df(spark, [event(1, 1, day(2024, 1, 5), "signup")] * 2)
+    extracts = extracts_df(spark, [
+        extract(1, 1, None, stamp(2024, 4, 1)), extract(1, 2, 5, stamp(2024, 4, 1)),
+        extract(2, 1, 3, stamp(2024, 4, 1)), extract(2, 1, None, stamp(2024, 7, 1)),
+    ])
+    claims = claims_df(spark, [claim(1, 1, day(2024, 2, 1)), claim(2, 77, day(2024, 2, 1))])
+    report = defect_profile(raw, stage_orders(raw), ledger, stage_subscription_events(ledger), extracts, claims)
+    assert {r.defect: (r.defects, r.denominator, r.rate) for r in report.collect()} == {
+        "duplicate_order_rows": (1, 4, 0.25),
+        "orders_missing_geo": (1, 4, 0.25),
+        "orders_unknown_customer": (2, 4, 0.5),
+        "orders_zero_qty_or_price": (2, 4, 0.5),
+        "orphan_claims": (1, 2, 0.5),
+        "customers_missing_channel": (1, 2, 0.5),
+        "duplicate_event_rows": (1, 1, 1.0),
+    }

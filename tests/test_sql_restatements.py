@@ -87,8 +87,8 @@ READS_HISTORY = {
     "revenue_by_customer_geo_at_order",
     "revenue_by_acquisition_channel_at_order",
     "subscription_metrics_by_region",
-    "defect_profile",
     "incremental_orders_fact_refresh",
+    "revenue_reconciliation",
 }
 
 
@@ -112,7 +112,7 @@ def test_matches_sql_on_odd_tables(spark, odd, odd_db, name):
     assert_same(getattr(jobs, name)(spark, odd), odd_db, SQL[name])
 
 
-@pytest.mark.parametrize("name", ["customer_history_replay", "staged_customers", "orders_fact_build"])
+@pytest.mark.parametrize("name", ["customer_history_replay", "staged_customers", "orders_fact_build", "revenue_reconciliation"])
 def test_conflicting_extract_rows_fail(spark, odd, name):
     with pytest.raises(Exception, match="conflicting"):
         getattr(jobs, name)(spark, odd).collect()
