@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import decontamination, fingerprints, language_id, ngram_scoring, repeated_spans, secrets, simhash, source_mix, web_archive
+from kpiforge.llm import (
+    centroids,
+    decontamination,
+    fingerprints,
+    host_rules,
+    language_id,
+    ngram_scoring,
+    repeated_spans,
+    secrets,
+    simhash,
+    source_mix,
+    spelling,
+    web_archive,
+)
 from kpiforge.llm import token_counts as tokens
 
 
@@ -66,3 +79,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that also stand elsewhere."""
     return repeated_spans.remove_repeats(_table(spark, folder, "documents"), length=400)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every whole embedding: 16 clusters, three rounds, first centroids drawn by hash of the id."""
+    vectors = centroids.quantised(_table(spark, folder, "embeddings"), dimensions=64, scale=64)
+    draw = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    return centroids.with_inertia(*centroids.cluster(vectors, k=16, rounds=3, draw=draw))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents, one in 199 mistyped on purpose, with the usual spelling of each."""
+    return spelling.group_variants(spelling.word_counts(_table(spark, folder, "documents"), slip_every=199))
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it stays, by its own text and by its source."""
+    return host_rules.judge(_table(spark, folder, "documents"), host=F.col("source"))
