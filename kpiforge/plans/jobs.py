@@ -711,6 +711,19 @@ def scheduled_kpi_builds(spark: SparkSession, folder: str, target: str | None =
     return scheduled(spark, folder, target or new_work_dir(spark, "scheduled_kpi_builds"))
 
 
+def published_tables_agreement(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Compare a build over all rows with one over what had landed by the end of 2025, in every published table."""
+    from kpiforge.plans import build
+
+    work = target or new_work_dir(spark, "published_tables_agreement")
+    raw = build.load_raw(spark, folder)
+    landed = F.col("ingested_at") < wall_clock(dt.datetime(2026, 1, 1))
+    earlier = raw | {name: raw[name].filter(landed) for name in ("order_lines", "subscription_events")}
+    for side, sources in (("left", raw), ("right", earlier)):
+        build.build_and_publish(spark, sources, f"{work}/{side}", build.new_build_id())
+    return build.compare_builds(spark, f"{work}/left", f"{work}/right", f"{work}/disagreements-{build.new_build_id()}")
+
+
 # --- SQL restatements -------------------------------------------------------------
 # Plain-SQL restatements of the controls and stream results over the raw tables.
 
