@@ -596,6 +596,20 @@ def month_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return restatements(_src(spark, folder, "order_lines"))
 
 
+def kpi_revision_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Monthly figures after each day on which rows of the month landed.
+
+    A new log first takes what landed by the end of 2025, then the days since, as a later run would.
+    """
+    from kpiforge.operators.revisions import apply_landed_days, revision_log
+
+    path = target or new_work_dir(spark, "kpi_revisions")
+    sources = [_src(spark, folder, name) for name in ("order_lines", "subscription_events", "claims")]
+    for until in (dt.date(2025, 12, 31), None):
+        apply_landed_days(path, *sources, until)
+    return revision_log(spark, path)
+
+
 def build_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
     """Months where the revenue mart differs from a build taken at year end."""
     from kpiforge.operators.landing import build_agreement
