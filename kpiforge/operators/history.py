@@ -136,10 +136,10 @@ class Step:
 class HistoryStore:
     """The customer history kept in a folder, one step per applied extract.
 
-    A step's folder holds the versions its extract closed (``state=closed``) and every version
-    open after it (``state=open``). The history after a step is therefore the closed versions of
-    all steps up to it plus its own open ones, and applying an extract reads only the open versions
-    of the step before.
+    A step's folder holds only the versions that its extract opened (``state=opened``) and closed
+    (``state=closed``). The history after a step is therefore all versions closed up to it, plus those
+    opened and not closed since. What a step writes grows with its changes, not with the customers, and
+    it reads the versions of its own extract's customers only.
 
     A row of the step log makes a step valid, and it is written after the step's files, so a step cut
     short by a crash is never read. A step's id is a digest of the step before, the extract's stamp and
@@ -168,7 +168,7 @@ class HistoryStore:
 
     @property
     def _log_path(self) -> str:
-        return os.path.join(self.path, "_steps")
+        return os.path.join(self.path, "_changes")
 
     def _log(self, step: Step, is_current: bool) -> None:
         append_row(self.spark, self._log_path, self._LOG_SCHEMA, (
@@ -179,16 +179,14 @@ class HistoryStore:
         """The history after a step; empty for ``None``."""
         if step_id is None:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        folders = []
-        at = step_id
+        return _as_stored_last(self._versions(step_id)).select(*HISTORY_COLUMNS)
+
+    def _versions(self, step_id: str) -> DataFrame:
+        """What a step and those before it stored: a version closed since it opened has two rows."""
+        folders, at = [], step_id
         while at is not None:
             folders.append(self._steps[at].folder)
             at = self._steps[at].parent_id
-        versions = self._versions(folders)
-        is_open = (F.col("state") == "open") & (F.col("step") == self._steps[step_id].folder)
-        return versions.filter((F.col("state") == "closed") | is_open).select(*HISTORY_COLUMNS)
-
-    def _versions(self, folders: list[str]) -> DataFrame:
         return (
             self.spark.read.schema(f"{HISTORY_SCHEMA}, step string, state string")
             .option("basePath", self.path)
@@ -249,20 +247,30 @@ class HistoryStore:
         todo = extracts.filter(F.col("extracted_at") >= wall_clock(pending[0].applied_at))
         _checked_batch(todo, "extracted_at").withColumn("stamp", label).write.partitionBy("stamp").parquet(batches)
         for step in pending:
+            batch = self.spark.read.parquet(batches).filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
             before = None
             if step.parent_id is not None:
-                before = self._versions([self._steps[step.parent_id].folder]).filter("state = 'open'")
-            batch = self.spark.read.parquet(batches).filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
+                listed = self._versions(step.parent_id).join(batch.select("customer_id"), "customer_id", "left_semi")
+                before = _as_stored_last(listed).filter("valid_to IS NULL")
             merged = scd2.merge_snapshot(
                 before, batch, "customer_id", TRACKED, step.applied_at, "customer_sk", checked=True)
-            state = F.when(F.col("is_current"), F.lit("open")).otherwise(F.lit("closed"))
-            merged.withColumn("state", state).write.partitionBy("state").parquet(
+            at = wall_clock(step.applied_at)
+            changed = merged.filter((F.col("valid_from") == at) | (F.col("valid_to") == at))
+            state = F.when(F.col("is_current"), F.lit("opened")).otherwise(F.lit("closed"))
+            changed.withColumn("state", state).write.partitionBy("state").parquet(
                 os.path.join(self.path, f"step={step.folder}"))
             self._log(step, False)
             self._steps[step.step_id] = step
         return tip
 
 
+def _as_stored_last(versions: DataFrame) -> DataFrame:
+    """One row per version: the closed one if a later step closed it."""
+    closed = versions.filter("state = 'closed'")
+    still_open = versions.filter("state = 'opened'").join(closed.select("customer_sk"), "customer_sk", "left_anti")
+    return closed.unionByName(still_open)
+
+
 def _extract_contents(extracts: DataFrame) -> list[tuple[dt.datetime, str]]:
     """Each extract's stamp and a digest of its distinct rows, in stamp order."""
     columns = [c for c in ("customer_id", "signup_date", *TRACKED) if c in extracts.columns]

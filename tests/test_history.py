@@ -125,6 +125,15 @@ def test_late_and_corrected_extracts_repair_the_history(spark, tmp_path):
     assert rows_of(hist.HistoryStore(spark, store).current()) == rows_of(hist.history_from_extracts(corrected))
 
 
+def test_a_step_stores_only_what_its_extract_changed(spark, tmp_path):
+    # A hundred more made-up customers, re-sent unchanged by every extract.
+    same = [extract(100 + i, 1, None, q) for i in range(100) for q in QUARTERS]
+    everything = extracts_df(spark, EXTRACTS + same)
+    assert rows_of(hist.replay_extracts(spark, everything, str(tmp_path))) == rows_of(hist.history_from_extracts(everything))
+    stored = spark.read.parquet(*map(str, tmp_path.glob("step=*/state=*"))).groupBy("valid_from", "valid_to").count().collect()
+    assert sum(r["count"] for r in stored) == 102 + 3 + 4
+
+
 def test_a_step_without_its_log_entry_is_ignored(spark, tmp_path):
     store = tmp_path / "h"
     everything = extracts_df(spark, EXTRACTS)
