@@ -1,8 +1,10 @@
 """One function per report, each taking ``(spark, folder)``.
 
 ``folder`` holds the raw sources as parquet tables named after them
-(``order_lines.parquet``, ``customer_extracts.parquet`` and so on). Every job
-reads whole tables, stages them and returns a lazy DataFrame; jobs that must
+(``order_lines.parquet``, ``customer_extracts.parquet`` and so on), or the staging
+tables that :func:`raw_sources_load` wrote to its target. These are read as they are, so
+the lines and ledger entries are rid of their repeats once and not by each report. Reports on
+repeats and landing times need the raw sources. Every job reads whole tables, stages them and returns a lazy DataFrame; jobs that must
 store something write under the session's shared ``spark.checkpoint.dir``.
 Jobs with a ``target`` folder keep their history, progress or results there and
 continue from them the next time; without it they start in a new folder.
@@ -30,22 +32,28 @@ from kpiforge.operators.staging import (
     stage_subscription_events,
 )
 from kpiforge.sources.schemas import CONTROL_REPORTS
-from kpiforge.sources.tables import conform, new_work_dir, read_source, read_table
+from kpiforge.sources.tables import conform, current_folder, new_work_dir, read_source, read_table
 
 # The billing plan's monthly price, used by the MRR tie-out.
 PLAN_PRICE = "5.99"
 
 
+def _is_staged(spark: SparkSession, folder: str, name: str) -> bool:
+    return current_folder(spark, f"{folder}/{name}") is not None
+
+
 def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_source(spark, folder, name)
+    return read_table(spark, f"{folder}/{name}") if _is_staged(spark, folder, name) else read_source(spark, folder, name)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_orders(_src(spark, folder, "order_lines"))
+    lines = _src(spark, folder, "order_lines")
+    return lines if _is_staged(spark, folder, "order_lines") else stage_orders(lines)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_subscription_events(_src(spark, folder, "subscription_events"))
+    entries = _src(spark, folder, "subscription_events")
+    return entries if _is_staged(spark, folder, "subscription_events") else stage_subscription_events(entries)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,14 +146,14 @@ def customer_changes_by_extract(spark: SparkSession, folder: str) -> DataFrame:
 def orders_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Order fact: one row per staged line, stored as a table."""
     raw = _src(spark, folder, "order_lines")
-    fact = fct_orders(stage_orders(raw), _history(spark, folder), probe=raw)
+    fact = fct_orders(_orders(spark, folder), _history(spark, folder), probe=raw)
     return _stored(spark, fact, "fct_orders")
 
 
 def subscription_events_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription fact, stored as a table."""
     raw = _src(spark, folder, "subscription_events")
-    fact = fct_subscription_events(stage_subscription_events(raw), _history(spark, folder), probe=raw)
+    fact = fct_subscription_events(_events(spark, folder), _history(spark, folder), probe=raw)
     return _stored(spark, fact, "fct_subscription_events")
 
 
@@ -251,6 +259,14 @@ def controls_history(spark: SparkSession, folder: str) -> DataFrame:
     return ctl.controls_history(conform(reports, CONTROL_REPORTS, "control_reports"))
 
 
+def control_failure_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady failures of every control, from the stored reports."""
+    from kpiforge.operators.levels import control_failure_levels as levels
+
+    reports = spark.read.parquet(f"{folder}/control_reports.parquet")
+    return levels(conform(reports, CONTROL_REPORTS, "control_reports"))
+
+
 # --- margin and revenue slices -----------------------------------------------
 
 
@@ -394,6 +410,13 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return value(_orders(spark, folder), _events(spark, folder))
 
 
+def repeat_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ring model owners buy next, and after how many days."""
+    from kpiforge.operators.purchases import repeat_purchase_paths as paths
+
+    return paths(_orders(spark, folder), _src(spark, folder, "products"))
+
+
 # --- claims ------------------------------------------------------------------
 
 
@@ -521,8 +544,8 @@ def defect_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count and rate of each known defect class in the raw sources."""
     from kpiforge.operators.quality import defect_profile as profile
 
-    raw_orders = _src(spark, folder, "order_lines")
-    raw_events = _src(spark, folder, "subscription_events")
+    raw_orders = read_source(spark, folder, "order_lines")
+    raw_events = read_source(spark, folder, "subscription_events")
     return profile(
         raw_orders,
         stage_orders(raw_orders),
@@ -676,11 +699,14 @@ def streaming_revenue_with_watermark(spark: SparkSession, folder: str, target: s
 # --- whole build -------------------------------------------------------------
 
 
-def raw_sources_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed load and staging of the seven raw sources, with row counts."""
+def raw_sources_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed load and staging of the seven raw sources, with row counts.
+
+    The other reports take ``target`` as their folder.
+    """
     from kpiforge.plans.build import raw_sources_load as load
 
-    return load(spark, folder, new_work_dir(spark, "staging"))
+    return load(spark, folder, target or new_work_dir(spark, "staging"))
 
 
 def csv_seed_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kpiforge.plans import jobs
@@ -65,3 +67,28 @@ def test_member_spans_join_sees_aggregated_rows_only(spark, small):
     # Every join input is an aggregate (per member, or per member and day).
     assert "Window" not in plan
     assert plan.count("HashAggregate") >= 4
+
+
+@pytest.fixture(scope="module")
+def staged(spark, small, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("staging"))
+    jobs.raw_sources_load(spark, small, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", ["gross_margin_by_channel", "customers_from_orders", "subscriber_roll_forward_check", "orders_with_customer_version_as_of"])
+def test_reports_read_tables_staged_once(spark, small, staged, name):
+    report = getattr(jobs, name)
+    once = report(spark, staged)
+    # Removing repeats shuffles by all business columns: six of the ledger, ten of the lines.
+    by_every_column = re.compile(r"hashpartitioning\((\w+#\d+L?, ){6}")
+    assert by_every_column.search(plan_of(report(spark, small)))
+    assert not by_every_column.search(plan_of(once))
+    raw, again = (sorted(map(str, df.collect())) for df in (report(spark, small), once))
+    assert raw == again
+
+
+def test_stored_reports_take_staged_tables(spark, small, staged):
+    for name in ("revenue_summary_mart", "headline_kpis", "orders_fact_build", "subscription_events_fact_build"):
+        raw, once = (sorted(map(str, getattr(jobs, name)(spark, folder).collect())) for folder in (small, staged))
+        assert raw == once
