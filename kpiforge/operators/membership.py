@@ -48,14 +48,11 @@ def member_spans(events: DataFrame) -> DataFrame:
     return starts.join(stops, "customer_id", "left").select("customer_id", "start", "stop")
 
 
-def churn_hazard_by_tenure(events: DataFrame, as_of: dt.date = CALENDAR_END, period_days: int = 30) -> DataFrame:
-    """Share of members at risk who cancel in each tenure period completed by ``as_of``.
+def tenure_at_risk(events: DataFrame, as_of: dt.date = CALENDAR_END, period_days: int = 30) -> DataFrame:
+    """Each member's last tenure period at risk of a cancel, and the period of the cancel, if any.
 
     Period ``t`` covers days ``(t-1)*p+1 .. t*p`` after the start. A member is
-    at risk in ``t`` when the period is complete and no stop came before it.
-    Each member yields its last period at risk and its stop period; the
-    at-risk count of ``t`` is then a reverse running sum over the small
-    per-period histogram.
+    at risk in ``t`` when the period is complete by ``as_of`` and no stop came before it.
     """
     spans = member_spans(events)
     elapsed = F.datediff(F.lit(as_of), F.col("start"))
@@ -63,12 +60,22 @@ def churn_hazard_by_tenure(events: DataFrame, as_of: dt.date = CALENDAR_END, per
     stop_day = F.datediff(F.col("stop"), F.col("start"))
     stop_period = F.ceil(stop_day / period_days)
     last_at_risk = F.when(F.col("stop").isNull(), completed).otherwise(F.least(completed, stop_period))
-    per_member = spans.select(
+    return spans.select(
+        "customer_id",
         last_at_risk.cast("int").alias("last_at_risk"),
         F.when(
             F.col("stop").isNotNull() & (stop_day >= 1) & (stop_period <= completed), stop_period
         ).cast("int").alias("cancel_period"),
     )
+
+
+def churn_hazard_by_tenure(events: DataFrame, as_of: dt.date = CALENDAR_END, period_days: int = 30) -> DataFrame:
+    """Share of members at risk who cancel in each tenure period completed by ``as_of``.
+
+    The at-risk count of a period is a reverse running sum over the small
+    histogram of the members' last periods (see :func:`tenure_at_risk`).
+    """
+    per_member = tenure_at_risk(events, as_of, period_days)
     reach = per_member.filter(F.col("last_at_risk") >= 1).groupBy(F.col("last_at_risk").alias("tenure_period")).agg(
         F.count(F.lit(1)).alias("_reach")
     )

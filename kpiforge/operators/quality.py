@@ -14,30 +14,26 @@ from kpiforge.functions import sqltext as _q
 from kpiforge.functions.money import MONEY, pct
 
 
-def customers_from_orders(staged_orders: DataFrame) -> DataFrame:
-    """One row per buyer with signup date, geography and channel from the first order.
+def first_orders(staged_orders: DataFrame) -> DataFrame:
+    """Each buyer's first order: ``customer_id``, ``first`` and ``order_count``.
 
     The first order is the earliest ``order_date``; ties go to the lowest
     ``order_id``, then ``product_id``, then ``channel_id``. The minimum of a
     struct is an ordinary partial aggregate, so a buyer holding a large share
     of the lines (the marketplace account) is combined map-side.
     """
-    first = F.min(
-        F.struct(
-            F.col("order_date").alias("d"),
-            F.col("order_id").alias("o"),
-            F.col("product_id").alias("p"),
-            F.col("channel_id").alias("c"),
-            F.col("geo_id").alias("g"),
-        )
-    )
-    per = staged_orders.groupBy("customer_id").agg(first.alias("_first"), F.count(F.lit(1)).alias("order_count"))
-    return per.select(
+    first = F.min(F.struct("order_date", "order_id", "product_id", "channel_id", "geo_id"))
+    return staged_orders.groupBy("customer_id").agg(first.alias("first"), F.count(F.lit(1)).alias("order_count"))
+
+
+def customers_from_orders(staged_orders: DataFrame) -> DataFrame:
+    """One row per buyer with signup date, geography and channel from the first order."""
+    return first_orders(staged_orders).select(
         "customer_id",
-        F.col("_first.d").alias("signup_date"),
-        F.col("_first.g").alias("geo_id"),
-        F.col("_first.c").alias("acquisition_channel_id"),
-        F.col("_first.o").alias("first_order_id"),
+        F.col("first.order_date").alias("signup_date"),
+        F.col("first.geo_id").alias("geo_id"),
+        F.col("first.channel_id").alias("acquisition_channel_id"),
+        F.col("first.order_id").alias("first_order_id"),
         "order_count",
     )
 

@@ -403,6 +403,14 @@ def margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return bridge(_lines(spark, folder))
 
 
+def margin_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of product, channel and region that moved the gross margin from 2024 to 2025."""
+    from kpiforge.operators.drivers import margin_change_drivers as drivers
+
+    years = [(dt.date(year, 1, 1), dt.date(year, 12, 31)) for year in (2024, 2025)]
+    return drivers(_lines(spark, folder), _src(spark, folder, "geo"), *years)
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Gross profit and membership fees so far per acquisition channel and month of first order."""
     from kpiforge.operators.fees import customer_lifetime_value as value
@@ -484,6 +492,19 @@ def churn_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
     return fit(spark, hazard(_events(spark, folder)))
 
 
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of the first order's region, channel and ring model on the odds of cancelling."""
+    from kpiforge.operators.drivers import churn_drivers as drivers
+    from kpiforge.operators.membership import tenure_at_risk
+    from kpiforge.operators.quality import first_orders
+
+    first = first_orders(_orders(spark, folder)).select("customer_id", "first.*")
+    known = first.join(F.broadcast(_src(spark, folder, "geo").select("geo_id", "region")), "geo_id", "left")
+    known = known.join(F.broadcast(_src(spark, folder, "products").select("product_id", "ring_model")), "product_id", "left")
+    members = known.select("customer_id", "region", F.col("channel_id").cast("string").alias("channel"), "ring_model")
+    return drivers(tenure_at_risk(_events(spark, folder)), members)
+
+
 def customers_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per buyer derived from the first staged order."""
     from kpiforge.operators.quality import customers_from_orders as derive
