@@ -717,6 +717,17 @@ def streaming_revenue_with_watermark(spark: SparkSession, folder: str, target: s
     return finalised_monthly_revenue(spark, f"{work}/months")
 
 
+def membership_reminder_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One reminder per buyer who has no membership 30 days after the first order, from both tables as streams."""
+    from kpiforge.streaming.jobs import source_stream
+    from kpiforge.streaming.reminders import membership_reminders, membership_reminders_stream
+
+    work = target or new_work_dir(spark, "membership_reminder_stream")
+    orders, events = (source_stream(spark, folder, name) for name in ("order_lines", "subscription_events"))
+    membership_reminders_stream(orders, events, f"{work}/reminders", f"{work}/checkpoint").awaitTermination()
+    return membership_reminders(spark, f"{work}/reminders")
+
+
 # --- whole build -------------------------------------------------------------
 
 
