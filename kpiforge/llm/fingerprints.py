@@ -1,9 +1,11 @@
 """Winnowing fingerprints of texts, in Spark's own expressions only.
 
-Every run of ``gram`` words has a hash, rolled together from the words' own. Of each window of
-``window`` consecutive runs the smallest hash is kept, of equal ones the rightmost, together with
-its position. Two texts that share ``window + gram - 1`` consecutive words are therefore sure to
-share a kept hash, and its positions say where; runs shorter than ``gram`` words never match.
+A text is taken as units of a few characters: words are cut into pieces of up to four letters, and in
+scripts without blanks every character is one. Every run of ``gram`` units has a hash, rolled
+together from the units' own. Of each window of ``window`` consecutive runs the smallest hash is kept,
+of equal ones the rightmost, together with its position. Two texts that share ``window + gram - 1``
+consecutive units are therefore sure to share a kept hash, and its positions say where; runs shorter
+than ``gram`` units never match.
 
 A kept hash is one number: 32 bits of hash above 31 bits that fall with the position. The least
 number of a window is thus the smallest hash at the rightmost position. Windows are minima of
@@ -17,9 +19,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.llm.columns import stored
+
 LAST_POSITION = (1 << 31) - 1
-# Least number of ids in one range for finding the next document.
-RANGE_IDS = 1024
+# Latin letters and digits go in pieces; any other character but white space is a unit of its own.
+UNIT = "[a-z0-9\\u00DF-\\u024F]{1,4}|\\S"
+# Documents in one range for finding the next one.
+RANGE_DOCS = 20_000
 
 
 def _apart(values: str, step: int, rule: str) -> str:
@@ -28,33 +34,32 @@ def _apart(values: str, step: int, rule: str) -> str:
     return f"zip_with(slice({values}, 1, {n}), slice({values}, {1 + step}, {n}), (a, b) -> {rule})"
 
 
-def with_marks(rows: DataFrame, text: str, out: str, gram: int = 5, window: int = 16) -> DataFrame:
+def with_marks(rows: DataFrame, text: str, out: str, gram: int = 4, window: int = 16) -> DataFrame:
     """``rows`` with the kept hashes of column ``text`` in ``out``, an array of numbers in text order.
 
-    Words are split at white space, in lower case. A text of fewer than ``gram`` words is one run; one
-    of fewer runs than a window keeps them all; one without words has no marks; NULL counts as empty.
+    Units are in lower case. A text of fewer than ``gram`` units is one run; one of fewer runs than four
+    windows keeps them all, as few would be left of it; one of white space only has no marks; NULL counts
+    as empty.
     """
-    if window & (window - 1):
-        raise ValueError("the window is a power of two")
-    words, runs = f"_{out}_words", f"_{out}_runs"
-    rows = rows.withColumn(
-        words, F.expr(f"transform(split(trim(regexp_replace(lower(coalesce({text}, '')), '\\\\s+', ' ')), ' '), w -> xxhash64(w))")
-    )
-    # Each word's hash is turned by its place in the run, so that order counts.
+    if window & (window - 1) or gram & (gram - 1):
+        raise ValueError("runs and windows are powers of two")
+    units, runs = f"_{out}_units", f"_{out}_runs"
+    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(UNIT), 0)
+    rows = rows.withColumn(units, F.transform(found, lambda unit: F.xxhash64(unit)))
+    # Each unit's hash is turned by its place in the run, so that order counts.
     turned = "shiftleft(a, {0}) ^ shiftrightunsigned(a, 64 - {0}) ^ b"
-    joined, length, values = [], 1, words
+    joined, length, values = [], 1, units
     while length < gram:
-        step = min(length, gram - length)
-        name = f"{runs}{length + step}"
-        rows = rows.withColumn(name, F.expr(_apart(values, step, turned.format(7 * step))))
+        name = f"{runs}{2 * length}"
+        rows = rows.withColumn(name, F.expr(_apart(values, length, turned.format(7 * length))))
         joined.append(name)
-        length, values = length + step, name
-    whole = f"array(aggregate({words}, 0L, (a, b) -> {turned.format(7)}))"
+        length, values = 2 * length, name
+    whole = f"array(aggregate({units}, 0L, (a, b) -> {turned.format(7)}))"
     encoded = f"(x, i) -> shiftleft(x & 4294967295L, 31) | ({LAST_POSITION} - i)"
     rows = rows.withColumn(
         runs,
         F.expr(
-            f"case when size({words}) = 1 and trim(regexp_replace(coalesce({text}, ''), '\\\\s+', ' ')) = '' then cast(array() as array<long>) "
+            f"case when size({units}) = 0 then {units} "
             f"when size({values}) = 0 then transform({whole}, {encoded}) else transform({values}, {encoded}) end"
         ),
     )
@@ -64,8 +69,8 @@ def with_marks(rows: DataFrame, text: str, out: str, gram: int = 5, window: int
         rows = rows.withColumn(name, F.expr(_apart(values, step, "least(a, b)")))
         least.append(name)
         step, values = 2 * step, name
-    kept = f"case when size({runs}) = 0 then {runs} when size({runs}) < {window} then {runs} else array_distinct({values}) end"
-    return rows.withColumn(out, F.expr(kept)).drop(words, runs, *joined, *least)
+    kept = f"if(size({runs}) < {4 * window}, {runs}, array_distinct({values}))"
+    return rows.withColumn(out, F.expr(kept)).drop(units, runs, *joined, *least)
 
 
 def hashes(marks: str) -> Column:
@@ -74,7 +79,7 @@ def hashes(marks: str) -> Column:
 
 
 def positions(marks: str) -> Column:
-    """The word at which each marked run begins, from 0."""
+    """The unit at which each marked run begins, from 0."""
     return F.expr(f"transform({marks}, x -> {LAST_POSITION} - (x & {LAST_POSITION}))")
 
 
@@ -92,22 +97,28 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Documents dealt by ranges of ``doc_id``, and a window in which the row after each is the next document.
 
     Each range also gets a copy of the first document after it (``borrowed``), and the last the first of all;
-    so no order over the whole table is needed, only one of the ranges' first ids. There are about as many
-    ranges as ids in each, so that both orders stay small: a million of each for 10**12 ids.
+    so only the ranges' first ids are ever ordered as a whole. Ranges hold about equally many ids, however
+    these are spread. NULL ids come first.
     """
-    span = docs.agg(F.max("doc_id").cast("decimal(38,0)") - F.min("doc_id")).first()[0] or 0
-    bucket = F.floor(F.col("doc_id") / max(RANGE_IDS, math.isqrt(int(span))))
-    firsts = docs.groupBy(bucket.alias("bucket")).agg(F.min("doc_id").alias("first_id"))
+    n_ranges = max(1, math.ceil(docs.count() / RANGE_DOCS))
+    ids = docs.select("doc_id").distinct().repartitionByRange(n_ranges, F.asc_nulls_first("doc_id"))
+    # Stored, since another run may draw the ranges elsewhere.
+    ranges = stored(ids.select(F.col("doc_id").alias("id"), F.spark_partition_id().alias("bucket")), "id-ranges")
+    firsts = ranges.groupBy("bucket").agg(F.min(F.struct("id")).alias("first"))
     every = Window.partitionBy(F.lit(0)).orderBy("bucket")
     around = F.coalesce(F.lag("bucket").over(every), F.max("bucket").over(Window.partitionBy(F.lit(0))))
-    lent = firsts.select(F.col("first_id").alias("doc_id"), around.alias("bucket"))
-    own = docs.select(bucket.alias("bucket"), "doc_id", "text", F.lit(False).alias("borrowed"))
-    borrowed = docs.join(lent, "doc_id").select("bucket", "doc_id", "text", F.lit(True).alias("borrowed"))
-    dealt = own.unionByName(borrowed).repartition("bucket")
-    return dealt, Window.partitionBy("bucket").orderBy("borrowed", "doc_id")
+    lent = firsts.select("first.id", around.alias("to"))
+    # A range's first document also goes to the range before.
+    dealt = (
+        docs.join(ranges.join(lent, ranges.id.eqNullSafe(lent.id), "left").select(ranges.id, "bucket", "to"), F.expr("doc_id <=> id"))
+        .select("doc_id", "text", F.explode(F.expr(
+            "filter(array(struct(bucket, false as borrowed), struct(to as bucket, true as borrowed)), x -> x.bucket is not null)")).alias("at"))
+        .select("at.bucket", "doc_id", "text", "at.borrowed")
+    )
+    return dealt.repartition("bucket"), Window.partitionBy("bucket").orderBy("borrowed", "doc_id")
 
 
-def compare_edited(docs: DataFrame, gram: int = 5, window: int = 16) -> DataFrame:
+def compare_edited(docs: DataFrame, gram: int = 4, window: int = 16) -> DataFrame:
     """Fingerprints of every text and of an edited copy, and how alike they are.
 
     In the edited copy the last half of the characters gives way to the first as many of the next document
