@@ -34,6 +34,8 @@ _POWERS = Powers()
 CHUNK_BYTES, SORTED_BYTES = 2 << 20, 1 << 20
 # Different runs of one least hash that one suffix array still takes.
 RUNS_TOGETHER = 2000
+# Bytes of sorting keys up to which suffixes are sorted by their text; repetitive texts would need far more.
+KEY_BYTES = 256 << 20
 
 
 def text_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,27 @@ def window_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[first], begin, last - first + 1, values.view(np.int64), whole.view(np.int64), times
 
 
+def compared_by_rank(text: bytes, places: np.ndarray, length: int) -> np.ndarray:
+    """``places`` ordered by the ``length`` bytes of text from each, in a few numbers per byte of text.
+
+    Ranks by the first 8 bytes give those by 16, and so on to the whole length, whatever repeats.
+    """
+    padded = np.frombuffer(text + bytes(length + 8), np.uint8)
+    value = np.zeros(len(text) + length, np.uint64)
+    for i in range(8):
+        value = value << np.uint64(8) | padded[i : i + len(value)]
+    width = 8
+    while True:
+        rank = np.unique(value, return_inverse=True)[1].astype(np.uint64)
+        if width == length:
+            return places[np.argsort(rank[places], kind="stable")]
+        # The last step overlaps, so that any length of at least 8 is met exactly.
+        step = min(width, length - width)
+        value = rank << np.uint64(32)
+        value[:-step] |= rank[step:]
+        width += step
+
+
 def suffix_order(text: bytes, wanted: np.ndarray, length: int) -> np.ndarray:
     """The places marked in ``wanted``, ordered by the ``length`` bytes of text from each.
 
@@ -109,7 +132,11 @@ def suffix_order(text: bytes, wanted: np.ndarray, length: int) -> np.ndarray:
     np.add.at(cover, places, 1)
     np.add.at(cover, following[places] + 1, -1)
     needed = np.cumsum(cover[:n]) > 0
-    direct = np.array(sorted(np.flatnonzero(needed & smaller).tolist(), key=lambda i: text[i : i + length]), np.int64)
+    direct = np.flatnonzero(needed & smaller)
+    if len(direct) * length > KEY_BYTES and length >= 8:
+        direct = compared_by_rank(text, direct, length)
+    else:
+        direct = np.array(sorted(direct.tolist(), key=lambda i: text[i : i + length]), np.int64)
     bucket_ends = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     order = []
