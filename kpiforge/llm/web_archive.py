@@ -27,8 +27,11 @@ END = "\r\n\r\n"
 # Stands for a NULL page id in a record's id.
 NO_ID = "unknown"
 BASE32_HEX, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-# Records of one archive file, which one task reads; and bytes that one batch to Spark holds.
-RECORDS_PER_FILE, BATCH_BYTES = 20_000, 8 << 20
+# Records of one archive file by the bytes of their payloads: one task reads a file as a whole, so it
+# stays below Spark's limit of 2 GB.
+FILES = {"small": (256 << 10, 7_500), "large": (16 << 20, 120), "huge": (1 << 31, 1)}
+# Bytes that one batch to Spark holds.
+BATCH_BYTES = 8 << 20
 
 
 def base32_sha1(data: Column) -> Column:
@@ -88,13 +91,13 @@ def revisit_record() -> Column:
     return _record("revisit", F.lit("HTTP/1.1 200 OK" + END), F.lit(""), more)
 
 
-def write_archive(records: DataFrame, path: str) -> None:
+def write_archive(records: DataFrame, path: str, records_per_file: int) -> None:
     """Write one column of records as gzipped archive files into a new folder."""
     (
         records.write.option("lineSep", END)
         .option("compression", "gzip")
         .option("zlib.compress.level", "BEST_SPEED")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("maxRecordsPerFile", records_per_file)
         .text(path)
     )
 
@@ -116,7 +119,7 @@ def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
-    """One row per record of the archives in a folder: ``page_id, url, payload_bytes,
+    """One row per record of the archives in a folder and those below it: ``page_id, url, payload_bytes,
     payload_digest, record_type, refers_to``, and with ``payloads`` ``html``.
 
     Archives are read as streams; only one batch of records is in memory.
@@ -148,7 +151,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> Data
             yield _batch(rows, names)
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
     return files.mapInArrow(records, schema + ", html string" * payloads)
 
 
@@ -171,7 +174,11 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
     spark = pages.sparkSession
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     captured = pages.select(F.col("page_id").cast("long").alias("page_id"), _uri(F.col("url")).alias("url"), html.alias("html"))
-    write_archive(captured.withColumn("payload_digest", base32_sha1(F.col("html"))).select(response_record(F.col("html"))), f"{folder}/captured")
+    bytes_above = 0
+    for name, (most_bytes, records) in FILES.items():
+        some = captured.where(F.octet_length("html").between(bytes_above, most_bytes))
+        write_archive(some.withColumn("payload_digest", base32_sha1(F.col("html"))).select(response_record(F.col("html"))), f"{folder}/captured/{name}", records)
+        bytes_above = most_bytes + 1
 
     headers = read_archive(spark, f"{folder}/captured").where(F.col("payload_bytes") >= least_bytes).drop("refers_to")
     first = headers.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
@@ -182,10 +189,11 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
         .select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"), "refers_to")
         .distinct()
     )
-    payloads = read_archive(spark, f"{folder}/captured", payloads=True).drop("refers_to")
-    told = payloads.join(revisits, F.expr("page_id <=> id and payload_digest = digest"), "left")
     record = F.when(F.col("refers_to").isNull(), response_record(F.col("html"))).otherwise(revisit_record())
-    write_archive(told.select(record), f"{folder}/pages")
+    for name, (_, records) in FILES.items():
+        payloads = read_archive(spark, f"{folder}/captured/{name}", payloads=True).drop("refers_to")
+        told = payloads.join(revisits, F.expr("page_id <=> id and payload_digest = digest"), "left")
+        write_archive(told.select(record), f"{folder}/pages/{name}", records)
     return read_archive(spark, f"{folder}/pages").drop("url")
 
 
