@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from kpiforge.llm.columns import stored
 
 WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
+# The last words of a budget are fitted with documents up to this size; longer ones are taken before.
+FITTED_WORDS = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -80,7 +82,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
     ``sizes`` are distinct and positive, ``counts`` the documents there are. An even share of
     every size comes first; sizes then go in whole, largest first, until what is left is
-    small; a bounded-knapsack program over the unused documents fills the rest.
+    small, however long the longest document is; a bounded-knapsack program over the unused documents fills the rest.
     """
     taken = np.zeros(len(sizes), np.int64)
     total = int((sizes * counts).sum())
@@ -90,7 +92,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         return counts.copy()
     taken = np.array([int(c) * budget // total for c in counts], np.int64)
     left = budget - int((taken * sizes).sum())
-    room = 2 * int(sizes.max())
+    room = 2 * min(int(sizes.max()), FITTED_WORDS)
     for i in np.argsort(-sizes):
         if left <= room:
             break
