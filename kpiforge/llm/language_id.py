@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Shares in which the sample of a language is drawn.
+SHARES = 64
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # A-Z in lower case; other letters and all bytes beyond ASCII stay; the rest is a blank.
@@ -96,12 +98,19 @@ def train(docs: DataFrame, usable: Column, per_language: int = 600) -> LanguageM
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; rows where ``usable`` holds and that have a
     language and letters take part. The sample is drawn by a hash of the id. None if there is none.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    draw = F.xxhash64("doc_id")
+
+    def first_of(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(draw, "doc_id")) <= per_language
+
+    # First within shares of a language, so that no task sorts a frequent one alone.
     sample = (
         docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-        .select("doc_id", F.col("lang").cast("string").alias("lang"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_language)
+        .select("doc_id", F.col("lang").cast("string").alias("lang"), F.pmod(F.hash("doc_id"), F.lit(SHARES)).alias("share"))
+        .withColumn("first", first_of("lang", "share"))
+        .where("first")
+        .withColumn("first", first_of("lang"))
+        .where("first")
         .select("doc_id", "lang")
     )
 
