@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -360,3 +361,70 @@ def test_winnowing_keeps_the_rightmost_least_hash_of_every_window(docs, texts):
     same = fingerprints.with_marks(docs.select("doc_id", F.repeat(F.lit("same "), 40).alias("text")), "text", "marks", gram=4, window=8)
     # Equal hashes: each window keeps its last.
     assert same.select(fingerprints.positions("marks").alias("at")).first()["at"] == list(range(7, 37))
+
+
+def test_kept_hashes_equal_plain_winnowing(spark, texts):
+    def plain(text, gram, window):
+        units = re.findall("[a-z0-9\u00df-\u024f]{1,4}|[^\x20\x09-\x0d]", (text or "").lower())
+        runs = []
+        for i in range(len(units) - gram + 1):
+            parts = [xxhash.xxh64_intdigest(u, 42) for u in units[i : i + gram]]
+            turn = 7
+            while len(parts) > 1:  # neighbours are joined, the left one turned
+                parts = [((a << turn | a >> (64 - turn)) & (2**64 - 1)) ^ b for a, b in zip(parts[::2], parts[1::2], strict=True)]
+                turn *= 2
+            runs.append(parts[0] & 0xFFFFFFFF)
+        if len(runs) < 4 * window:
+            return list(enumerate(runs))
+        return sorted({max((-runs[k], k) for k in range(i, i + window))[::-1] for i in range(len(runs) - window + 1)})
+
+    more = [*texts, "\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059\u3002" * 9, "x=1;y=[2,3];" * 20]
+    rows = spark.createDataFrame(list(enumerate(more)), "doc_id long, text string")
+    marked = by_id(fingerprints.with_marks(rows, "text", "marks", gram=4, window=8).select("doc_id", "marks"))
+    for i, text in enumerate(more):
+        found = [(fingerprints.LAST_POSITION - (m & fingerprints.LAST_POSITION), m >> 31) for m in marked[i].marks]
+        expected = [(at, abs(h)) for at, h in plain(text, 4, 8)]
+        if expected or not (text or "").strip():
+            assert found == expected, i
+
+
+def test_half_unchanged_texts_are_alike_and_ids_may_be_anything(spark):
+    sentences = ["Copper lanterns hang over the quiet harbour.", "\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059\u3002\u4eba\u53e3\u306f\u591a\u3044\u3002", "let total=price*count+shipping;return total", "one two three four five six seven"]
+    ids = [-(2**63), -5, 7, 2**63 - 1]
+    rows = spark.createDataFrame([*zip(ids, sentences, strict=True), (None, "a text that has no id at all, but words enough"), (7, "the same id again, with another text of some words")], "doc_id long, text string")
+    found = fingerprints.compare_edited(rows).collect()
+    assert len(found) == len(rows.collect())
+    assert all(r.near_edited > 0 for r in found)
+
+
+def test_long_repetitive_texts_are_sorted_in_bounded_memory(monkeypatch):
+    draw = np.random.default_rng(1)
+    pieces = [b"a" * 3000, b"ab" * 900 + b"a", bytes(draw.integers(97, 99, 2500, np.uint8)), b"a" * 40, b"abc" * 700]
+    expected = [w.tolist() for w in repeated_spans.repeated_windows(pieces, 100)]
+    monkeypatch.setattr(repeated_spans, "KEY_BYTES", 0)
+    for length in (100, 8, 13):
+        found = [w.tolist() for w in repeated_spans.repeated_windows(pieces, length)]
+        if length == 100:
+            assert found == expected
+        windows = collections.Counter(p[i : i + length] for p in pieces for i in range(len(p) - length + 1))
+        assert found == [[windows[p[i : i + length]] > 1 for i in range(len(p) - length + 1)] for p in pieces]
+
+
+def test_budget_with_a_very_long_document_is_fitted_fast():
+    sizes = np.array([*range(1, 400), 2_000_000])
+    counts = np.array([*[5] * 399, 3])
+    started = time.monotonic()
+    for budget in (3_000_000, 5_999_999, 2_100_001):
+        words = int((source_mix.fit_budget(sizes, counts, budget) * sizes).sum())
+        assert words <= budget and (budget - words <= 1 or words % 2_000_000 == 399 * 200 * 5)
+    assert time.monotonic() - started < 5
+
+
+def test_large_pages_get_files_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILES", {"small": (1000, 3), "large": (3_000_000, 2), "huge": (1 << 31, 1)})
+    # Made-up pages of up to 5 MB; 5 and 9 repeat each other.
+    html = {i: "<p>" + chr(97 + i) * (i * 10) for i in range(5)} | {5: "x" * 5_000_000, 6: "y" * 2_000_000, 7: "z" * 2000, 8: None, 9: "x" * 5_000_000}
+    pages = spark.createDataFrame([(i, f"http://e.example/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
+    found = {r.page_id: r for r in web_archive.archive_pages(pages, str(tmp_path / "a")).collect()}
+    assert {i: r.payload_bytes for i, r in found.items()} == {i: len(h or "") for i, h in html.items()}
+    assert {i: r.refers_to for i, r in found.items() if r.refers_to is not None} == {5: 9}
