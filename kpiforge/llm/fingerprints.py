@@ -24,8 +24,8 @@ from kpiforge.llm.columns import stored
 LAST_POSITION = (1 << 31) - 1
 # Latin letters and digits go in pieces; any other character but white space is a unit of its own.
 UNIT = "[a-z0-9\\u00DF-\\u024F]{1,4}|\\S"
-# Documents in one range for finding the next one.
-RANGE_DOCS = 20_000
+# Least number of documents in one range for finding the next one.
+RANGE_DOCS = 2000
 
 
 def _apart(values: str, step: int, rule: str) -> str:
@@ -98,9 +98,10 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
 
     Each range also gets a copy of the first document after it (``borrowed``), and the last the first of all;
     so only the ranges' first ids are ever ordered as a whole. Ranges hold about equally many ids, however
-    these are spread. NULL ids come first.
+    these are spread, and a large table has about as many ranges as ids in each. NULL ids come first.
     """
-    n_ranges = max(1, math.ceil(docs.count() / RANGE_DOCS))
+    n_docs = docs.count()
+    n_ranges = max(1, n_docs // max(RANGE_DOCS, math.isqrt(n_docs)))
     ids = docs.select("doc_id").distinct().repartitionByRange(n_ranges, F.asc_nulls_first("doc_id"))
     # Stored, since another run may draw the ranges elsewhere.
     ranges = stored(ids.select(F.col("doc_id").alias("id"), F.spark_partition_id().alias("bucket")), "id-ranges")
