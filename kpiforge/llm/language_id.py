@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Shares in which the sample of a language is drawn.
-SHARES = 64
+SHARES = 8
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # A-Z in lower case; other letters and all bytes beyond ASCII stay; the rest is a blank.
