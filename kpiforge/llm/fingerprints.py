@@ -14,18 +14,12 @@ minima: each step takes the lesser of two neighbours twice as far apart as befor
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.columns import stored
-
 LAST_POSITION = (1 << 31) - 1
 # Latin letters and digits go in pieces; any other character but white space is a unit of its own.
 UNIT = "[a-z0-9\\u00DF-\\u024F]{1,4}|\\S"
-# Least number of documents in one range for finding the next one.
-RANGE_DOCS = 2000
 
 
 def _apart(values: str, step: int, rule: str) -> str:
@@ -93,58 +87,16 @@ def likeness(a: str, b: str) -> Column:
     return F.expr(f"if(size({a}) + size({b}) = 0, 1.0D, size(array_intersect({a}, {b})) / cast(size(array_union({a}, {b})) as double))")
 
 
-def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
-    """Documents dealt by ranges of ``doc_id``, and a window in which the row after each is the next document.
+def compare(rows: DataFrame, text: str, others: list[str], gram: int = 4, window: int = 16) -> DataFrame:
+    """``rows`` with fingerprints of column ``text`` and of the columns ``others``, and how like ``text`` each of these is.
 
-    Each range also gets a copy of the first document after it (``borrowed``), and the last the first of all;
-    so only the ranges' first ids are ever ordered as a whole. Ranges hold about equally many ids, however
-    these are spread, and a large table has about as many ranges as ids in each. NULL ids come first.
+    Adds ``fingerprint`` and, for each other column x, ``x_fingerprint`` and ``near_x`` (0 to 1). NULL texts
+    count as empty; equal texts have equal fingerprints and a likeness of 1. An empty table gives no rows.
     """
-    n_docs = docs.count()
-    n_ranges = max(1, n_docs // max(RANGE_DOCS, math.isqrt(n_docs)))
-    ids = docs.select("doc_id").distinct().repartitionByRange(n_ranges, F.asc_nulls_first("doc_id"))
-    # Stored, since another run may draw the ranges elsewhere.
-    ranges = stored(ids.select(F.col("doc_id").alias("id"), F.spark_partition_id().alias("bucket")), "id-ranges")
-    firsts = ranges.groupBy("bucket").agg(F.min(F.struct("id")).alias("first"))
-    every = Window.partitionBy(F.lit(0)).orderBy("bucket")
-    around = F.coalesce(F.lag("bucket").over(every), F.max("bucket").over(Window.partitionBy(F.lit(0))))
-    lent = firsts.select("first.id", around.alias("to"))
-    # A range's first document also goes to the range before.
-    dealt = (
-        docs.join(ranges.join(lent, ranges.id.eqNullSafe(lent.id), "left").select(ranges.id, "bucket", "to"), F.expr("doc_id <=> id"))
-        .select("doc_id", "text", F.explode(F.expr(
-            "filter(array(struct(bucket, false as borrowed), struct(to as bucket, true as borrowed)), x -> x.bucket is not null)")).alias("at"))
-        .select("at.bucket", "doc_id", "text", "at.borrowed")
-    )
-    return dealt.repartition("bucket"), Window.partitionBy("bucket").orderBy("borrowed", "doc_id")
-
-
-def compare_edited(docs: DataFrame, gram: int = 4, window: int = 16) -> DataFrame:
-    """Fingerprints of every text and of an edited copy, and how alike they are.
-
-    In the edited copy the last half of the characters gives way to the first as many of the next document
-    by ``doc_id`` (after the last: the first). ``docs`` needs ``doc_id``, a whole number, and ``text``; NULL texts are
-    empty. Returns one row per input row: ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``. Rows that share an id are in no fixed order.
-    """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    dealt, in_order = with_next(texts)
-    marked = with_marks(dealt, "text", "marks", gram, window).withColumn("own", hashes("marks"))
-    paired = (
-        marked.withColumns({"next_text": F.lead("text").over(in_order), "next": F.lead("own").over(in_order)})
-        .where("not borrowed")
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .withColumn(
-            "edited", F.expr("concat(left(text, cast(n_chars - n_chars div 2 as int)), left(next_text, cast(n_chars div 2 as int)))")
-        )
-    )
-    edited = with_marks(paired, "edited", "edited_marks", gram, window).withColumn("other", hashes("edited_marks"))
-    return edited.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        as_text("marks").alias("fingerprint"),
-        as_text("edited_marks").alias("edited_fingerprint"),
-        likeness("own", "other").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
-    )
+    columns = rows.columns
+    for name in (text, *others):
+        rows = with_marks(rows, name, f"_{name}_marks", gram, window).withColumn(f"_{name}_hashes", hashes(f"_{name}_marks"))
+    found = [as_text(f"_{text}_marks").alias("fingerprint")]
+    for name in others:
+        found += [as_text(f"_{name}_marks").alias(f"{name}_fingerprint"), likeness(f"_{text}_hashes", f"_{name}_hashes").alias(f"near_{name}")]
+    return rows.select(*columns, *found)

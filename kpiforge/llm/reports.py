@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kpiforge.llm import (
     centroids,
     decontamination,
-    fingerprints,
     host_rules,
     language_id,
     ngram_scoring,
@@ -18,7 +17,6 @@ from kpiforge.llm import (
     secrets,
     simhash,
     source_mix,
-    spelling,
     web_archive,
 )
 from kpiforge.llm import token_counts as tokens
@@ -71,11 +69,6 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_scoring.score(_table(spark, folder, "documents"), held_out)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Winnowing fingerprints of every document and of its edited copy."""
-    return fingerprints.compare_edited(_table(spark, folder, "documents"))
-
-
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that also stand elsewhere."""
     return repeated_spans.remove_repeats(_table(spark, folder, "documents"), length=400)
@@ -88,11 +81,6 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return centroids.with_inertia(*centroids.cluster(vectors, k=16, rounds=3, draw=draw))
 
 
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of the documents, one in 199 mistyped on purpose, with the usual spelling of each."""
-    return spelling.group_variants(spelling.word_counts(_table(spark, folder, "documents"), slip_every=199))
-
-
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it stays, by its own text and by its source."""
     return host_rules.judge(_table(spark, folder, "documents"), host=F.col("source"))

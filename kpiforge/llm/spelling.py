@@ -207,18 +207,19 @@ def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
     )
 
 
-def word_counts(docs: DataFrame, slip_every: int | None = None, least_letters: int = 6, least_n: int = 5) -> DataFrame:
-    """Words of all texts with at least ``least_letters`` letters and ``least_n`` occurrences: ``word, n``.
+def words_of(docs: DataFrame, least_letters: int = 6) -> DataFrame:
+    """Every occurrence of a word of at least ``least_letters`` letters: ``doc_id, word``.
 
-    A word is a run of Latin letters, A-Z in lower case. With ``slip_every``, one in so many
-    occurrences loses a letter, as if mistyped; which one depends on ``doc_id`` and the word only.
-    NULL texts have no words; a NULL id counts as an empty one.
+    A word is a run of Latin letters, A-Z in lower case. NULL texts have no words.
     """
     lower = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     runs = F.regexp_extract_all(lower, F.lit(f"[a-zÀ-ÿ]{{{least_letters},}}"), 0)
-    words = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"), F.explode(runs).alias("word"))
-    if slip_every:
-        draw = F.crc32(F.concat("doc_id", F.lit(":"), "word").cast("binary"))
-        slipped = "concat(left(word, draw % length(word)), substr(word, draw % length(word) + 2))"
-        words = words.withColumn("draw", draw).select(F.expr(f"if(draw % {slip_every} = 0, {slipped}, word)").alias("word"))
+    return docs.select("doc_id", F.explode(runs).alias("word"))
+
+
+def word_counts(words: DataFrame, least_letters: int = 6, least_n: int = 5) -> DataFrame:
+    """Distinct words of at least ``least_letters`` letters and ``least_n`` occurrences: ``word, n``.
+
+    ``words`` has one row per occurrence, as :func:`words_of` gives them.
+    """
     return words.groupBy("word").agg(F.count("*").alias("n")).where((F.length("word") >= least_letters) & (F.col("n") >= least_n))

@@ -336,18 +336,14 @@ def test_dictionary_holds_the_words_that_texts_use_often(spark):
     assert secrets.describe("river12delta", "", "", "", frozenset({"river"}), False)[share] == 5 / 12
 
 
-def test_fingerprints_keep_shared_runs_and_edits(docs, texts):
-    got = by_id(fingerprints.compare_edited(docs))
-    for i, t in enumerate(texts):
-        t, after = t or "", texts[(i + 1) % len(texts)] or ""
-        edited = t[: len(t) - len(t) // 2] + after[: len(t) // 2]
-        assert (got[i].n_chars, got[i].edited_sha256) == (len(t), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= got[i].near_edited <= 1 and (edited != t or got[i].near_edited == 1)
-    assert got[6].fingerprint == got[7].fingerprint and got[6].near_next == 1
-    assert fingerprints.compare_edited(none_of(docs)).count() == 0
-    # Ids far apart, some below zero: the next document is the same.
-    spread = by_id(fingerprints.compare_edited(docs.withColumn("doc_id", (F.col("doc_id") - 7) * 999_999_937)))
-    assert all(tuple(spread[(i - 7) * 999_999_937])[1:] == tuple(got[i])[1:] for i in got)
+def test_likeness_of_texts_by_their_fingerprints(spark, texts):
+    rows = [(i, t, (t or "")[: len(t or "") // 2] + "zz", texts[i - 1]) for i, t in enumerate(texts)]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, half string, before string")
+    got = by_id(fingerprints.compare(pairs, "text", ["half", "before"]))
+    assert got[7].fingerprint == got[6].fingerprint == got[7].before_fingerprint and got[7].near_before == 1
+    assert all(0.3 < got[i].near_half < 0.7 for i in (6, 9)) and got[12].near_before < 0.2
+    assert got[1].near_before == 1 and got[1].fingerprint == ""  # an empty text after a NULL one
+    assert fingerprints.compare(none_of(pairs), "text", ["half"]).count() == 0
 
 
 def test_winnowing_keeps_the_rightmost_least_hash_of_every_window(docs, texts):
@@ -388,13 +384,11 @@ def test_kept_hashes_equal_plain_winnowing(spark, texts):
             assert found == expected, i
 
 
-def test_half_unchanged_texts_are_alike_and_ids_may_be_anything(spark):
+def test_short_texts_and_scripts_without_blanks_share_their_unchanged_half(spark):
     sentences = ["Copper lanterns hang over the quiet harbour.", "\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059\u3002\u4eba\u53e3\u306f\u591a\u3044\u3002", "let total=price*count+shipping;return total", "one two three four five six seven"]
-    ids = [-(2**63), -5, 7, 2**63 - 1]
-    rows = spark.createDataFrame([*zip(ids, sentences, strict=True), (None, "a text that has no id at all, but words enough"), (7, "the same id again, with another text of some words")], "doc_id long, text string")
-    found = fingerprints.compare_edited(rows).collect()
-    assert len(found) == len(rows.collect())
-    assert all(r.near_edited > 0 for r in found)
+    rows = [(t, t[: (len(t) + 1) // 2] + sentences[i - 1][: len(t) // 2]) for i, t in enumerate(sentences)]
+    found = fingerprints.compare(spark.createDataFrame(rows, "text string, edited string"), "text", ["edited"]).collect()
+    assert all(0 < r.near_edited < 1 for r in found)
 
 
 def test_long_repetitive_texts_are_sorted_in_bounded_memory(monkeypatch):

@@ -3,7 +3,6 @@
 import collections
 import random
 import re
-import zlib
 
 from kpiforge.llm import spelling
 
@@ -58,15 +57,13 @@ def test_search_finds_each_pair_once():
     assert set(found) == {frozenset((a, b)) for a in words for b in words if one_edit(a, b)}
 
 
-def test_words_of_texts_with_slips(spark):
+def test_words_of_texts(spark):
     texts = ["Garden garden GARDEN garden-garden Überfluß x1y" * 3, None, "", "lantern " * 50, "lantern " * 50]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "lantern", 1)], "doc_id long, text string, n int")
     expected = collections.Counter()
-    for i, text in [*enumerate(texts), ("", "lantern")]:
+    for text in [*texts, "lantern"]:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if c < "\x80" else c for c in run)
-            h = zlib.crc32(f"{i}:{run}".encode())
-            expected[run[: h % len(run)] + run[h % len(run) + 1 :] if h % 3 == 0 else run] += 1
-    found = {r.word: r.n for r in spelling.word_counts(docs, slip_every=3, least_n=2).collect()}
+            expected["".join(c.lower() if c < "\x80" else c for c in run)] += 1
+    found = {r.word: r.n for r in spelling.word_counts(spelling.words_of(docs), least_n=2).collect()}
     assert found == {w: n for w, n in expected.items() if len(w) >= 6 and n >= 2}
-    assert spelling.group_variants(spelling.word_counts(docs.where("false"))).count() == 0
+    assert spelling.group_variants(spelling.word_counts(spelling.words_of(docs.where("false")))).count() == 0
