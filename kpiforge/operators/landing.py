@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, month_start, wall_clock
 from kpiforge.functions.money import MONEY, line_amount
-from kpiforge.operators.controls import reconcile_tables
 from kpiforge.operators.facts import fct_orders
-from kpiforge.operators.marts import REVENUE_SUMMARY_MART_SQL, mart_revenue_summary
+from kpiforge.operators.marts import REVENUE_SUMMARY_MART_SQL, monthly_lines
 from kpiforge.operators.periods import money_sum
 from kpiforge.operators.staging import stage_orders, stage_orders_with_landing
+from kpiforge.sources.tables import new_work_dir
 
 
 def month_close_restatements(
@@ -51,14 +51,34 @@ def build_agreement(raw_orders: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     Lists every month missing on a side or differing in revenue, cogs or
     units (tolerance 0, NULL equals NULL); identical builds give no rows.
+    Both marts come from one pass: a line belongs to the earlier build if its
+    first copy had landed. The earlier build's lines are a part of all lines,
+    so a month can only be missing on the right.
     """
-    left = mart_revenue_summary(stage_orders(raw_orders))
-    right = mart_revenue_summary(stage_orders(raw_orders.filter(F.col("ingested_at") < wall_clock(cutoff))))
-    diff = reconcile_tables(left, right, ["month_start"], ["revenue", "cogs", "units_sold"])
-    return diff.select("month_start", "status", "left_revenue", "right_revenue").orderBy("month_start")
+    early = F.col("first_ingested_at") < wall_clock(cutoff)
+    lines = monthly_lines(stage_orders_with_landing(raw_orders))
+    sides = lines.withColumns({f"right_{name}": F.when(early, F.col(name)) for name in ("revenue", "cogs", "quantity")})
+    months = sides.groupBy("month_start").agg(
+        money_sum("revenue").alias("left_revenue"),
+        money_sum("right_revenue").alias("right_revenue"),
+        F.count_if(early).alias("early_lines"),
+        *[
+            F.sum(name).eqNullSafe(F.sum(f"right_{name}")).alias(f"same_{name}")
+            for name in ("revenue", "cogs", "quantity")
+        ],
+    )
+    differs = ~(F.col("same_revenue") & F.col("same_cogs") & F.col("same_quantity"))
+    status = F.when(F.col("early_lines") == 0, "missing_right").when(differs, "differs")
+    return (
+        months.select("month_start", status.alias("status"), "left_revenue", "right_revenue")
+        .filter(F.col("status").isNotNull())
+        .orderBy("month_start")
+    )
 
 
 FACT_PARTITIONS = ("order_month", "load_batch")
+# Business columns that the fact replaces by keys; stored beside it, they tell whether a line is known.
+FACT_ORIGIN = ("order_date", "customer_id")
 
 
 def write_fact_batch(
@@ -71,7 +91,7 @@ def write_fact_batch(
     months are never rewritten and repeating a batch leaves the same table.
     """
     tagged = lines.withColumns({"order_month": month_start("order_date"), "load_batch": F.lit(batch)})
-    fact = fct_orders(tagged, history, keep=FACT_PARTITIONS, probe=probe)
+    fact = fct_orders(tagged, history, keep=(*FACT_ORIGIN, *FACT_PARTITIONS), probe=probe)
     (
         # Gathers a month's rows, so that it gets a few files instead of one per task.
         fact.hint("rebalance", "order_month")
@@ -84,9 +104,28 @@ def write_fact_batch(
 
 def build_orders_fact(raw_orders: DataFrame, history: DataFrame, path: str, landed_before: dt.datetime,
                       batch: str = "initial") -> None:
-    """Store the order fact over lines whose first copy landed before ``landed_before``."""
-    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") < wall_clock(landed_before))
-    write_fact_batch(lines, history, path, batch, probe=raw_orders)
+    """Store the order fact over the rows that landed before ``landed_before``."""
+    landed = raw_orders.filter(F.col("ingested_at") < wall_clock(landed_before))
+    write_fact_batch(stage_orders(landed), history, path, batch, probe=landed)
+
+
+def new_lines(spark: SparkSession, raw_orders: DataFrame, path: str, landed_since: dt.datetime, batch: str) -> DataFrame:
+    """Staged lines landed since ``landed_since`` that no batch but ``batch`` of the stored fact holds.
+
+    Reads only the raw rows landed since then, and of the fact only the months
+    that these touch.
+    """
+    landed = stage_orders(raw_orders.filter(F.col("ingested_at") >= wall_clock(landed_since)))
+    arrived_dir = new_work_dir(spark, "arrived_lines")
+    landed.write.parquet(arrived_dir)
+    arrived = spark.read.parquet(arrived_dir)
+    # One value per calendar month; they select the fact's folders before anything is read.
+    months = [r[0] for r in arrived.select(month_start("order_date")).distinct().collect()]
+    touched = F.col("order_month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("order_month").isNull()
+    known = spark.read.parquet(path).filter(touched & (F.col("load_batch") != F.lit(batch)))
+    return arrived.subtract(known.select(arrived.columns))
 
 
 def refresh_orders_fact(
@@ -95,14 +134,15 @@ def refresh_orders_fact(
 ) -> DataFrame:
     """Add lines whose every copy landed at or after ``landed_since`` to the stored fact.
 
-    A line with any earlier copy was already in the last build, so new lines
-    never repeat stored ones and the refreshed table equals a full rebuild.
-    Only the months of new lines get a partition written. Returns, per month
-    touched, the number of new lines and their revenue, read back from what
-    was stored.
+    A later copy of a stored line is recognised in the fact itself
+    (:func:`new_lines`), so earlier raw rows are not read again and the
+    refreshed table equals a full rebuild. Only the months of new lines get a
+    partition written. Returns, per month touched, the number of new lines and
+    their revenue, read back from what was stored.
     """
-    lines = stage_orders_with_landing(raw_orders).filter(F.col("first_ingested_at") >= wall_clock(landed_since))
-    write_fact_batch(lines, history, path, batch, probe=raw_orders)
+    new_dir = new_work_dir(spark, "new_lines")
+    new_lines(spark, raw_orders, path, landed_since, batch).write.parquet(new_dir)
+    write_fact_batch(spark.read.parquet(new_dir), history, path, batch)
     written = spark.read.parquet(path).filter(F.col("load_batch") == F.lit(batch))
     return (
         written.groupBy(F.col("order_month").alias("month_start"))
@@ -112,8 +152,8 @@ def refresh_orders_fact(
 
 
 def read_orders_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored order fact without its storage partition columns."""
-    return spark.read.parquet(path).drop(*FACT_PARTITIONS)
+    """The stored order fact without the columns that serve its storage."""
+    return spark.read.parquet(path).drop(*FACT_ORIGIN, *FACT_PARTITIONS)
 
 
 # Plain-SQL restatements of the landing-time reports over the raw tables.
