@@ -425,6 +425,20 @@ def repeat_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
     return paths(_orders(spark, folder), _src(spark, folder, "products"))
 
 
+def membership_in_two_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's states over time, each with the days on which it was believed."""
+    from kpiforge.operators.two_times import membership_in_two_times as two_times
+
+    return two_times(_src(spark, folder, "subscription_events"))
+
+
+def members_as_believed(spark: SparkSession, folder: str) -> DataFrame:
+    """Members at each month's end, as the ledger said that day and as it says now."""
+    from kpiforge.operators.two_times import members_as_believed as by_month
+
+    return by_month(membership_in_two_times(spark, folder))
+
+
 # --- claims ------------------------------------------------------------------
 
 
