@@ -27,6 +27,7 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 TABLE_BITS = 20
 # Bytes of text that one place of the search walks through, and that a batch holds at most.
 STRIDE, CHUNK = 4096, 8 << 20
+BLOCK_PASSAGES = 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -97,20 +98,31 @@ def by_length(strings: Iterable[bytes]) -> list[ManyStrings]:
     return [ManyStrings(g) for _, g in sorted(groups.items())]
 
 
-def _item_blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[dict[bytes, set[str]]]:
-    """Windows with the ids of their items, in blocks of bounded size."""
-    block: dict[bytes, set[str]] = {}
-    size = 0
-    for item_id, text in items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toLocalIterator():
-        for w in item_windows(text, window):
-            if w not in block:
-                size += len(w) + 200
-            block.setdefault(w, set()).add(item_id if item_id is not None else "")
-        if size > block_bytes:
-            yield block
-            block, size = {}, 0
-    if block:
-        yield block
+def passages(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every distinct window of the benchmark with the ids of its items: ``passage, items``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = pa.array(item_windows(text, window), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(found), pa.string()), found], ["item_id", "passage"])
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
+    return items.mapInArrow(cut, "item_id string, passage binary").groupBy("passage").agg(F.collect_set("item_id").alias("items"))
+
+
+def _blocks(found: DataFrame, block_bytes: int) -> Iterator[dict[bytes, set[str]]]:
+    """Passages with the ids of their items, dealt by hash into blocks of about ``block_bytes``; one is fetched at a time.
+
+    Each block costs a pass over the documents, so it has at least about ``BLOCK_PASSAGES`` passages.
+    """
+    weight = F.length("passage") + 200 + F.aggregate("items", F.lit(0), lambda total, item: total + F.length(item) + 60)
+    total, n = found.agg(F.coalesce(F.sum(weight), F.lit(0)), F.count("*")).first()
+    n_blocks = max(1, min(-(-total // block_bytes), n // BLOCK_PASSAGES))
+    for i in range(n_blocks):
+        block = found.where(F.pmod(F.xxhash64("passage"), F.lit(n_blocks)) == i).collect()
+        if block:
+            yield {bytes(r.passage): set(r["items"]) for r in block}
 
 
 def benchmark_hits(
@@ -141,7 +153,7 @@ def benchmark_hits(
 
         return search
 
-    blocks = _item_blocks(benchmark, window, block_bytes)
+    blocks = _blocks(stored(passages(benchmark, window), "passages"), block_bytes)
     block = next(blocks, {})
     while True:
         following = next(blocks, None)

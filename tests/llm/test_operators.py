@@ -135,7 +135,7 @@ def test_benchmark_hits_equal_brute_force(spark, docs, texts, monkeypatch):
         w = words(t)
         for k in range(max(1, len(w) - 12) if w else 0):
             windows[tuple(w[k : k + 13])].add("" if i is None else str(i))
-    for size in (32 << 20, 1):  # all passages at once, and one item per pass
+    for size in (32 << 20, 1):  # all passages at once, and few per pass
         got = by_id(decontamination.benchmark_hits(docs, benchmark, block_bytes=size))
         for i, t in enumerate(texts):
             w, hit, named = words(t), set(), set()
