@@ -1,69 +1,76 @@
-"""Membership reminders, raised by timers of a stateful stream.
+"""Membership reminders from orders and the billing ledger as streams.
 
-Orders and the billing ledger are one stream of landings. A buyer's state holds the first order, the first
-signup and whether the reminder is settled; a timer wakes it when the reminder is due, without
-any further row of the buyer. Time is the landing time, so it goes on with whatever lands next.
+Orders and the billing ledger are one stream of landings, aggregated per buyer: the first order and the first
+signup are kept in the query's state. Buyers whose reminder isn't due yet wait in a table by month, so each
+batch finds those whose time has come without any further row of theirs, and never reads the buyers settled
+before. Time is the landing time, so it goes on with whatever lands next.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kpiforge.functions.calendar import month_start, wall_clock
 from kpiforge.operators.membership import MARKETPLACE_ACCOUNT
 from kpiforge.sources.tables import read_if_exists
-from kpiforge.streaming.jobs import _append_changes, _run
+from kpiforge.streaming.jobs import EPOCH, _append_changes, _overwrite_partitions, _run
 
-_DAY = 86_400_000_000
-_NEVER = 2**62
-_EPOCH_DAY = dt.date(1970, 1, 1)
 REMINDERS = "customer_id bigint, first_order_date date, due_at timestamp_ntz"
-
-
-def _micros(stamp: str) -> Column:
-    """Microseconds of a wall-clock stamp, the same in every time zone."""
-    seconds = F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.expr(f"extract(SECOND FROM {stamp})")
-    return F.unix_date(F.col(stamp).cast("date")).cast("bigint") * _DAY + (seconds * 1_000_000).cast("bigint")
+_SEEN = f"{REMINDERS}, signup timestamp_ntz, is_new boolean, landed timestamp_ntz"
+_WAITING = f"{REMINDERS}, signup timestamp_ntz, due_month date, {EPOCH} bigint"
 
 
 def landings(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Orders and signups as ``customer_id, landed, order_day``; signups have no ``order_day``."""
-    none = F.lit(None).cast("int")
-    lines = orders.select("customer_id", _micros("ingested_at").alias("landed"), F.unix_date("order_date").alias("order_day"))
+    """Orders and ledger entries as ``customer_id, landed, order_date, signup``; ``signup`` is when one landed."""
+    lines = orders.select(
+        "customer_id", F.col("ingested_at").alias("landed"), "order_date", F.lit(None).cast("timestamp_ntz").alias("signup"))
     # Other ledger entries only let time pass.
     entries = events.select(
-        F.when(F.col("event_type") == "signup", F.col("customer_id")).alias("customer_id"), _micros("ingested_at").alias("landed"), none.alias("order_day"))
-    return lines.unionByName(entries).where(~F.col("customer_id").eqNullSafe(F.lit(MARKETPLACE_ACCOUNT)))
-
-
-def _remind_after(days: int):
-    """State function: raises a buyer's reminder once, ``days`` after the first order's day has ended."""
-
-    def watch(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        landed, order_day, signup, settled = state.get if state.exists else (_NEVER, 0, _NEVER, False)
-        for batch in rows:
-            lines = batch["order_day"].notna()
-            signup = min(signup, *batch["landed"][~lines].tolist(), _NEVER)
-            first = batch[lines].sort_values(["landed", "order_day"]).head(1)
-            if len(first) and not settled:
-                landed, order_day = min((landed, order_day), (int(first["landed"].iloc[0]), int(first["order_day"].iloc[0])))
-        due = max((order_day + days + 1) * _DAY, landed)
-        # Timers fire when time has passed them, and this one shall when it is reached.
-        timer = due // 1000 - 1
-        if not settled and landed < _NEVER:
-            if state.hasTimedOut or timer <= state.getCurrentWatermarkMs():
-                settled = True
-                if signup > due:
-                    yield pd.DataFrame({"customer_id": [key[0]], "first_order_day": [order_day], "due": [due]})
-            else:
-                state.setTimeoutTimestamp(timer)
-        state.update((landed, order_day, signup, settled))
+        "customer_id", F.col("ingested_at").alias("landed"), F.lit(None).cast("date").alias("order_date"),
+        F.when(F.col("event_type") == "signup", F.col("ingested_at")).alias("signup"))
+    return lines.unionByName(entries)
+
+
+def _raise_when_due(path: str, days: int) -> Callable[[DataFrame, int], None]:
+    """Batch function: raises each buyer's reminder once, ``days`` after the first order's day has ended."""
+
+    def watch(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        # Stored first, since reading the batch twice would run its aggregation twice.
+        _append_changes(f"{path}/_seen")(batch.select(
+            "customer_id", F.col("first.order_date").alias("first_order_date"),
+            F.greatest(F.date_add("first.order_date", days + 1).cast("timestamp_ntz"), "first.landed").alias("due_at"),
+            "signup", (F.col("first.arrival") == F.col("arrival")).alias("is_new"), "landed"), epoch_id)
+        seen = read_if_exists(spark, f"{path}/_seen/{EPOCH}={epoch_id}", _SEEN)
+        if seen is None:
+            return
+        clock = read_if_exists(spark, f"{path}/_clock", f"until timestamp_ntz, {EPOCH} bigint")
+        # A repeated batch starts from the same instant as the first time.
+        before = None if clock is None else clock.filter(F.col(EPOCH) < epoch_id).agg(F.max("until")).first()[0]
+        before = before or dt.datetime.min
+        now = max(before, seen.agg(F.max("landed")).first()[0] or before)
+        passed = (F.col("due_at") > wall_clock(before)) & (F.col("due_at") <= wall_clock(now))
+
+        buyers = seen.filter(F.col("due_at").isNotNull() & (F.col("customer_id") != MARKETPLACE_ACCOUNT))
+        # The others were settled by an earlier batch.
+        buyers = buyers.filter(F.col("is_new") | (F.col("due_at") > wall_clock(before))).drop("is_new", "landed")
+        due = buyers.filter(F.col("due_at") <= wall_clock(now))
+        waiting = read_if_exists(spark, f"{path}/_waiting", _WAITING)
+        if waiting is not None:
+            months = F.col("due_month").between(F.lit(before.date().replace(day=1)), F.lit(now.date()))
+            latest = waiting.filter(months & passed & (F.col(EPOCH) < epoch_id)).groupBy("customer_id").agg(
+                F.max_by(F.struct("first_order_date", "due_at", "signup"), EPOCH).alias("last"))
+            due = due.unionByName(latest.select("customer_id", "last.*").join(buyers, "customer_id", "left_anti"))
+        raised = due.filter(F.col("signup").isNull() | (F.col("signup") > F.col("due_at"))).drop("signup")
+        _append_changes(path)(raised, epoch_id)
+        later = buyers.filter(F.col("due_at") > wall_clock(now)).withColumn("due_month", month_start("due_at"))
+        _overwrite_partitions(later.withColumn(EPOCH, F.lit(epoch_id)), f"{path}/_waiting", ["due_month", EPOCH])
+        _append_changes(f"{path}/_clock")(spark.range(1).select(wall_clock(now).alias("until")), epoch_id)
 
     return watch
 
@@ -74,17 +81,14 @@ def membership_reminders_stream(
     """Raise one reminder for each buyer without a signup ``days`` days after the first order.
 
     A reminder is due when the day after those days begins, or when the first order lands, if that is later. Files
-    are expected in the order of landing: rows that land before what was read in an earlier batch are dropped.
+    are expected in the order of landing: a buyer's first order is found in the first batch that has any.
     """
-    timed = landings(orders, events).withColumn("at", F.timestamp_micros("landed")).withWatermark("at", "0 seconds")
-    raised = timed.where("customer_id IS NOT NULL").groupBy("customer_id").applyInPandasWithState(
-        _remind_after(days), "customer_id bigint, first_order_day int, due bigint",
-        "landed bigint, order_day int, signup bigint, settled boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    seconds = "cast(cast(due AS decimal(18,0)) / 1000000 AS decimal(18,6))"
-    reminders = raised.select(
-        "customer_id", F.date_from_unix_date("first_order_day").alias("first_order_date"),
-        F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})").alias("due_at"))
-    writer = reminders.writeStream.outputMode("append").foreachBatch(_append_changes(reminders_path))
+    arrived = landings(orders, events).withColumn("arrival", F.current_timestamp())
+    is_order = F.col("order_date").isNotNull()
+    buyers = arrived.groupBy("customer_id").agg(
+        F.min(F.when(is_order, F.struct("arrival", "landed", "order_date"))).alias("first"),
+        F.min("signup").alias("signup"), F.max("arrival").alias("arrival"), F.max("landed").alias("landed"))
+    writer = buyers.writeStream.outputMode("update").foreachBatch(_raise_when_due(reminders_path, days))
     return _run(writer, orders.sparkSession, checkpoint, available_now)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from oracle import assert_same, duck
 from rows import day, event, events_df, order, orders_df, stamp
@@ -33,3 +35,19 @@ def test_each_reminder_is_raised_once_when_its_time_comes(spark, tmp_path):
     landed(events_df(spark, [event(3, 3, day(2024, 2, 25), "signup")]), "subscription_events", 3)
     assert found() == [*first, (5, day(2024, 2, 20), stamp(2024, 3, 22))]
     assert len(found()) == 4
+
+
+def test_time_passes_with_the_marketplace_account_and_no_reminder_is_lost_between_batches(spark, tmp_path):
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    # Made-up buyers: 1 is due exactly when the second batch ends, 2 lands at that very instant in the third.
+    batches = [
+        [order(1, 1, "9.00", customer=1, when=day(2024, 1, 1), ingested=stamp(2024, 1, 2))],
+        [order(2, 1, "9.00", customer=3000000000100, when=day(2024, 2, 1), ingested=dt.datetime(2024, 2, 1))],
+        [order(3, 1, "9.00", customer=2, when=day(2023, 12, 1), ingested=dt.datetime(2024, 2, 1))],
+    ]
+    found = []
+    events_df(spark, [event(1, 9, day(2024, 1, 1), "cancel")]).write.parquet(f"{folder}/subscription_events_1.parquet")
+    for part, rows in enumerate(batches, 1):
+        orders_df(spark, rows).write.parquet(f"{folder}/order_lines_{part}.parquet")
+        found.append(sorted(r.customer_id for r in jobs.membership_reminder_stream(spark, folder, state).collect()))
+    assert found == [[], [1], [1, 2]]
