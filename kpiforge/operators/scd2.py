@@ -16,6 +16,7 @@ since no rule can choose between them.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,18 @@ from pyspark.sql import functions as F
 from kpiforge.functions.calendar import wall_clock
 
 
+# Rows of a keyed table that one task sorts or groups. A fixed number of tasks would need more memory
+# with every row more.
+ROWS_PER_TASK = 250_000
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Rows partitioned by the key, over more tasks than the session's setting where the table is large."""
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, key) if tasks > usual else rows.repartition(key)
+
+
 def version_key(key: Column, valid_from: Column) -> Column:
     """Stable surrogate key of a version: md5 of the natural key and the version start."""
     return F.md5(F.concat_ws("|", key.cast("string"), F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
@@ -48,7 +61,7 @@ def checked_rows(rows: DataFrame, key: str, check_cols: Sequence[str], stamp_col
     if not check_cols:
         raise ValueError("a history needs at least one checked column")
     keys = [key] + ([stamp_col] if stamp_col else [])
-    distinct = rows.select(*keys, *check_cols).repartition(key).distinct()
+    distinct = gathered(rows.select(*keys, *check_cols), key).distinct()
     conflict = F.raise_error(F.concat(F.lit(f"conflicting rows for {key} "), F.col(key).cast("string")))
     null_key = F.raise_error(F.lit(f"snapshot row without {key}"))
     first = check_cols[0]
@@ -129,6 +142,18 @@ def merge_snapshot(
     open_now = base.filter(F.col("valid_to").isNull())
     # A marker column tells a snapshot row apart from one whose values are all NULL.
     met = open_now.join(b.withColumn("_in_batch", F.lit(True)), key, "full_outer")
+    return finish(closed.unionByName(merge_met(met, key, check_cols, as_of)), key, check_cols, sk_name)
+
+
+def merge_met(met: DataFrame, key: str, check_cols: Sequence[str], as_of: dt.datetime) -> DataFrame:
+    """Versions that follow where open versions met the rows of a snapshot stamped ``as_of``.
+
+    A row of ``met`` has the open version (``valid_from`` is NULL without one) and the snapshot's values
+    as ``_b_<column>`` (``_in_batch`` is NULL without any).
+    """
+    stamp = wall_clock(as_of)
+    no_end = F.lit(None).cast("timestamp_ntz")
+    new_values = [F.col(f"_b_{c}").alias(c) for c in check_cols]
     has_open = F.col("valid_from").isNotNull()
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     change = in_batch & has_open & changed([F.col(c) for c in check_cols], [F.col(f"_b_{c}") for c in check_cols])
@@ -136,7 +161,7 @@ def merge_snapshot(
     old = F.struct(*check_cols, "valid_from", F.when(change, stamp).otherwise(no_end).alias("valid_to"))
     new = F.struct(*new_values, stamp.alias("valid_from"), no_end.alias("valid_to"))
     versions = F.array_compact(F.array(F.when(has_open, old), F.when(change | (in_batch & ~has_open), new)))
-    return finish(closed.unionByName(met.select(key, F.inline(versions))), key, check_cols, sk_name)
+    return met.select(key, F.inline(versions))
 
 
 def versions_covering(history: DataFrame, instant: dt.datetime) -> DataFrame:

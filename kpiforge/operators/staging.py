@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.operators.scd2 import gathered
 from kpiforge.sources.schemas import (
     CUSTOMER_COLUMNS,
     EVENT_BUSINESS_COLUMNS,
@@ -50,7 +51,7 @@ def stage_customers(raw_extracts: DataFrame) -> DataFrame:
     A NULL channel in that extract stays NULL. Two different rows for one
     customer in that extract make the job fail, since no rule can choose.
     """
-    rows = raw_extracts.select(*CUSTOMER_COLUMNS).repartition("customer_id").distinct()
+    rows = gathered(raw_extracts.select(*CUSTOMER_COLUMNS), "customer_id").distinct()
     by_customer = Window.partitionBy("customer_id")
     latest = rows.withColumn("_latest", F.max("extracted_at").over(by_customer)).filter(
         F.col("extracted_at") == F.col("_latest")

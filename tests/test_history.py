@@ -184,3 +184,11 @@ def test_replay_is_the_same_in_every_machine_zone(spark, tmp_path, monkeypatch,
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_large_tables_are_gathered_over_more_tasks(spark, monkeypatch):
+    from kpiforge.operators import scd2
+
+    monkeypatch.setattr(scd2, "ROWS_PER_TASK", 2)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert scd2.gathered(spark.range(usual * 4), "id").rdd.getNumPartitions() == usual * 2
