@@ -137,9 +137,9 @@ class HistoryStore:
     """The customer history kept in a folder, one step per applied extract.
 
     A step's folder holds only the versions that its extract opened (``state=opened``) and closed
-    (``state=closed``). The history after a step is therefore all versions closed up to it, plus those
-    opened and not closed since. What a step writes grows with its changes, not with the customers, and
-    it reads the versions of its own extract's customers only.
+    (``state=closed``). The history after a step is therefore all versions opened up to it, with the ends
+    of those closed since. What a step writes grows with its changes, not with the customers. The versions
+    that new extracts meet are found for all of them at once, so a step doesn't read the earlier ones.
 
     A row of the step log makes a step valid, and it is written after the step's files, so a step cut
     short by a crash is never read. A step's id is a digest of the step before, the extract's stamp and
@@ -179,7 +179,11 @@ class HistoryStore:
         """The history after a step; empty for ``None``."""
         if step_id is None:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return _as_stored_last(self._versions(step_id)).select(*HISTORY_COLUMNS)
+        # A version's key follows from its customer and start, so it isn't stored or moved.
+        versions = scd2.gathered(self._versions(step_id), "customer_id")
+        end = F.max("valid_to").over(Window.partitionBy("customer_id", "valid_from"))
+        ended = versions.withColumn("valid_to", end).filter("state = 'opened'")
+        return scd2.finish(ended, "customer_id", TRACKED, "customer_sk")
 
     def _versions(self, step_id: str) -> DataFrame:
         """What a step and those before it stored: a version closed since it opened has two rows."""
@@ -191,6 +195,7 @@ class HistoryStore:
             self.spark.read.schema(f"{HISTORY_SCHEMA}, step string, state string")
             .option("basePath", self.path)
             .parquet(*[os.path.join(self.path, f"step={f}") for f in folders])
+            .select("customer_id", *TRACKED, "valid_from", "valid_to", "state")
         )
 
     def current(self) -> DataFrame:
@@ -209,7 +214,8 @@ class HistoryStore:
         Extracts are applied in stamp order, from the first that isn't stored in its place. An extract
         with two different rows for one customer fails the job before anything is written.
         """
-        return self._append(None, extracts)
+        rows = self._checked(extracts)
+        return self._append(None, rows, _extract_contents(rows))
 
     def merge(self, batch: DataFrame) -> str | None:
         """Apply one newer extract to the current history; returns the new last step's id.
@@ -217,7 +223,8 @@ class HistoryStore:
         The extract merged last may come again and changes nothing. Any other that isn't newer is
         refused: :meth:`apply` with all extracts takes late and corrected ones.
         """
-        arrived = _extract_contents(batch)
+        rows = self._checked(batch)
+        arrived = _extract_contents(rows)
         if not arrived:
             return self._current
         if len(arrived) > 1:
@@ -228,35 +235,39 @@ class HistoryStore:
                 return self._current
             if arrived[0][0] <= last.applied_at:
                 raise HistoryError(f"extract stamped {arrived[0][0]} is not later than the last one, {last.applied_at}")
-        return self._append(self._current, batch)
+        return self._append(self._current, rows, arrived)
 
-    def _append(self, parent: str | None, extracts: DataFrame) -> str | None:
+    def _checked(self, extracts: DataFrame) -> DataFrame:
+        """The extracts' distinct rows, stored; conflicts in any of them fail the job."""
+        more = [c for c in ("signup_date",) if c in extracts.columns]
+        path = new_work_dir(self.spark, "customer_extracts")
+        scd2.checked_rows(extracts, "customer_id", [*TRACKED, *more], "extracted_at").write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _append(self, parent: str | None, rows: DataFrame, contents: list[tuple[dt.datetime, str]]) -> str | None:
         planned = []
         tip = parent
-        for stamp, content in _extract_contents(extracts):
+        for stamp, content in contents:
             step_id = hashlib.md5(f"{tip}|{stamp}|{content}".encode()).hexdigest()
             planned.append(Step(step_id, tip, stamp, content, f"s{uuid.uuid4().hex}"))
             tip = step_id
         pending = [s for s in planned if s.step_id not in self._steps]
         if not pending:
             return tip
-        # One shuffle removes repeats and finds conflicts in all pending extracts, before any step is
-        # written; each step then reads just its own extract.
-        batches = new_work_dir(self.spark, "customer_extracts")
+        # One shuffle finds the version that each row of the pending extracts meets; each step then reads
+        # just its own extract.
+        todo = rows.filter(F.col("extracted_at") >= wall_clock(pending[0].applied_at))
+        met = new_work_dir(self.spark, "customer_extracts_met")
         label = F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS"))
-        todo = extracts.filter(F.col("extracted_at") >= wall_clock(pending[0].applied_at))
-        _checked_batch(todo, "extracted_at").withColumn("stamp", label).write.partitionBy("stamp").parquet(batches)
+        before = None if pending[0].parent_id is None else self._versions(pending[0].parent_id)
+        _with_open_versions(before, todo).withColumn("stamp", label).write.partitionBy("stamp").parquet(met)
+        listed = self.spark.read.parquet(met)
         for step in pending:
-            batch = self.spark.read.parquet(batches).filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
-            before = None
-            if step.parent_id is not None:
-                listed = self._versions(step.parent_id).join(batch.select("customer_id"), "customer_id", "left_semi")
-                before = _as_stored_last(listed).filter("valid_to IS NULL")
-            merged = scd2.merge_snapshot(
-                before, batch, "customer_id", TRACKED, step.applied_at, "customer_sk", checked=True)
+            batch = listed.filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
+            merged = scd2.merge_met(batch, "customer_id", TRACKED, step.applied_at)
             at = wall_clock(step.applied_at)
             changed = merged.filter((F.col("valid_from") == at) | (F.col("valid_to") == at))
-            state = F.when(F.col("is_current"), F.lit("opened")).otherwise(F.lit("closed"))
+            state = F.when(F.col("valid_to").isNull(), F.lit("opened")).otherwise(F.lit("closed"))
             changed.withColumn("state", state).write.partitionBy("state").parquet(
                 os.path.join(self.path, f"step={step.folder}"))
             self._log(step, False)
@@ -264,21 +275,34 @@ class HistoryStore:
         return tip
 
 
-def _as_stored_last(versions: DataFrame) -> DataFrame:
-    """One row per version: the closed one if a later step closed it."""
-    closed = versions.filter("state = 'closed'")
-    still_open = versions.filter("state = 'opened'").join(closed.select("customer_sk"), "customer_sk", "left_anti")
-    return closed.unionByName(still_open)
+def _with_open_versions(versions: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Extract rows beside the version that is open when their extract is applied, for :func:`scd2.merge_met`.
+
+    ``versions`` are those stored before the extracts. A customer's open version is the one opened last.
+    """
+    listed = rows.select("customer_id", "extracted_at", *TRACKED, F.lit(True).alias("_in_batch"))
+    if versions is not None:
+        listed = listed.unionByName(versions.filter("state = 'opened'").select(
+            "customer_id", F.col("valid_from").alias("extracted_at"), *TRACKED, F.lit(False).alias("_in_batch")))
+    ordered = Window.partitionBy("customer_id").orderBy("extracted_at")
+    previous = [F.lag(c).over(ordered) for c in TRACKED]
+    opens = (F.row_number().over(ordered) == 1) | scd2.changed([F.col(c) for c in TRACKED], previous)
+    version = F.when(opens, F.struct(*TRACKED, F.col("extracted_at").alias("valid_from")))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    met = scd2.gathered(listed, "customer_id").withColumn("_version", version)
+    met = met.withColumn("_open", F.last("_version", ignorenulls=True).over(earlier)).filter("_in_batch")
+    return met.select(
+        "customer_id", "extracted_at", "_in_batch", *[F.col(c).alias(f"_b_{c}") for c in TRACKED], "_open.*")
 
 
 def _extract_contents(extracts: DataFrame) -> list[tuple[dt.datetime, str]]:
-    """Each extract's stamp and a digest of its distinct rows, in stamp order."""
+    """Each extract's stamp and a digest of its rows, which are distinct, in stamp order."""
     columns = [c for c in ("customer_id", "signup_date", *TRACKED) if c in extracts.columns]
     # The hash functions skip NULLs, so each value goes with its own NULL flag.
     values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
-    rows = extracts.select("extracted_at", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    hashes = extracts.select("extracted_at", F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
     total = [F.sum(F.col(c).cast("decimal(20,0)")).cast("string") for c in ("a", "b")]
-    digests = rows.distinct().groupBy("extracted_at").agg(
+    digests = hashes.groupBy("extracted_at").agg(
         F.concat_ws("/", F.count(F.lit(1)).cast("string"), *total).alias("content")).collect()
     if any(d.extracted_at is None for d in digests):
         raise HistoryError("extract rows without a stamp")

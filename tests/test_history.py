@@ -186,6 +186,12 @@ def test_replay_is_the_same_in_every_machine_zone(spark, tmp_path, monkeypatch,
         time.tzset()
 
 
+def test_reading_the_stored_history_moves_its_rows_once(spark, tmp_path, capsys):
+    hist.replay_extracts(spark, extracts_df(spark, EXTRACTS), str(tmp_path / "h")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_large_tables_are_gathered_over_more_tasks(spark, monkeypatch):
     from kpiforge.operators import scd2
 
