@@ -409,19 +409,19 @@ def history_violations(history: DataFrame) -> DataFrame:
         .filter(F.col("_open") != 1)
         .select("customer_id", F.lit("open_versions").alias("problem"))
     )
-    dup_keys = h.groupBy("customer_sk").count().filter(F.col("count") > 1).select("customer_sk")
-    duplicate_sk = h.join(dup_keys, "customer_sk", "left_semi").select(
-        "customer_id", F.lit("duplicate_sk").alias("problem")
-    )
-    starts = h.groupBy("customer_id", F.col("valid_from").alias("valid_to")).agg(F.count(F.lit(1)).alias("_starts"))
-    followed = F.when(F.col("valid_to") > F.col("valid_from"), F.col("_starts") >= 1).otherwise(
+    on_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_sk"))
+    duplicate_sk = h.filter(F.col("customer_sk").isNotNull()).withColumn("_rows", on_rows).filter("_rows > 1").select(
+        "customer_id", F.lit("duplicate_sk").alias("problem"))
+    # A customer has at most one version per extract, so its starts are few.
+    starts = F.collect_list("valid_from").over(Window.partitionBy("customer_id"))
+    here = F.size(F.filter("_all_starts", lambda start: start == F.col("valid_to")))
+    followed = F.when(F.col("valid_to") > F.col("valid_from"), here >= 1).otherwise(
         # An empty version itself starts where it ends, so another one must start there, too.
-        (F.col("valid_to") == F.col("valid_from")) & (F.col("_starts") >= 2)
+        (F.col("valid_to") == F.col("valid_from")) & (here >= 2)
     )
     gap = (
-        h.filter(F.col("valid_to").isNotNull())
-        .join(starts, ["customer_id", "valid_to"], "left")
-        .filter(~F.coalesce(followed, F.lit(False)))
+        h.withColumn("_all_starts", starts)
+        .filter(F.col("valid_to").isNotNull() & ~F.coalesce(followed, F.lit(False)))
         .select("customer_id", F.lit("gap").alias("problem"))
     )
     return overlap.unionByName(inverted).unionByName(open_versions).unionByName(duplicate_sk).unionByName(gap).distinct()
