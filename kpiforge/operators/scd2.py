@@ -31,10 +31,14 @@ ROWS_PER_TASK = 250_000
 
 
 def gathered(rows: DataFrame, key: str) -> DataFrame:
-    """Rows partitioned by the key, over more tasks than the session's setting where the table is large."""
+    """Rows partitioned by the key, with about :data:`ROWS_PER_TASK` rows in a task where the table is large.
+
+    The number of tasks is given. Adaptive execution would merge partitions up to a size in compressed
+    bytes, and sorting such rows takes many times that in memory. It is left to do so with tables that
+    one task could hold.
+    """
     tasks = math.ceil(rows.count() / ROWS_PER_TASK)
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, key) if tasks > usual else rows.repartition(key)
+    return rows.repartition(tasks, key) if tasks > 1 else rows.repartition(key)
 
 
 def version_key(key: Column, valid_from: Column) -> Column:

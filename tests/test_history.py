@@ -198,3 +198,10 @@ def test_large_tables_are_gathered_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(scd2, "ROWS_PER_TASK", 2)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert scd2.gathered(spark.range(usual * 4), "id").rdd.getNumPartitions() == usual * 2
+
+
+def test_rows_of_a_large_table_are_not_merged_into_few_tasks(spark, monkeypatch):
+    from kpiforge.operators import scd2
+
+    monkeypatch.setattr(scd2, "ROWS_PER_TASK", 10)
+    assert scd2.gathered(spark.range(40), "id").rdd.getNumPartitions() == 4
