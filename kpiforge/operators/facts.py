@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions import sqltext as _q
 from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from kpiforge.functions.money import line_amount
-from kpiforge.operators.history import earliest_versions
+from kpiforge.operators.history import earliest_versions, surrogate_key
 from kpiforge.operators.joins import join_salting_hot_keys
 
 
@@ -36,8 +36,10 @@ def attach_earliest_version(
     fact rows are found on ``probe`` (default: the fact) and their rows are
     spread over many join tasks (:func:`join_salting_hot_keys`).
     """
-    first = earliest_versions(history).withColumnRenamed("customer_id", key)
-    return join_salting_hot_keys(df, first, key, "left", probe=probe)
+    first = earliest_versions(history).select(F.col("customer_id").alias(key), F.col("valid_from").alias("_first_from"))
+    joined = join_salting_hot_keys(df, first, key, "left", probe=probe)
+    version = F.when(F.col("_first_from").isNotNull(), surrogate_key(F.col(key), F.col("_first_from")))
+    return joined.withColumn("customer_sk", version).drop("_first_from")
 
 
 def attach_version_as_of(

@@ -336,11 +336,12 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def earliest_versions(history: DataFrame) -> DataFrame:
-    """Each customer's first version: ``customer_id`` and its ``customer_sk``.
+    """Start of each customer's first version: ``customer_id`` and ``valid_from``.
 
-    One row per customer, so joining it to a fact never fans out.
+    One row per customer, so joining it to a fact never fans out. The version's key follows from both
+    (:func:`surrogate_key`), so the long text needn't be moved.
     """
-    return history.groupBy("customer_id").agg(F.min_by("customer_sk", "valid_from").alias("customer_sk"))
+    return history.groupBy("customer_id").agg(F.min("valid_from").alias("valid_from"))
 
 
 def customers_as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:

@@ -85,6 +85,16 @@ def test_earliest_version_versus_version_as_of(spark):
     assert as_of == {1: sk[stamp(2024, 7, 1)], 2: None}
 
 
+def test_version_keys_are_not_moved_to_the_facts(spark, capsys):
+    # Made-up customer and order.
+    h = history_from_extracts(extracts_df(spark, [extract(3, 1, 1, stamp(2024, 4, 1))]))
+    lines = spark.createDataFrame([(1, 3), (2, 4)], "order_id long, customer_id long")
+    found = attach_earliest_version(lines, h)
+    found.explain()
+    assert "min_by" not in capsys.readouterr().out
+    assert {r.order_id: r.customer_sk for r in found.collect()} == {1: h.first().customer_sk, 2: None}
+
+
 def test_warranty_rate_rounds_half_up_on_exact_decimals(spark):
     # Made-up month: 4,000 units and 23 warranty claims.
     lines = [order(i, 2, "10.00", when=day(2024, 3, 10)) for i in range(1, 2001)]
