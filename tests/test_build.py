@@ -117,3 +117,8 @@ def test_error_control_blocks_publishing_and_names_the_controls(spark, small, tm
     assert build.published_build(spark, target) == "good"
     report = spark.read.parquet(os.path.join(target, "builds", "bad", "_controls"))
     assert report.filter("status = 'error'").count() == 2
+
+
+def test_stored_version_keys_take_less_than_their_digits(built):
+    files = [f.removeprefix("file://") for f in built["dim_customer"].inputFiles()]
+    assert all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in files)
