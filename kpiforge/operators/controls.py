@@ -3,9 +3,10 @@
 Each check returns the violating rows; no rows is a pass. Severity ``error``
 blocks publishing, ``warn`` is reported only. :func:`run_controls` evaluates
 many controls together: the row rules of one table (not-null and predicate
-checks) are fused into a single aggregate pass over it, the independent
-control jobs run side by side, and only one failure count per control comes
-back.
+checks) are fused into a single aggregate pass over it, the uniqueness of a key
+and the relationships to it are told from one count of its values, the
+independent control jobs run side by side, and only one failure count per
+control comes back.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kpiforge.functions.money import MONEY
 
@@ -138,7 +140,8 @@ class Control:
 
     ``kind`` is ``not_null``, ``unique``, ``relationship``, ``accepted_values``,
     ``predicate`` or ``custom``. Row rules (``not_null`` and ``predicate``)
-    are fused per table; the others are evaluated from their violation query.
+    are fused per table, ``unique`` and ``relationship`` per key; the others are
+    evaluated from their violation query.
     """
 
     name: str
@@ -187,17 +190,6 @@ def custom(name: str, table: str, violations: DataFrame, severity: str = "error"
 
 def _failures(control: Control, tables: dict[str, DataFrame]) -> DataFrame:
     df = tables.get(control.table)
-    if control.kind == "unique":
-        v = check_unique(df, control.column)
-        return v.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failures"))
-    if control.kind == "relationship":
-        # Count child rows per key first, so the anti join sees one row per
-        # distinct key however many rows a hot key holds.
-        per_key = df.filter(F.col(control.column).isNotNull()).groupBy(control.column).agg(
-            F.count(F.lit(1)).alias("_rows")
-        )
-        orphans = check_relationship(per_key, control.column, tables[control.parent], control.parent_field)
-        return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures"))
     if control.kind == "accepted_values":
         v = check_accepted_values(df, control.column, control.values)
         return v.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("failures"))
@@ -206,6 +198,42 @@ def _failures(control: Control, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(control.kind)
 
 
+def _packed(value: Column) -> Column:
+    """Text as bytes, different for different texts; hexadecimal digests take half their length."""
+    digest = value.rlike("^([0-9a-f]{2})+$")
+    return F.when(digest, F.concat(F.lit(b"\x00"), F.unhex(value))).otherwise(
+        F.concat(F.lit(b"\x01"), value.cast("binary")))
+
+
+def _key_failures(controls: Sequence[Control], tables: dict[str, DataFrame]) -> list[int]:
+    """Failures of ``unique`` controls of one key column and of ``relationship`` controls to it.
+
+    The key's rows and those that refer to it are counted per value in one aggregate, so the key is
+    moved once for all of them, and a value on many rows is counted before it is moved.
+    """
+    parent, key_column = _key_of(controls[0])
+    columns = [(parent, key_column), *[(c.table, c.column) for c in controls if c.kind == "relationship"]]
+    is_text = all(isinstance(tables[t].schema[c].dataType, StringType) for t, c in columns)
+    values = None
+    for side, (table, column) in enumerate(columns):
+        value = _packed(F.col(column)) if is_text else F.col(column)
+        here = tables[table].filter(F.col(column).isNotNull()).select(value.alias("value"), F.lit(side).alias("side"))
+        values = here if values is None else values.union(here)
+    counts = values.groupBy("value").agg(*[F.count_if(F.col("side") == i).alias(f"n{i}") for i in range(len(columns))])
+    repeated = F.sum(F.when(F.col("n0") > 1, F.col("n0")))
+    orphans = [F.sum(F.when(F.col("n0") == 0, F.col(f"n{i}"))) for i in range(1, len(columns))]
+    found = [n or 0 for n in counts.agg(repeated, *orphans).first()]
+    of_relationships = iter(found[1:])
+    return [found[0] if c.kind == "unique" else next(of_relationships) for c in controls]
+
+
+def _key_of(control: Control) -> tuple[str, str]:
+    """Table and column of the key that a ``unique`` or ``relationship`` control is about."""
+    if control.kind == "unique":
+        return control.table, control.column
+    return control.parent, control.parent_field
+
+
 REPORT_SCHEMA = "control_name string, table_name string, column_name string, severity string, failures bigint, status string"
 
 
@@ -215,7 +243,8 @@ def run_controls(
     """Evaluate ``controls`` over named ``tables``; one report row per control.
 
     The row rules of each table (not-null and predicate checks) are counted
-    in one aggregate pass over it; every other control is one small job that
+    in one aggregate pass over it, as are the uniqueness of each key and the
+    relationships to it; every other control is one small job that
     returns its failure count. These jobs are independent, so they are
     submitted together from ``workers`` threads and the scheduler runs them
     side by side. Only the counts come back, one number per control, and the
@@ -226,10 +255,13 @@ def run_controls(
     from concurrent.futures import ThreadPoolExecutor
 
     row_rules: dict[str, list[Control]] = {}
+    keys: dict[tuple[str, str], list[Control]] = {}
     others: list[Control] = []
     for c in controls:
         if c.kind in ("not_null", "predicate"):
             row_rules.setdefault(c.table, []).append(c)
+        elif c.kind in ("unique", "relationship"):
+            keys.setdefault(_key_of(c), []).append(c)
         else:
             others.append(c)
 
@@ -242,10 +274,13 @@ def run_controls(
         counts = tables[table].agg(*aggs).first()
         return list(zip(rules, counts))
 
+    def of_key(about: list[Control]) -> list[tuple[Control, int]]:
+        return list(zip(about, _key_failures(about, tables)))
+
     def single(c: Control) -> list[tuple[Control, int]]:
         return [(c, _failures(c, tables).first()[0])]
 
-    tasks = [(fused, t) for t in row_rules] + [(single, c) for c in others]
+    tasks = [(fused, t) for t in row_rules] + [(of_key, about) for about in keys.values()] + [(single, c) for c in others]
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         results = list(pool.map(lambda task: task[0](task[1]), tasks))
     by_name = {c.name: n for part in results for c, n in part}
