@@ -182,11 +182,11 @@ class HistoryStore:
         # A version's key follows from its customer and start, so it isn't stored or moved.
         versions = scd2.gathered(self._versions(step_id), "customer_id")
         end = F.max("valid_to").over(Window.partitionBy("customer_id", "valid_from"))
-        ended = versions.withColumn("valid_to", end).filter("state = 'opened'")
+        ended = versions.withColumn("_end", end).filter("valid_to IS NULL").withColumn("valid_to", F.col("_end"))
         return scd2.finish(ended, "customer_id", TRACKED, "customer_sk")
 
     def _versions(self, step_id: str) -> DataFrame:
-        """What a step and those before it stored: a version closed since it opened has two rows."""
+        """What a step and those before it stored: a version closed since it opened has two rows, one without an end."""
         folders, at = [], step_id
         while at is not None:
             folders.append(self._steps[at].folder)
@@ -195,7 +195,7 @@ class HistoryStore:
             self.spark.read.schema(f"{HISTORY_SCHEMA}, step string, state string")
             .option("basePath", self.path)
             .parquet(*[os.path.join(self.path, f"step={f}") for f in folders])
-            .select("customer_id", *TRACKED, "valid_from", "valid_to", "state")
+            .select("customer_id", *TRACKED, "valid_from", "valid_to")
         )
 
     def current(self) -> DataFrame:
@@ -214,8 +214,12 @@ class HistoryStore:
         Extracts are applied in stamp order, from the first that isn't stored in its place. An extract
         with two different rows for one customer fails the job before anything is written.
         """
-        rows = self._checked(extracts)
-        return self._append(None, rows, _extract_contents(rows))
+        # Rid of their repeats, a customer's rows lie together, and they alone tell which version each one meets.
+        met = self._stored_by_extract(_with_open_versions(None, _all_checked(extracts)))
+        rows = met.drop(*TRACKED).withColumnsRenamed({f"_b_{c}": c for c in TRACKED})
+        pending, tip = self._planned(None, _extract_contents(rows))
+        self._append(pending, met)
+        return tip
 
     def merge(self, batch: DataFrame) -> str | None:
         """Apply one newer extract to the current history; returns the new last step's id.
@@ -223,7 +227,9 @@ class HistoryStore:
         The extract merged last may come again and changes nothing. Any other that isn't newer is
         refused: :meth:`apply` with all extracts takes late and corrected ones.
         """
-        rows = self._checked(batch)
+        path = new_work_dir(self.spark, "customer_extract")
+        _all_checked(batch).write.option("compression", "zstd").parquet(path)
+        rows = self.spark.read.parquet(path)
         arrived = _extract_contents(rows)
         if not arrived:
             return self._current
@@ -235,64 +241,70 @@ class HistoryStore:
                 return self._current
             if arrived[0][0] <= last.applied_at:
                 raise HistoryError(f"extract stamped {arrived[0][0]} is not later than the last one, {last.applied_at}")
-        return self._append(self._current, rows, arrived)
+        pending, tip = self._planned(self._current, arrived)
+        if pending:
+            before = None if last is None else self._versions(last.step_id)
+            self._append(pending, self._stored_by_extract(_with_open_versions(before, rows)))
+        return tip
 
-    def _checked(self, extracts: DataFrame) -> DataFrame:
-        """The extracts' distinct rows, stored; conflicts in any of them fail the job."""
-        more = [c for c in ("signup_date",) if c in extracts.columns]
+    def _stored_by_extract(self, met: DataFrame) -> DataFrame:
+        """Extract rows and the versions they meet, stored so that a step reads just its own extract."""
         path = new_work_dir(self.spark, "customer_extracts")
-        scd2.checked_rows(extracts, "customer_id", [*TRACKED, *more], "extracted_at").write.parquet(path)
+        label = F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS"))
+        met.withColumn("stamp", label).write.option("compression", "zstd").partitionBy("stamp").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _append(self, parent: str | None, rows: DataFrame, contents: list[tuple[dt.datetime, str]]) -> str | None:
+    def _planned(self, parent: str | None, contents: list[tuple[dt.datetime, str]]) -> tuple[list[Step], str | None]:
+        """The steps that extracts of these contents add after ``parent``, and the last step's id."""
         planned = []
         tip = parent
         for stamp, content in contents:
             step_id = hashlib.md5(f"{tip}|{stamp}|{content}".encode()).hexdigest()
             planned.append(Step(step_id, tip, stamp, content, f"s{uuid.uuid4().hex}"))
             tip = step_id
-        pending = [s for s in planned if s.step_id not in self._steps]
-        if not pending:
-            return tip
-        # One shuffle finds the version that each row of the pending extracts meets; each step then reads
-        # just its own extract.
-        todo = rows.filter(F.col("extracted_at") >= wall_clock(pending[0].applied_at))
-        met = new_work_dir(self.spark, "customer_extracts_met")
-        label = F.concat(F.lit("s"), F.date_format("extracted_at", "yyyyMMddHHmmssSSSSSS"))
-        before = None if pending[0].parent_id is None else self._versions(pending[0].parent_id)
-        _with_open_versions(before, todo).withColumn("stamp", label).write.partitionBy("stamp").parquet(met)
-        listed = self.spark.read.parquet(met)
+        return [s for s in planned if s.step_id not in self._steps], tip
+
+    def _append(self, pending: list[Step], met: DataFrame) -> None:
         for step in pending:
-            batch = listed.filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
+            batch = met.filter(F.col("stamp") == f"s{step.applied_at:%Y%m%d%H%M%S%f}")
             merged = scd2.merge_met(batch, "customer_id", TRACKED, step.applied_at)
             at = wall_clock(step.applied_at)
             changed = merged.filter((F.col("valid_from") == at) | (F.col("valid_to") == at))
             state = F.when(F.col("valid_to").isNull(), F.lit("opened")).otherwise(F.lit("closed"))
-            changed.withColumn("state", state).write.partitionBy("state").parquet(
+            changed.withColumn("state", state).write.option("compression", "zstd").partitionBy("state").parquet(
                 os.path.join(self.path, f"step={step.folder}"))
             self._log(step, False)
             self._steps[step.step_id] = step
-        return tip
+
+
+def _all_checked(extracts: DataFrame) -> DataFrame:
+    """The extracts' distinct rows, gathered by customer; conflicts in any of them fail the job."""
+    more = [c for c in ("signup_date",) if c in extracts.columns]
+    return scd2.checked_rows(extracts, "customer_id", [*TRACKED, *more], "extracted_at")
 
 
 def _with_open_versions(versions: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Extract rows beside the version that is open when their extract is applied, for :func:`scd2.merge_met`.
 
-    ``versions`` are those stored before the extracts. A customer's open version is the one opened last.
+    ``versions`` are those stored before the extracts; without any, the rows must lie together by customer.
+    A customer's open version is the one opened last.
     """
-    listed = rows.select("customer_id", "extracted_at", *TRACKED, F.lit(True).alias("_in_batch"))
+    more = [c for c in ("signup_date",) if c in rows.columns]
+    listed = rows.select("customer_id", "extracted_at", *TRACKED, *more, F.lit(True).alias("_in_batch"))
     if versions is not None:
-        listed = listed.unionByName(versions.filter("state = 'opened'").select(
-            "customer_id", F.col("valid_from").alias("extracted_at"), *TRACKED, F.lit(False).alias("_in_batch")))
+        opened = versions.filter("valid_to IS NULL").select(
+            "customer_id", F.col("valid_from").alias("extracted_at"), *TRACKED, F.lit(False).alias("_in_batch"))
+        listed = scd2.gathered(listed.drop(*more).unionByName(opened), "customer_id")
+        more = []
     ordered = Window.partitionBy("customer_id").orderBy("extracted_at")
     previous = [F.lag(c).over(ordered) for c in TRACKED]
     opens = (F.row_number().over(ordered) == 1) | scd2.changed([F.col(c) for c in TRACKED], previous)
     version = F.when(opens, F.struct(*TRACKED, F.col("extracted_at").alias("valid_from")))
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    met = scd2.gathered(listed, "customer_id").withColumn("_version", version)
+    met = listed.withColumn("_version", version)
     met = met.withColumn("_open", F.last("_version", ignorenulls=True).over(earlier)).filter("_in_batch")
     return met.select(
-        "customer_id", "extracted_at", "_in_batch", *[F.col(c).alias(f"_b_{c}") for c in TRACKED], "_open.*")
+        "customer_id", "extracted_at", *more, "_in_batch", *[F.col(c).alias(f"_b_{c}") for c in TRACKED], "_open.*")
 
 
 def _extract_contents(extracts: DataFrame) -> list[tuple[dt.datetime, str]]:

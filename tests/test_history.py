@@ -205,3 +205,15 @@ def test_rows_of_a_large_table_are_not_merged_into_few_tasks(spark, monkeypatch)
 
     monkeypatch.setattr(scd2, "ROWS_PER_TASK", 10)
     assert scd2.gathered(spark.range(40), "id").rdd.getNumPartitions() == 4
+
+
+def test_extracts_are_gathered_once_for_all_their_steps(spark, tmp_path, monkeypatch):
+    from kpiforge.operators import scd2
+
+    moved, gathered = [], scd2.gathered
+    monkeypatch.setattr(scd2, "gathered", lambda rows, *keys, **more: moved.append(keys) or gathered(rows, *keys, **more))
+    everything = extracts_df(spark, EXTRACTS)
+    store = hist.HistoryStore(spark, str(tmp_path / "h"))
+    store.make_current(store.apply(everything))
+    assert moved == [("customer_id",)]
+    assert rows_of(store.current()) == rows_of(hist.history_from_extracts(everything))
