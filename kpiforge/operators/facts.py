@@ -17,6 +17,7 @@ from kpiforge.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from kpiforge.functions.money import line_amount
 from kpiforge.operators.history import earliest_versions, surrogate_key
 from kpiforge.operators.joins import join_salting_hot_keys
+from kpiforge.operators.scd2 import gathered
 
 
 def attach_date_key(
@@ -43,7 +44,7 @@ def attach_earliest_version(
 
 
 def attach_version_as_of(
-    df: DataFrame, history: DataFrame, time_col: str, key: str = "customer_id"
+    df: DataFrame, history: DataFrame, time_col: str, key: str = "customer_id", tasks: int = 1
 ) -> DataFrame:
     """Add the version whose half-open range covers ``time_col`` (a date or stamp).
 
@@ -54,10 +55,16 @@ def attach_version_as_of(
     version; the result is joined back to the rows on the pair, which spreads
     a customer holding many rows over its distinct days. Rows with no
     covering version keep NULL version columns.
+
+    With ``tasks`` above 1, the pairs' versions are joined back in that many tasks, whatever the size of
+    their rows. ``df`` isn't moved for it if it is partitioned by key and time into as many.
     """
     pairs = df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t")).distinct()
     matched = _versions_at(pairs, history)
-    cond = [F.col(key).eqNullSafe(F.col("_k")), F.col(time_col).eqNullSafe(F.col("_t"))]
+    if tasks > 1:
+        matched = gathered(matched, "_k", "_t", tasks=tasks)
+    # No version covers a missing customer or time, so such rows needn't find their pair.
+    cond = [F.col(key) == F.col("_k"), F.col(time_col) == F.col("_t")]
     return df.join(matched, cond, "left").drop("_k", "_t")
 
 

@@ -30,15 +30,20 @@ from kpiforge.functions.calendar import wall_clock
 ROWS_PER_TASK = 250_000
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
-    """Rows partitioned by the key, with about :data:`ROWS_PER_TASK` rows in a task where the table is large.
+def tasks_for(rows: DataFrame) -> int:
+    """Number of tasks that get about :data:`ROWS_PER_TASK` rows each."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def gathered(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Rows partitioned by the keys, with about :data:`ROWS_PER_TASK` rows in a task where the table is large.
 
     The number of tasks is given. Adaptive execution would merge partitions up to a size in compressed
     bytes, and sorting such rows takes many times that in memory. It is left to do so with tables that
-    one task could hold.
+    one task could hold. ``tasks`` saves the count where it is known.
     """
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 else rows.repartition(key)
+    tasks = tasks or tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
 def version_key(key: Column, valid_from: Column) -> Column:

@@ -22,7 +22,7 @@ from kpiforge.functions import sqltext as _q
 from kpiforge.functions.money import MONEY
 from kpiforge.operators import controls as ctl
 from kpiforge.operators import history as hist
-from kpiforge.operators import marts
+from kpiforge.operators import marts, scd2
 from kpiforge.operators.facts import ORDERS_FACT_SQL, fct_orders, fct_returns_warranty, fct_subscription_events
 from kpiforge.operators.staging import (
     stage_claims,
@@ -31,7 +31,7 @@ from kpiforge.operators.staging import (
     stage_orders,
     stage_subscription_events,
 )
-from kpiforge.sources.schemas import CONTROL_REPORTS
+from kpiforge.sources.schemas import CONTROL_REPORTS, ORDER_BUSINESS_COLUMNS
 from kpiforge.sources.tables import conform, current_folder, new_work_dir, read_source, read_table
 
 # The billing plan's monthly price, used by the MRR tie-out.
@@ -51,6 +51,20 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return lines if _is_staged(spark, folder, "order_lines") else stage_orders(lines)
 
 
+def _orders_by_customer_and_day(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Staged orders for reports per customer and day, and the number of tasks for them.
+
+    Of a large table, a customer's lines of a day are brought together before repeats are removed. No task
+    then holds more than its share of the lines, and they needn't be moved again for sums and joins by day.
+    """
+    lines = _src(spark, folder, "order_lines")
+    tasks = max(scd2.tasks_for(lines), scd2.tasks_for(_src(spark, folder, "customer_extracts")))
+    if tasks == 1:
+        return _orders(spark, folder), tasks
+    together = scd2.gathered(lines.select(*ORDER_BUSINESS_COLUMNS), "customer_id", "order_date", tasks=tasks)
+    return together if _is_staged(spark, folder, "order_lines") else stage_orders(together), tasks
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     entries = _src(spark, folder, "subscription_events")
     return entries if _is_staged(spark, folder, "subscription_events") else stage_subscription_events(entries)
@@ -392,7 +406,8 @@ def orders_with_customer_version_as_of(spark: SparkSession, folder: str) -> Data
     """Each staged order with the customer version valid at its order date."""
     from kpiforge.operators.facts import attach_version_as_of
 
-    joined = attach_version_as_of(_orders(spark, folder), _history(spark, folder), "order_date")
+    orders, tasks = _orders_by_customer_and_day(spark, folder)
+    joined = attach_version_as_of(orders, _history(spark, folder), "order_date", tasks=tasks)
     return joined.select("order_id", "customer_id", "order_date", "version_valid_from", "version_geo_id", "customer_sk")
 
 

@@ -92,3 +92,19 @@ def test_stored_reports_take_staged_tables(spark, small, staged):
     for name in ("revenue_summary_mart", "headline_kpis", "orders_fact_build", "subscription_events_fact_build"):
         raw, once = (sorted(map(str, getattr(jobs, name)(spark, folder).collect())) for folder in (small, staged))
         assert raw == once
+
+
+@pytest.mark.parametrize("name", ["orders_with_customer_version_as_of"])
+def test_lines_of_a_large_table_keep_to_tasks_of_fixed_size(spark, small, name, monkeypatch):
+    from kpiforge.operators import scd2
+
+    report = getattr(jobs, name)
+    expected = sorted(map(str, report(spark, small).collect()))
+    monkeypatch.setattr(scd2, "ROWS_PER_TASK", 500)
+    large = report(spark, small)
+    plan = plan_of(large)
+    # The lines are moved once, by customer and day; neither sums nor joins by day move them again.
+    tasks = scd2.tasks_for(spark.read.parquet(f"{small}/order_lines.parquet"))
+    assert tasks > 1 and re.search(rf"hashpartitioning\(customer_id#\d+L, order_date#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\((\w+#\d+L?, ){6}", plan)
+    assert sorted(map(str, large.collect())) == expected
