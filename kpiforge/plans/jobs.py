@@ -379,10 +379,11 @@ def revenue_by_customer_geo_at_order(spark: SparkSession, folder: str) -> DataFr
 
     # Lines are summed per customer and day first; the as-of join then sees
     # one row per customer and day instead of one per line.
-    per_day = _lines(spark, folder).groupBy("customer_id", "order_date", "month_start").agg(
+    orders, tasks = _orders_by_customer_and_day(spark, folder)
+    per_day = marts.monthly_lines(orders).groupBy("customer_id", "order_date", "month_start").agg(
         money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    tagged = attach_version_as_of(per_day, _history(spark, folder), "order_date")
+    tagged = attach_version_as_of(per_day, _history(spark, folder), "order_date", tasks=tasks)
     return tagged.groupBy("month_start", "version_geo_id").agg(
         money_sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
     )
