@@ -94,7 +94,7 @@ def test_stored_reports_take_staged_tables(spark, small, staged):
         assert raw == once
 
 
-@pytest.mark.parametrize("name", ["orders_with_customer_version_as_of", "revenue_by_customer_geo_at_order"])
+@pytest.mark.parametrize("name", ["orders_with_customer_version_as_of", "revenue_by_customer_geo_at_order", "revenue_by_acquisition_channel_at_order"])
 def test_lines_of_a_large_table_keep_to_tasks_of_fixed_size(spark, small, name, monkeypatch):
     from kpiforge.operators import scd2
 
